@@ -40,12 +40,21 @@ def latest_delivery(attempts: DataFrame, history: DataFrame, payloads: DataFrame
     position.  A late landing therefore wins over an earlier one even if its request was
     older.  Providers are never mixed.
     """
-    bars = landed_bars(attempts, history, payloads, status)
+    return latest_by_day(landed_bars(attempts, history, payloads, status)).select(*DELIVERY_COLUMNS)
+
+
+ORDERED_DELIVERY = ["symbol", "provider", "day", "landed_at", "requested_at", "request_id", "pos",
+                    "timestamp", "open", "high", "low", "close", "volume"]
+
+
+def latest_by_day(bars: DataFrame) -> DataFrame:
+    """Per symbol, provider and day, the bar landed last (then later request, larger id and pos).
+
+    Keeps the ordering columns, so its output can be merged again with newer deliveries.
+    """
     best = bars.groupBy("symbol", "provider", "day").agg(
-        F.max(F.struct("landed_at", "requested_at", "request_id", "pos",
-                       "timestamp", "open", "high", "low", "close", "volume")).alias("b"))
-    return best.select("symbol", "provider", "day",
-                       *[F.col(f"b.{c}").alias(c) for c in DELIVERY_COLUMNS[3:]])
+        F.max(F.struct(*ORDERED_DELIVERY[3:])).alias("b"))
+    return best.select("symbol", "provider", "day", *[F.col(f"b.{c}").alias(c) for c in ORDERED_DELIVERY[3:]])
 
 
 def provider_coverage(attempts: DataFrame, history: DataFrame, payloads: DataFrame) -> DataFrame:

@@ -144,35 +144,7 @@ def json_stats(payloads: DataFrame) -> DataFrame:
 
     Computed inside each row from the parsed entries; no shuffle beyond de-duplication.
     """
-    p = parsed_bodies(payloads)
-    e = F.col("entries")
-
-    def field(x, name):
-        return x["value"][name]
-
-    def has_field(name):
-        return lambda x: field(x, name).isNotNull()
-
-    present = {c: F.exists(e, has_field(n)) for c, n in schemas.JSON_FIELDS.items()}
-    bad_price = F.exists(
-        e,
-        lambda x: measures.bad_decimal(field(x, "1. open"))
-        | measures.bad_decimal(field(x, "2. high"))
-        | measures.bad_decimal(field(x, "3. low"))
-        | measures.bad_decimal(field(x, "4. close")),
-    )
-    bad_volume = F.exists(e, lambda x: measures.bad_integer(field(x, "5. volume")))
-    bad_date = F.exists(e, lambda x: time.parse_failed(x["key"]))
-    return p.select(
-        "request_id",
-        F.lit(True).alias("has_body"),
-        e.isNotNull().alias("envelope_ok"),
-        F.size(e).alias("keys"),
-        *[present[c].alias(f"has_{c}") for c in schemas.JSON_FIELDS],
-        bad_date.alias("bad_dates"),
-        bad_price.alias("bad_prices"),
-        bad_volume.alias("bad_volumes"),
-    )
+    return json_stats_of(parsed_bodies(payloads))
 
 
 def explode_series(payloads: DataFrame) -> DataFrame:
@@ -216,23 +188,46 @@ STATUSES = ["unknown_provider", "request_failed", "bad_envelope", "empty",
             "missing_columns", "bad_value", "ok"]
 
 
-def response_status(attempts: DataFrame, history: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Judge every distinct request's landed response as a whole: one ``status`` per request.
+def json_stats_of(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``json_stats`` from already parsed bodies (row-local; works on streams too)."""
+    e = F.col("entries")
+
+    def field(x, name):
+        return x["value"][name]
+
+    def has_field(name):
+        return lambda x: field(x, name).isNotNull()
+
+    bad_price = F.exists(
+        e,
+        lambda x: measures.bad_decimal(field(x, "1. open"))
+        | measures.bad_decimal(field(x, "2. high"))
+        | measures.bad_decimal(field(x, "3. low"))
+        | measures.bad_decimal(field(x, "4. close")),
+    )
+    return parsed.select(
+        "request_id", *keep,
+        F.lit(True).alias("has_body"),
+        e.isNotNull().alias("envelope_ok"),
+        F.size(e).alias("keys"),
+        *[F.exists(e, has_field(n)).alias(f"js_has_{c}") for c, n in schemas.JSON_FIELDS.items()],
+        F.exists(e, lambda x: time.parse_failed(x["key"])).alias("js_bad_dates"),
+        bad_price.alias("bad_prices"),
+        F.exists(e, lambda x: measures.bad_integer(field(x, "5. volume"))).alias("bad_volumes"),
+    )
+
+
+TAB_STAT_COLUMNS = ["lines", "has_date", "has_open", "has_high", "has_low", "has_close", "has_volume", "bad_dates"]
+JSON_STAT_COLUMNS = ["has_body", "envelope_ok", "keys", *[f"js_has_{c}" for c in schemas.JSON_FIELDS],
+                     "js_bad_dates", "bad_prices", "bad_volumes"]
+
+
+def status_column() -> Column:
+    """The status rule over a request row joined with its tabular and JSON statistics.
 
     The first rule that applies wins: unknown_provider, request_failed, bad_envelope,
-    empty, missing_columns, bad_value, ok.  HTTP status is never consulted.
+    empty, missing_columns, bad_value, ok.  Missing statistics mean nothing landed.
     """
-    req = distinct_requests(attempts).select("request_id", "run_id", "symbol", "provider", "error", "requested_at")
-    tab = tabular_stats(history)
-    js = json_stats(payloads)
-    t = req.join(tab, "request_id", "left").join(
-        js.select(
-            "request_id", "has_body", "envelope_ok", "keys",
-            *[F.col(f"has_{c}").alias(f"js_has_{c}") for c in schemas.JSON_FIELDS],
-            F.col("bad_dates").alias("js_bad_dates"), "bad_prices", "bad_volumes",
-        ),
-        "request_id", "left",
-    )
     provider = F.col("provider")
     is_tab = provider == F.lit(TABULAR_PROVIDER)
     is_json = provider == F.lit(JSON_PROVIDER)
@@ -243,7 +238,7 @@ def response_status(attempts: DataFrame, history: DataFrame, payloads: DataFrame
     js_missing = F.lit(False)
     for c in schemas.JSON_FIELDS:
         js_missing = js_missing | ~F.col(f"js_has_{c}")
-    status = (
+    return (
         F.when(~provider.isin(*KNOWN_PROVIDERS) | provider.isNull(), "unknown_provider")
         .when(F.col("error").isNotNull(), "request_failed")
         .when(is_json & F.col("has_body").isNull(), "request_failed")
@@ -256,7 +251,30 @@ def response_status(attempts: DataFrame, history: DataFrame, payloads: DataFrame
         .when(is_json & (F.col("js_bad_dates") | F.col("bad_prices") | F.col("bad_volumes")), "bad_value")
         .otherwise("ok")
     )
-    return t.select("request_id", "run_id", "symbol", "provider", status.alias("status"), "requested_at")
+
+
+def status_from_stats(requests: DataFrame, tab: DataFrame | None, js: DataFrame | None) -> DataFrame:
+    """Status of each distinct request from per-request statistics of both feeds."""
+    t = requests.select("request_id", "run_id", "symbol", "provider", "error", "requested_at")
+    if tab is not None:
+        t = t.join(tab, "request_id", "left")
+    else:
+        t = t.withColumns({c: F.lit(None).cast("long") for c in TAB_STAT_COLUMNS})
+    if js is not None:
+        t = t.join(js, "request_id", "left")
+    else:
+        t = t.withColumns({c: F.lit(None) for c in JSON_STAT_COLUMNS})
+    return t.select("request_id", "run_id", "symbol", "provider", status_column().alias("status"), "requested_at")
+
+
+def response_status(attempts: DataFrame, history: DataFrame, payloads: DataFrame) -> DataFrame:
+    """Judge every distinct request's landed response as a whole: one ``status`` per request.
+
+    The first rule that applies wins: unknown_provider, request_failed, bad_envelope,
+    empty, missing_columns, bad_value, ok.  HTTP status is never consulted.
+    """
+    return status_from_stats(distinct_requests(attempts), tabular_stats(history),
+                             json_stats_of(parsed_bodies(payloads)))
 
 
 def schema_drift(attempts: DataFrame, history: DataFrame, payloads: DataFrame) -> DataFrame:
@@ -273,7 +291,7 @@ def schema_drift(attempts: DataFrame, history: DataFrame, payloads: DataFrame) -
     js = json_stats(payloads).select(
         "request_id",
         F.array_compact(F.array(*[
-            F.when(~F.col(f"has_{c}"), F.lit(c)) for c in schemas.JSON_FIELDS
+            F.when(~F.col(f"js_has_{c}"), F.lit(c)) for c in schemas.JSON_FIELDS
         ])).alias("js_missing"),
     )
     out = st.join(tab, "request_id", "left").join(js, "request_id", "left")
@@ -312,15 +330,15 @@ def history_bars(attempts: DataFrame, history: DataFrame, payloads: DataFrame |
 
 
 def tabular_status(attempts: DataFrame, history: DataFrame) -> DataFrame:
-    """``response_status`` restricted to tabular-feed requests (no JSON bodies needed)."""
-    empty_payloads = history.sparkSession.createDataFrame([], schemas.JSON_PAYLOADS)
-    return response_status(attempts.where(F.col("provider") == TABULAR_PROVIDER), history, empty_payloads)
+    """``response_status`` of tabular-feed requests (no JSON bodies needed)."""
+    req = distinct_requests(attempts.where(F.col("provider") == TABULAR_PROVIDER))
+    return status_from_stats(req, tabular_stats(history), None)
 
 
 def json_status(attempts: DataFrame, payloads: DataFrame) -> DataFrame:
-    """``response_status`` restricted to JSON-feed requests (no tabular lines needed)."""
-    empty_history = payloads.sparkSession.createDataFrame([], schemas.HISTORY_ROWS)
-    return response_status(attempts.where(F.col("provider") == JSON_PROVIDER), empty_history, payloads)
+    """``response_status`` of JSON-feed requests (no tabular lines needed)."""
+    req = distinct_requests(attempts.where(F.col("provider") == JSON_PROVIDER))
+    return status_from_stats(req, None, json_stats(payloads))
 
 
 def daily_json_bars(attempts: DataFrame, payloads: DataFrame, status: DataFrame | None = None,
@@ -334,7 +352,12 @@ def daily_json_bars(attempts: DataFrame, payloads: DataFrame, status: DataFrame
     if status is None:
         status = json_status(attempts, payloads)
     ok = ok_requests(status, JSON_PROVIDER).select("request_id", F.col("symbol").alias("req_symbol"))
-    p = parsed_bodies(payloads).join(ok, "request_id")
+    return json_bars(parsed_bodies(payloads).join(ok, "request_id"), keep)
+
+
+def json_bars(parsed_ok: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bars of parsed bodies already known to be usable (``req_symbol`` is the request's symbol)."""
+    p = parsed_ok
     x = p.select("request_id", "req_symbol", *keep, F.posexplode("entries").alias("seq", "e"))
     v = F.col("e.value")
     return x.select(

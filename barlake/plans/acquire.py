@@ -14,7 +14,6 @@ row's columns.  Concurrency is bounded by the number of partitions of the reques
 
 from __future__ import annotations
 
-import time as _time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -64,26 +63,6 @@ def plan_requests(tickers: DataFrame, priority: DataFrame, run_date: str = "2027
     )
 
 
-def _redact(text: str | None) -> str | None:
-    import re
-
-    if text is None:
-        return None
-    return re.sub(API_KEY_VALUE.replace("(?i)", ""), r"\1***", text, flags=re.IGNORECASE)
-
-
-def _call(transport: Transport, request: dict, max_attempts: int, delay: float):
-    error = None
-    for attempt in range(1, max_attempts + 1):
-        try:
-            return attempt, transport(request, attempt), None
-        except Exception as exc:  # every provider failure becomes an error row
-            error = f"{type(exc).__name__}: {exc}"
-            if attempt < max_attempts and delay > 0:
-                _time.sleep(delay)
-    return max_attempts, None, _redact(error)
-
-
 def land_responses(requests: DataFrame, transport: Transport, path: str,
                    max_attempts: int = 1, delay: float = 0.0, partitions: int | None = None) -> DataFrame:
     """Call ``transport`` for every request on the executors and land the answers at ``path``.
@@ -95,22 +74,68 @@ def land_responses(requests: DataFrame, transport: Transport, path: str,
     """
     if partitions:
         requests = requests.repartition(partitions, "request_id")
+    key_pattern = API_KEY_VALUE.replace("(?i)", "")
+    columns = [f.name for f in LANDED.fields]
 
     def call_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        import re
+        import time as clock
+
+        def redact(text):
+            return None if text is None else re.sub(key_pattern, r"\1***", text, flags=re.IGNORECASE)
+
+        def call(req):
+            error = None
+            for attempt in range(1, max_attempts + 1):
+                try:
+                    return attempt, transport(req, attempt), None
+                except Exception as exc:  # every provider failure becomes an error row
+                    error = f"{type(exc).__name__}: {exc}"
+                    if attempt < max_attempts and delay > 0:
+                        clock.sleep(delay)
+            return max_attempts, None, redact(error)
+
         for pdf in batches:
             out = []
             for req in pdf.to_dict("records"):
-                attempts, body, error = _call(transport, req, max_attempts, delay)
+                attempts, body, error = call(req)
                 out.append({"request_id": req["request_id"], "symbol": req["symbol"],
                             "provider": req["provider"], "attempts": attempts,
                             "body": body, "error": error})
-            yield pd.DataFrame(out, columns=[f.name for f in LANDED.fields])
+            yield pd.DataFrame(out, columns=columns)
 
     landed = requests.mapInPandas(call_batches, LANDED)
     landed.write.mode("overwrite").parquet(path)
     return requests.sparkSession.read.schema(LANDED).parquet(path)
 
 
+def recorded_transport(body_field: str = "recorded_body", error_field: str = "recorded_error",
+                       outcomes_field: str | None = None) -> Transport:
+    """A transport that answers from recordings carried in the request row.
+
+    With ``outcomes_field`` the row holds an array of ``(body, error)`` answers, one per
+    attempt in order; otherwise one recorded body or error answers every attempt.  Used
+    to replay landed responses through the same landing job, and to test it offline.
+    """
+
+    def answer(request: dict, attempt: int) -> str:
+        if outcomes_field is not None:
+            outcomes = request.get(outcomes_field)
+            if outcomes is None or attempt > len(outcomes):
+                raise RuntimeError("no recorded answer for this attempt")
+            rec = outcomes[attempt - 1]
+            body, error = rec["body"], rec["error"]
+        else:
+            body, error = request.get(body_field), request.get(error_field)
+        if error is not None:
+            raise RuntimeError(error)
+        if body is None:
+            raise RuntimeError("no response landed")
+        return body
+
+    return answer
+
+
 def retry_until_ok(requests: DataFrame, transport: Transport, path: str,
                    max_attempts: int = DEFAULT_MAX_ATTEMPTS, delay: float = DEFAULT_RETRY_DELAY) -> DataFrame:
     """Land responses, re-requesting each failed call until it succeeds or attempts run out.

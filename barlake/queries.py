@@ -458,3 +458,57 @@ def plan_requests(spark: SparkSession, root: str, run_date: str = "2027-01-04")
     """The request table of a new update run over the whole universe."""
     i = Inputs(spark, root)
     return acquire.plan_requests(i.tickers, i.priority, run_date)
+
+
+# --------------------------------------------------------------------------------------
+# Streams (each run processes everything landed so far, then stops)
+# --------------------------------------------------------------------------------------
+
+def _stream(spark: SparkSession, root: str, name: str):
+    from barlake.streaming import jobs
+
+    schema = {"history_rows": schemas.HISTORY_ROWS, "json_payloads": schemas.JSON_PAYLOADS,
+              "fetch_attempts": schemas.FETCH_ATTEMPTS}[name]
+    return jobs.table_stream(spark, root, name, schema)
+
+
+def stream_json_bars(spark: SparkSession, root: str) -> DataFrame:
+    """JSON bodies parsed continuously into an append-only bar table."""
+    from barlake.streaming import jobs
+
+    work = fresh_dir(spark, "stream_json_bars")
+    return jobs.stream_json_bars(spark, _stream(spark, root, "json_payloads"), Inputs(spark, root).attempts,
+                                 f"{work}/bars", f"{work}/checkpoint")
+
+
+def stream_history_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Tabular lines folded continuously into a per-symbol-and-day table of the newest bar."""
+    from barlake.streaming import jobs
+
+    return jobs.stream_history_upsert(spark, _stream(spark, root, "history_rows"), Inputs(spark, root).attempts,
+                                      fresh_dir(spark, "stream_history_upsert"))
+
+
+def stream_latest_bar(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol and provider, the bar of the most recent trading day delivered so far."""
+    from barlake.streaming import jobs
+
+    return jobs.stream_latest_bar(spark, _stream(spark, root, "history_rows"), _stream(spark, root, "json_payloads"),
+                                  Inputs(spark, root).attempts, fresh_dir(spark, "stream_latest_bar"))
+
+
+def stream_validation_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """One alert per delivered tabular series that fails validation."""
+    from barlake.streaming import jobs
+
+    return jobs.stream_validation_alerts(spark, _stream(spark, root, "history_rows"), Inputs(spark, root).attempts,
+                                         fresh_dir(spark, "stream_validation_alerts"))
+
+
+def stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Running counts of request outcomes per provider and month."""
+    from barlake.streaming import jobs
+
+    return jobs.stream_status_counts(spark, _stream(spark, root, "fetch_attempts"),
+                                     _stream(spark, root, "history_rows"), _stream(spark, root, "json_payloads"),
+                                     fresh_dir(spark, "stream_status_counts"))

@@ -1,0 +1,71 @@
+"""A keyed table on Parquet that a stream's micro-batches upsert into.
+
+Rows are spread over ``buckets`` partitions by a hash of the key; a micro-batch rewrites
+only the buckets its rows touch, by dynamic partition overwrite.  Each touched bucket is
+written with one marker row (``_marker`` true, key columns null) so that a bucket whose
+rows all disappear is still replaced; readers drop the markers.
+
+Every handler recomputes the touched buckets from durable state and the batch, so
+replaying a micro-batch after a failure gives the same table: together with the
+stream's checkpoint this gives restarts without loss or duplicates.  New bucket content is
+materialised in the checkpoint folder before it replaces the old, so a write never reads
+the files it is replacing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from barlake.session import cut_lineage, prepare_parquet_writes
+
+BUCKET = "_bucket"
+MARKER = "_marker"
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+class KeyedTable:
+    """Parquet rows with ``schema``, partitioned by a bucket of one key column."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, buckets: int = 64):
+        self.spark, self.path, self.schema, self.key, self.buckets = spark, path, schema, key, buckets
+        self._stored = T.StructType(list(schema.fields) + [
+            T.StructField(MARKER, T.BooleanType()), T.StructField(BUCKET, T.IntegerType())])
+
+    def bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets))
+
+    def touched(self, df: DataFrame) -> list[int]:
+        """Buckets of ``df``'s keys (at most ``buckets`` integers)."""
+        return [r[0] for r in self.bucket(df).select(BUCKET).distinct().collect()]
+
+    def read(self, touched: list[int] | None = None) -> DataFrame:
+        """Stored rows (of the ``touched`` buckets only, if given), markers dropped."""
+        from pyspark.errors import AnalysisException
+
+        try:
+            df = self.spark.read.schema(self._stored).parquet(self.path)
+            df.schema  # resolve now so a missing folder is caught here
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+        if touched is not None:
+            df = df.where(F.col(BUCKET).isin(touched))
+        return df.where(~F.col(MARKER)).select(*self.schema.fieldNames())
+
+    def replace(self, rows: DataFrame, touched: list[int]) -> None:
+        """Make the ``touched`` buckets hold exactly ``rows`` (rows outside them are ignored)."""
+        if not touched:
+            return
+        prepare_parquet_writes(self.spark)
+        data = self.bucket(rows.select(*self.schema.fieldNames())).where(F.col(BUCKET).isin(touched)) \
+            .withColumn(MARKER, F.lit(False))
+        marks = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
+            F.lit(True).alias(MARKER), F.col(BUCKET))
+        new = cut_lineage(data.select(*self._stored.fieldNames()).unionByName(marks))
+        (new.repartition(F.col(BUCKET)).write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
