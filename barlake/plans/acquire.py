@@ -114,16 +114,17 @@ def recorded_transport(body_field: str = "recorded_body", error_field: str = "re
     """A transport that answers from recordings carried in the request row.
 
     With ``outcomes_field`` the row holds an array of ``(body, error)`` answers, one per
-    attempt in order; otherwise one recorded body or error answers every attempt.  Used
+    attempt in order, the last one repeating once they run out; otherwise one recorded
+    body or error answers every attempt.  Used
     to replay landed responses through the same landing job, and to test it offline.
     """
 
     def answer(request: dict, attempt: int) -> str:
         if outcomes_field is not None:
             outcomes = request.get(outcomes_field)
-            if outcomes is None or attempt > len(outcomes):
-                raise RuntimeError("no recorded answer for this attempt")
-            rec = outcomes[attempt - 1]
+            if outcomes is None or len(outcomes) == 0:
+                raise RuntimeError("no recorded answer")
+            rec = outcomes[min(attempt, len(outcomes)) - 1]
             body, error = rec["body"], rec["error"]
         else:
             body, error = request.get(body_field), request.get(error_field)
