@@ -115,28 +115,36 @@ def _series(body: Column) -> Column:
     return F.when(whole, parsed)
 
 
+def _by_key_then_position(left: Column, right: Column) -> Column:
+    return (F.when(left["key"] < right["key"], F.lit(-1))
+            .when(left["key"] > right["key"], F.lit(1))
+            .otherwise(left["idx"] - right["idx"]))
+
+
 def parsed_bodies(payloads: DataFrame) -> DataFrame:
     """Distinct bodies with their de-duplicated, key-ordered entries (null if unusable).
 
     ``from_json`` keeps repeated keys in order of appearance.  Entries are tagged with
-    their position, sorted by (key, position) and the last of each key kept, so the
-    result is also in ascending key order; for valid ``YYYY-MM-DD`` keys that is
-    ascending date order.  Each step is its own projection so that every array is built
-    once per body and later steps refer to it as a column.
+    their position, sorted by (key, position), and an entry is kept when the next one
+    has another key, so the later occurrence of a key wins and the result is in
+    ascending key order (ascending date order for valid ``YYYY-MM-DD`` keys).  Every
+    lambda reads only its own elements, so the body is parsed a fixed number of times
+    per row however the optimizer places the expressions.
     """
     keys = ["request_id", "symbol", "received_at"]
     bodies = distinct_bodies(payloads)
     raw = bodies.select(*keys, F.map_entries(_series(F.col("body"))).alias("_raw"))
-    tagged = raw.select(*keys, "_raw", F.array_sort(F.transform(
-        "_raw", lambda e, i: F.struct(e["key"].alias("key"), i.alias("idx")))).alias("_ord"))
-    last = tagged.select(*keys, "_raw", F.filter(
-        "_ord",
-        lambda e, i: (i == F.size("_ord") - 1) | (F.get(F.col("_ord"), i + 1)["key"] != e["key"]),
-    ).alias("_last"))
-    return last.select(*keys, F.transform(
-        "_last",
-        lambda e: F.struct(e["key"].alias("key"), F.get(F.col("_raw"), e["idx"])["value"].alias("value")),
-    ).alias("entries"))
+    tagged = raw.select(*keys, F.array_sort(
+        F.transform("_raw", lambda e, i: F.struct(e["key"].alias("key"), i.alias("idx"), e["value"].alias("value"))),
+        _by_key_then_position,
+    ).alias("_ord"))
+    following = F.concat(F.slice(F.transform("_ord", lambda x: x["key"]), 2, F.greatest(F.size("_ord"), F.lit(1))),
+                         F.array(F.lit(None).cast("string")))
+    zipped = tagged.select(*keys, F.arrays_zip(F.col("_ord").alias("entry"), following.alias("next")).alias("_z"))
+    return zipped.select(*keys, F.when(F.col("_z").isNotNull(), F.transform(
+        F.filter("_z", lambda z: z["next"].isNull() | (z["next"] != z["entry"]["key"])),
+        lambda z: F.struct(z["entry"]["key"].alias("key"), z["entry"]["value"].alias("value")),
+    )).alias("entries"))
 
 
 def json_stats(payloads: DataFrame) -> DataFrame:
@@ -154,7 +162,7 @@ def explode_series(payloads: DataFrame) -> DataFrame:
     written twice keeps its later occurrence.
     """
     p = parsed_bodies(payloads).where(F.col("entries").isNotNull())
-    x = p.select("request_id", "symbol", F.explode("entries").alias("e"))
+    x = p.select("request_id", "symbol", F.explode_outer("entries").alias("e")).where(F.col("e").isNotNull())
     return x.select(
         "request_id", "symbol",
         F.col("e.key").alias("day"),
@@ -358,7 +366,8 @@ def daily_json_bars(attempts: DataFrame, payloads: DataFrame, status: DataFrame
 def json_bars(parsed_ok: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Bars of parsed bodies already known to be usable (``req_symbol`` is the request's symbol)."""
     p = parsed_ok
-    x = p.select("request_id", "req_symbol", *keep, F.posexplode("entries").alias("seq", "e"))
+    x = p.select("request_id", "req_symbol", *keep, F.posexplode_outer("entries").alias("seq", "e")) \
+        .where(F.col("e").isNotNull())
     v = F.col("e.value")
     return x.select(
         F.col("req_symbol").alias("symbol"),

@@ -14,15 +14,14 @@ For every logged run, in ascending order of the run's earliest request:
 All runs' batches are computed in one set-based job and landed once, partitioned by run.
 The driver then loops over runs (a run is one invocation of the command, so their
 effects are sequential by nature), never over symbols or rows.  Each run's write set
-is staged in the job's state folder before it replaces lake partitions, and a commit
-record per ``(run_id, symbol)`` is appended after the replacement; a restarted job skips
-committed pairs and so finishes with the same lake as an uninterrupted one.
+(batch plus carried-over rows) is staged in the job's state folder before it replaces
+lake partitions, and a commit record per ``(run_id, symbol)`` is appended after the
+replacement.  A restarted job skips committed runs and re-applies a staged write set
+unchanged, so it finishes with the same lake as an uninterrupted one.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,7 +29,7 @@ from pyspark.sql import types as T
 from barlake import schemas
 from barlake.functions import time
 from barlake.operators import feeds, quality, selection
-from barlake.session import prepare_parquet_writes
+from barlake.session import path_exists, prepare_parquet_writes
 from barlake.sources import lake as lake_io
 
 
@@ -113,8 +112,9 @@ def _read_commits(spark: SparkSession, path: str) -> DataFrame:
         return spark.createDataFrame([], COMMITS)
 
 
-def _landed(path: str) -> bool:
-    return os.path.exists(os.path.join(path.replace("file:", "", 1), "_SUCCESS"))
+def _landed(spark: SparkSession, path: str) -> bool:
+    """A folder written completely by a Spark job (its success marker is present)."""
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def update_lake(spark: SparkSession, lake_root: str, state_dir: str, attempts: DataFrame,
@@ -122,30 +122,36 @@ def update_lake(spark: SparkSession, lake_root: str, state_dir: str, attempts: D
                 stop_after_runs: int | None = None) -> DataFrame:
     """Apply every logged run to the lake at ``lake_root``; return the final lake.
 
-    ``state_dir`` keeps the landed batches, staged write sets and the commit log.  Given
-    the same ``state_dir`` a restarted job reuses the landed batches, skips committed
-    ``(run_id, symbol)`` pairs and writes nothing for a finished job.
+    ``state_dir`` keeps the landed batches, each run's staged write set and the commit
+    log (one row per committed run and symbol, plus a run marker with a null symbol, so
+    an empty run is recorded too).  Given the same ``state_dir`` a restarted job reuses
+    the landed batches, re-applies a staged but uncommitted write set unchanged, skips
+    committed runs and writes nothing for a finished job.
     ``stop_after_runs`` stops the job (raising ``JobStopped``) after that many runs.
     """
     prepare_parquet_writes(spark)
     batches_path = f"{state_dir}/batches"
     commits_path = f"{state_dir}/commits"
-    if not _landed(batches_path):
+    if not _landed(spark, batches_path):
         (passing_batches(attempts, history, payloads, priority)
          .write.mode("overwrite").partitionBy("run_id").parquet(batches_path))
     batch_schema = T.StructType([T.StructField("run_id", T.LongType())] + schemas.LAKE.fields)
     batches = spark.read.schema(batch_schema).parquet(batches_path)
     for done, run_id in enumerate(ordered_runs(attempts), start=1):
         committed = _read_commits(spark, commits_path).where(F.col("run_id") == run_id)
-        batch = batches.where(F.col("run_id") == run_id).drop("run_id").join(committed, "symbol", "left_anti")
         stage = f"{state_dir}/stage/run_id={run_id}"
-        stored = spark.read.schema(schemas.LAKE).parquet(lake_root)
-        write_set = batch.unionByName(carry_over_months(batch, stored))
-        write_set.write.mode("overwrite").parquet(stage)
-        staged = spark.read.schema(schemas.LAKE).parquet(stage)
-        if not staged.isEmpty():
-            lake_io.write_partitions(staged, lake_root)
+        if committed.isEmpty():
+            if not _landed(spark, stage):
+                batch = batches.where(F.col("run_id") == run_id).drop("run_id")
+                stored = lake_io.read_root(spark, lake_root)
+                batch.unionByName(carry_over_months(batch, stored)).write.mode("overwrite").parquet(stage)
+            # The staged write set is the run's redo log: once landed it is re-applied as is,
+            # so a stop while partitions are being swapped never loses carried-over rows.
+            staged = spark.read.schema(schemas.LAKE).parquet(stage)
+            if not staged.isEmpty():
+                lake_io.write_partitions(staged, lake_root)
             (staged.select(F.lit(run_id).cast("long").alias("run_id"), "symbol").distinct()
+             .unionByName(spark.createDataFrame([(run_id, None)], COMMITS))
              .write.mode("append").parquet(commits_path))
         if stop_after_runs is not None and done >= stop_after_runs:
             raise JobStopped(f"stopped after {done} runs")

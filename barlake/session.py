@@ -43,12 +43,23 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 
 
 def prepare_parquet_writes(spark: SparkSession) -> None:
-    """Store timestamps as microsecond instants and overwrite only the partitions written."""
+    """Store timestamps as microsecond instants (Spark's default is the legacy INT96).
+
+    Overwrite mode is chosen per write (``partitionOverwriteMode`` option), never for the
+    whole session.
+    """
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so later stages survive lost executors."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system the cluster uses for it."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))

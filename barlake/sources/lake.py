@@ -42,17 +42,23 @@ def _refuse_null_keys(bars: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def write_partitions(bars: DataFrame, root: str, keys: list[str] | None = None) -> None:
+def write_partitions(bars: DataFrame, root: str, keys: list[str] | None = None,
+                     write_tasks: int | None = None) -> None:
     """Write ``bars`` (already carrying its partition columns) replacing only the partitions present.
 
     Rows are hash-partitioned by the partition keys so that each partition is written by
     one task as one file, then sorted by timestamp within the file.
     """
     keys = keys or LAKE_KEYS
-    prepare_parquet_writes(bars.sparkSession)
+    spark = bars.sparkSession
+    prepare_parquet_writes(spark)
     cols = schemas.BAR_COLUMNS + [k for k in keys if k not in schemas.BAR_COLUMNS]
     out = _refuse_null_keys(bars.select(*cols), keys)
-    (out.repartition(*[F.col(k) for k in keys])
+    # An explicit count keeps adaptive execution from folding the write into a few tasks:
+    # every write task opens one file per partition it holds, so writers must stay parallel.
+    tasks = write_tasks or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                               spark.sparkContext.defaultParallelism)
+    (out.repartition(tasks, *[F.col(k) for k in keys])
         .sortWithinPartitions(*keys, "timestamp")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
