@@ -5,9 +5,9 @@ and day; everything calendar-based builds on it.  Because a symbol has at most o
 per trading day there, per-symbol windows over it are bounded by the calendar (about 260
 rows a year) however many copies the lake holds, so even the heaviest symbol fits one task.
 
-Numbering all stored rows of a symbol (``sort_bars``) is not bounded that way; it is done
-by counting rows per symbol and month, turning the counts into offsets, and numbering
-within each month, so no task ever holds a whole symbol.
+Numbering all stored rows of a symbol (``sort_bars``) is not bounded that way; it counts
+copies map-side, turns per-month counts into offsets and expands copies in chunks, so no
+task ever holds a whole symbol or a whole group of copies.
 """
 
 from __future__ import annotations
@@ -111,27 +111,42 @@ def _ordering():
     return [F.col("timestamp").asc_nulls_last()] + [F.col(c).asc_nulls_last() for c in BAR]
 
 
-def sort_bars(lake: DataFrame) -> DataFrame:
+COPY_CHUNK = 100_000
+
+
+def sort_bars(lake: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
     """Number every stored row of each symbol from 0 in time order, without gaps.
 
     Order: timestamp ascending (nulls last), ties by open, high, low, close, volume
     ascending with nulls last; rows tied on all of these are identical.
 
-    Rows are bucketed by UTC month (nulls in a last bucket).  Per-bucket counts (one row
-    per symbol and month) become running offsets, and rows are numbered within their
-    bucket, so the heaviest symbol is spread over as many tasks as it has months.
+    No task ever holds a whole symbol or a whole group of copies:
+
+    1. identical rows are counted (combined map-side), so copies cost one row each;
+    2. distinct rows are bucketed by UTC month; per-bucket copy counts become running
+       offsets (one row per symbol and month), and each distinct row gets the offset of
+       its first copy from a window over its own symbol-month;
+    3. each distinct row is expanded back into its copies in chunks of ``chunk`` numbers,
+       and the chunks are spread over tasks before the final expansion.
     """
+    cols = lake.columns
+    copies = lake.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     bucket = F.coalesce(time.unix_day("timestamp") - F.dayofmonth(time.utc_date("timestamp")) + 1,
                         F.lit(2**31 - 1))
-    b = lake.withColumn("_bucket", bucket)
-    counts = b.groupBy("symbol", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    wc = Window.partitionBy("symbol").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(wc), F.lit(0)))
-    w = Window.partitionBy("symbol", "_bucket").orderBy(*_ordering())
-    numbered = b.withColumn("_rn", F.row_number().over(w)).join(
+    b = copies.withColumn("_bucket", bucket)
+    per_bucket = b.groupBy("symbol", "_bucket").agg(F.sum("_copies").alias("_n"))
+    earlier = Window.partitionBy("symbol").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    before = Window.partitionBy("symbol", "_bucket").orderBy(*_ordering()).rowsBetween(Window.unboundedPreceding, -1)
+    first = b.withColumn("_within", F.coalesce(F.sum("_copies").over(before), F.lit(0))).join(
         offsets.select("symbol", "_bucket", "_offset"), ["symbol", "_bucket"])
-    return numbered.select(
-        *lake.columns, (F.col("_offset") + F.col("_rn") - 1).cast("long").alias("seq"))
+    first = first.withColumn("_start", F.col("_offset") + F.col("_within"))
+    pieces = first.withColumn(
+        "_piece", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / chunk).cast("long"))))
+    lo = F.col("_start") + F.col("_piece") * chunk
+    hi = F.least(F.col("_start") + F.col("_copies"), lo + chunk) - 1
+    spread = pieces.select(*cols, lo.alias("_lo"), hi.alias("_hi")).repartition("symbol", "_lo")
+    return spread.select(*cols, F.explode(F.sequence("_lo", "_hi")).alias("seq"))
 
 
 def latest_bars(lake: DataFrame, n: int = 100) -> DataFrame:

@@ -155,3 +155,14 @@ def test_anomaly_scores_flag_injected_bad_ticks(spark):
     bad = {start + timedelta(days=100), start + timedelta(days=200)}
     assert bad <= flagged
     assert len(flagged) <= 6
+
+
+def test_sort_bars_expands_copies_in_chunks(spark):
+    rows = [("A", "2024-01-02T05:00:00Z", 1.0, 2.0, 0.5, 1.5, 10)] * 10
+    rows += [("A", "2024-01-01T05:00:00Z", 1.0, 2.0, 0.5, 1.5, 10), ("A", "2024-02-01T05:00:00Z", 1.0, 2.0, 0.5, 1.5, 10)]
+    rows += [("B", "2024-01-02T05:00:00Z", 1.0, 2.0, 0.5, None, 10)] * 4
+    got = series.sort_bars(h.lake_rows(spark, rows), chunk=3).collect()
+    a = sorted((r["seq"], r["timestamp"]) for r in got if r["symbol"] == "A")
+    assert [s for s, _ in a] == list(range(12))
+    assert a[0][1] < a[1][1] and a[10][1] < a[11][1]
+    assert sorted(r["seq"] for r in got if r["symbol"] == "B") == [0, 1, 2, 3]
