@@ -175,3 +175,57 @@ def redact_errors(attempts: DataFrame) -> DataFrame:
 
     return feeds.distinct_requests(attempts).where(F.col("error").isNotNull()).select(
         "request_id", "provider", redact_credentials("error").alias("error"))
+
+
+def split_adjusted_json_bars(latest: DataFrame, actions: DataFrame) -> DataFrame:
+    """The JSON feed's latest bar per symbol and day, restated on the tabular feed's split basis.
+
+    The JSON feed does not adjust for splits, the tabular feed adjusts its whole history.
+    A split of ratio r on day s divides every earlier price by r (and multiplies volume by
+    r).  Per symbol, split and bar events are merged into one day-ordered list and a
+    running sum of log ratios gives, for each bar, the splits on or before its day; the
+    bar's factor is the product of the splits after it.  One window per symbol over at
+    most one row per trading day plus its splits, so no pairs are formed.
+    """
+    bars = latest.where(F.col("provider") == JSON_PROVIDER).select(
+        "symbol", "day", "request_id", "timestamp", "open", "high", "low", "close", "volume",
+        F.lit(1).alias("_kind"), F.lit(0.0).alias("_log"))
+    splits = actions.where(F.col("split_ratio") > 0).select(
+        "symbol", "day", *[F.lit(None).cast(t).alias(c) for c, t in [
+            ("request_id", "long"), ("timestamp", "timestamp"), ("open", "double"), ("high", "double"),
+            ("low", "double"), ("close", "double"), ("volume", "long")]],
+        F.lit(0).alias("_kind"), F.log(F.col("split_ratio")).alias("_log"))
+    events = bars.unionByName(splits)
+    upto = Window.partitionBy("symbol").orderBy("day", "_kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy("symbol")
+    factor = F.exp(F.sum("_log").over(whole) - F.sum("_log").over(upto))
+    adjusted = events.withColumn("factor", factor).where(F.col("_kind") == 1)
+    return adjusted.select(
+        "symbol", "day", "request_id", "timestamp",
+        *[(F.col(c) / F.col("factor")).alias(c) for c in ["open", "high", "low", "close"]],
+        F.round(F.col("volume") * F.col("factor")).cast("long").alias("volume"),
+        "factor",
+    )
+
+
+def provider_latency(attempts: DataFrame, history: DataFrame, payloads: DataFrame,
+                     accuracy: int = 10_000) -> DataFrame:
+    """Per provider and UTC month of the request: how long landed responses took to land.
+
+    ``delay`` is the request's landing time (last landed line or body) minus its request
+    time, in seconds; median and 95th percentile come from a mergeable sketch.
+    """
+    req = feeds.distinct_requests(attempts).select("request_id", "provider", "requested_at")
+    landed = history.groupBy("request_id").agg(F.max("landed_at").alias("landed_at")).unionByName(
+        payloads.groupBy("request_id").agg(F.max("received_at").alias("landed_at"))
+    ).groupBy("request_id").agg(F.max("landed_at").alias("landed_at"))
+    delay = (F.unix_micros("landed_at") - F.unix_micros("requested_at")) / F.lit(1e6)
+    return req.join(landed, "request_id").groupBy(
+        "provider", time.utc_month_label("requested_at").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("landed"),
+        F.percentile_approx(delay, 0.5, accuracy).alias("p50_seconds"),
+        F.percentile_approx(delay, 0.95, accuracy).alias("p95_seconds"),
+        F.max(delay).alias("max_seconds"),
+        F.count_if(delay > F.lit(3600.0)).alias("late_over_an_hour"),
+    )

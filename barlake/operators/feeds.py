@@ -142,7 +142,7 @@ def parsed_bodies(payloads: DataFrame) -> DataFrame:
                          F.array(F.lit(None).cast("string")))
     zipped = tagged.select(*keys, F.arrays_zip(F.col("_ord").alias("entry"), following.alias("next")).alias("_z"))
     return zipped.select(*keys, F.when(F.col("_z").isNotNull(), F.transform(
-        F.filter("_z", lambda z: z["next"].isNull() | (z["next"] != z["entry"]["key"])),
+        F.filter("_z", lambda z: z["entry"].isNotNull() & (z["next"].isNull() | (z["next"] != z["entry"]["key"]))),
         lambda z: F.struct(z["entry"]["key"].alias("key"), z["entry"]["value"].alias("value")),
     )).alias("entries"))
 

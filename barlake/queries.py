@@ -512,3 +512,15 @@ def stream_status_counts(spark: SparkSession, root: str) -> DataFrame:
     return jobs.stream_status_counts(spark, _stream(spark, root, "fetch_attempts"),
                                      _stream(spark, root, "history_rows"), _stream(spark, root, "json_payloads"),
                                      fresh_dir(spark, "stream_status_counts"))
+
+
+def split_adjusted_json_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The JSON feed's latest bars restated on the tabular feed's split-adjusted basis."""
+    i = Inputs(spark, root)
+    return deliveries.split_adjusted_json_bars(deliveries.latest_delivery(*i.feeds()),
+                                               deliveries.corporate_actions(i.attempts, i.history))
+
+
+def provider_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Per provider and month, how long responses took to land after the request."""
+    return deliveries.provider_latency(*Inputs(spark, root).feeds())
