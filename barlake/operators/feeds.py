@@ -7,7 +7,7 @@ Two feeds arrive:
 * the JSON daily feed (provider ``alpha_vantage``): one landed body per request holding a
   ``Time Series (Daily)`` object keyed by date, every value a text.
 
-``response_status`` judges each request's response as a whole; only ``ok`` responses
+``response_status`` assesses each request's response as a whole; only ``ok`` responses
 become bars.  JSON bodies are parsed by ``from_json`` with an explicit schema and
 flattened with array expressions inside each row, so a body never causes a shuffle and
 per-request numbering (``seq``) needs no window.
@@ -276,7 +276,7 @@ def status_from_stats(requests: DataFrame, tab: DataFrame | None, js: DataFrame
 
 
 def response_status(attempts: DataFrame, history: DataFrame, payloads: DataFrame) -> DataFrame:
-    """Judge every distinct request's landed response as a whole: one ``status`` per request.
+    """Assess every distinct request's landed response as a whole: one ``status`` per request.
 
     The first rule that applies wins: unknown_provider, request_failed, bad_envelope,
     empty, missing_columns, bad_value, ok.  HTTP status is never consulted.

@@ -142,10 +142,10 @@ def strict_gate(history_bars: DataFrame) -> DataFrame:
     return history_bars
 
 
-def judge_in_order(fetched: DataFrame, key=("run_id", "symbol"), order: str = "seq") -> DataFrame:
+def series_verdicts(fetched: DataFrame, key=("run_id", "symbol"), order: str = "seq") -> DataFrame:
     """Every fetched row with its series' ``first_failure`` (null when the series passes).
 
-    Series are judged in ``order``.  In time order equal instants are neighbours, so one
+    Series are checked in ``order``.  In time order equal instants are neighbours, so one
     lag over the series gives nulls, repeats and disorder together; series-wide results
     come from unbounded windows on the same partitioning.  A fetched series is one
     response, so a window partition never holds more than one response.
@@ -163,24 +163,24 @@ def judge_in_order(fetched: DataFrame, key=("run_id", "symbol"), order: str = "s
     repeats = F.sum("_dup").over(whole) + F.when(nulls >= 2, nulls - 1).otherwise(0)
     disorder = F.max("_disorder").over(whole) > 0
     first_negative = _first_negative({c: F.max(measures.below_zero(c)).over(whole) for c in MEASURES})
-    judged = lined.withColumn("first_failure", _failure(nulls, repeats, disorder, first_negative))
-    return judged.select(*fetched.columns, "first_failure")
+    verdicts = lined.withColumn("first_failure", _failure(nulls, repeats, disorder, first_negative))
+    return verdicts.select(*fetched.columns, "first_failure")
 
 
-def judge_series(fetched: DataFrame) -> DataFrame:
-    """``first_failure`` of every fetched ``(run_id, symbol)`` series, judged in ``seq`` order."""
-    return judge_in_order(fetched).groupBy("run_id", "symbol").agg(
+def series_failures(fetched: DataFrame) -> DataFrame:
+    """``first_failure`` of every fetched ``(run_id, symbol)`` series, checked in ``seq`` order."""
+    return series_verdicts(fetched).groupBy("run_id", "symbol").agg(
         F.first("first_failure").alias("first_failure"))
 
 
 def quarantine_failed(fetched: DataFrame) -> DataFrame:
     """Every row of each failing fetched series, whole, with its first failure."""
-    return judge_in_order(fetched).where(F.col("first_failure").isNotNull())
+    return series_verdicts(fetched).where(F.col("first_failure").isNotNull())
 
 
 def passing_series(fetched: DataFrame) -> DataFrame:
     """The write batch: every row of each fetched series that passes validation."""
-    return judge_in_order(fetched).where(F.col("first_failure").isNull()).drop("first_failure")
+    return series_verdicts(fetched).where(F.col("first_failure").isNull()).drop("first_failure")
 
 
 def validate_lake(lake: DataFrame) -> DataFrame:
@@ -212,7 +212,7 @@ def bar_sanity(lake: DataFrame) -> DataFrame:
     """Stored bars whose prices contradict each other (a check the validator does not make).
 
     A bar is bad when high < low, open or close lies outside [low, high], or any price is
-    NaN or infinite; comparisons with a null price are skipped and signs are not judged.
+    NaN or infinite; comparisons with a null price are skipped and signs are not checked.
     """
     o, h, lo, c = (F.col(x) for x in ["open", "high", "low", "close"])
 

@@ -140,8 +140,8 @@ KEPT = ("cand AS (SELECT l.run_id, l.request_id, p.rank FROM latest l JOIN provi
         "FROM kept k JOIN fwin USING (run_id, symbol, request_id))")
 
 
-def _judge(src: str, key: str, order: str) -> str:
-    """Per series: nulls, repeats, disorder and negatives judged in ``order``."""
+def _series_checks(src: str, key: str, order: str) -> str:
+    """Per series: nulls, repeats, disorder and negatives checked in ``order``."""
     return (f"lined AS (SELECT *, lag(timestamp) OVER (PARTITION BY {key} ORDER BY {order}) AS prev FROM {src}),\n"
             f"checks AS (SELECT {key}, any_value(symbol) AS any_symbol, count(*) FILTER (WHERE timestamp IS NULL) AS nulls, "
             "count(timestamp) - count(DISTINCT timestamp) + greatest(count(*) FILTER (WHERE timestamp IS NULL) - 1, 0) AS repeats, "
@@ -150,7 +150,7 @@ def _judge(src: str, key: str, order: str) -> str:
             "WHEN bool_or(close < 0) THEN 'close' WHEN bool_or(volume < 0) THEN 'volume' END AS first_negative, "
             "count(*) FILTER (WHERE open < 0 OR high < 0 OR low < 0 OR close < 0 OR volume < 0) AS negative_bars "
             f"FROM lined GROUP BY {key}),\n"
-            "judged AS (SELECT *, CASE WHEN nulls > 0 THEN 'null_timestamp' WHEN repeats > 0 THEN 'duplicate_timestamp' "
+            "verdicts AS (SELECT *, CASE WHEN nulls > 0 THEN 'null_timestamp' WHEN repeats > 0 THEN 'duplicate_timestamp' "
             "WHEN first_bad IS NOT NULL THEN 'out_of_order' WHEN first_negative IS NOT NULL THEN 'negative_' || first_negative "
             "END AS first_failure FROM checks)")
 
@@ -224,30 +224,30 @@ STATEMENTS["fallback_rounds"] = with_(*FEEDS, LATEST, WIN) + (
     "LEFT JOIN (SELECT provider, row_number() OVER (ORDER BY rank, provider) AS pos FROM provider_priority) o "
     "ON o.provider = w.provider")
 
-STATEMENTS["quarantine_failed"] = with_(*BARS, LATEST, KEPT, _judge("fetched", "run_id, symbol", "seq")) + (
+STATEMENTS["quarantine_failed"] = with_(*BARS, LATEST, KEPT, _series_checks("fetched", "run_id, symbol", "seq")) + (
     f"SELECT {', '.join('f.' + c.strip() for c in OUT_COLS.split(','))}, j.first_failure FROM fetched f "
-    "JOIN judged j USING (run_id, symbol) WHERE j.first_failure IS NOT NULL")
+    "JOIN verdicts j USING (run_id, symbol) WHERE j.first_failure IS NOT NULL")
 
-STATEMENTS["run_summary"] = with_(*BARS, LATEST, KEPT, _judge("fetched", "run_id, symbol", "seq")) + (
+STATEMENTS["run_summary"] = with_(*BARS, LATEST, KEPT, _series_checks("fetched", "run_id, symbol", "seq")) + (
     "SELECT p.run_id, p.symbol, s.provider, coalesce(s.bars, 0) AS bars, s.first_ts, s.last_ts, j.first_failure, "
     "(s.provider IS NOT NULL AND j.first_failure IS NULL) AS stored "
     "FROM (SELECT DISTINCT run_id, symbol FROM req) p "
     "LEFT JOIN (SELECT run_id, symbol, any_value(provider) AS provider, count(*) AS bars, min(timestamp) AS first_ts, "
     "max(timestamp) AS last_ts FROM fetched GROUP BY run_id, symbol) s USING (run_id, symbol) "
-    "LEFT JOIN judged j USING (run_id, symbol)")
-
-_REQUEST_JUDGE = _judge("hbars", "request_id", "pos")
-STATEMENTS["null_timestamps"] = with_(*FEEDS, HBARS, _REQUEST_JUDGE) + (
-    "SELECT request_id, any_symbol AS symbol, nulls, nulls = 0 AS passed FROM judged")
-STATEMENTS["duplicate_timestamps"] = with_(*FEEDS, HBARS, _REQUEST_JUDGE) + (
-    "SELECT request_id, any_symbol AS symbol, repeats, repeats = 0 AS passed FROM judged")
-STATEMENTS["out_of_order"] = with_(*FEEDS, HBARS, _REQUEST_JUDGE) + (
-    "SELECT request_id, any_symbol AS symbol, first_bad AS first_bad_pos, first_bad IS NULL AS passed FROM judged")
-STATEMENTS["negative_values"] = with_(*FEEDS, HBARS, _REQUEST_JUDGE) + (
-    "SELECT request_id, any_symbol AS symbol, first_negative, negative_bars FROM judged")
-STATEMENTS["validation_report"] = with_(*FEEDS, HBARS, _REQUEST_JUDGE) + (
+    "LEFT JOIN verdicts j USING (run_id, symbol)")
+
+_REQUEST_CHECKS = _series_checks("hbars", "request_id", "pos")
+STATEMENTS["null_timestamps"] = with_(*FEEDS, HBARS, _REQUEST_CHECKS) + (
+    "SELECT request_id, any_symbol AS symbol, nulls, nulls = 0 AS passed FROM verdicts")
+STATEMENTS["duplicate_timestamps"] = with_(*FEEDS, HBARS, _REQUEST_CHECKS) + (
+    "SELECT request_id, any_symbol AS symbol, repeats, repeats = 0 AS passed FROM verdicts")
+STATEMENTS["out_of_order"] = with_(*FEEDS, HBARS, _REQUEST_CHECKS) + (
+    "SELECT request_id, any_symbol AS symbol, first_bad AS first_bad_pos, first_bad IS NULL AS passed FROM verdicts")
+STATEMENTS["negative_values"] = with_(*FEEDS, HBARS, _REQUEST_CHECKS) + (
+    "SELECT request_id, any_symbol AS symbol, first_negative, negative_bars FROM verdicts")
+STATEMENTS["validation_report"] = with_(*FEEDS, HBARS, _REQUEST_CHECKS) + (
     "SELECT request_id, any_symbol AS symbol, nulls, repeats, first_bad AS first_bad_pos, first_negative, "
-    "first_failure, first_failure IS NULL AS passed FROM judged")
+    "first_failure, first_failure IS NULL AS passed FROM verdicts")
 
 LATEST_DELIVERY = (
     f"ld AS (SELECT b.symbol, b.provider, {trading_day('b.timestamp')} AS day, b.request_id, b.timestamp, b.open, "

@@ -22,12 +22,12 @@ def _req(symbol: str | None) -> str:
 def _batches(symbol: str | None = None) -> list[str]:
     ctes = [_req(symbol)] + ops.FEEDS[1:] + [ops.HBARS, ops.JBARS,
                                            "bars AS (SELECT * FROM hbars UNION ALL SELECT * FROM jbars)",
-                                           ops.LATEST, ops.KEPT, ops._judge("fetched", "run_id, symbol", "seq")]
+                                           ops.LATEST, ops.KEPT, ops._series_checks("fetched", "run_id, symbol", "seq")]
     ctes.append("runs AS (SELECT run_id, row_number() OVER (ORDER BY min(requested_at), run_id) AS src "
                 "FROM req GROUP BY run_id)")
     ctes.append("batch AS (SELECT f.run_id, r.src, f.symbol, f.timestamp, f.open, f.high, f.low, f.close, f.volume, "
                 f"{utc_year('f.timestamp')} AS year, {utc_month('f.timestamp')} AS month FROM fetched f "
-                "JOIN judged j USING (run_id, symbol) JOIN runs r USING (run_id) WHERE j.first_failure IS NULL)")
+                "JOIN verdicts j USING (run_id, symbol) JOIN runs r USING (run_id) WHERE j.first_failure IS NULL)")
     return ctes
 
 

@@ -3,7 +3,7 @@
 For every logged run, in ascending order of the run's earliest request:
 
 1. its bars are ``fetch_bars`` (the winning provider's series after each request's range);
-2. each ``(run_id, symbol)`` series is judged; failing series are set aside whole and
+2. each ``(run_id, symbol)`` series is validated; failing series are set aside whole and
    only passing series form the batch, so a null timestamp never reaches the lake;
 3. stored rows of each touched month that lie outside the symbol's new span (by trading
    day) are carried into the batch, so a batch starting mid-month keeps the month's
@@ -177,7 +177,7 @@ def lake_upsert(stored: DataFrame, batches: DataFrame, attempts: DataFrame) -> D
 def run_summary(fetched: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per run and requested symbol: provider, bar count and span, first failure, and whether stored."""
     pairs = feeds.distinct_requests(attempts).select("run_id", "symbol").distinct()
-    stats = quality.judge_in_order(fetched).groupBy("run_id", "symbol").agg(
+    stats = quality.series_verdicts(fetched).groupBy("run_id", "symbol").agg(
         F.first("provider").alias("provider"),
         F.count(F.lit(1)).alias("bars"),
         F.min("timestamp").alias("first_ts"),

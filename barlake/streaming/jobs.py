@@ -6,12 +6,12 @@ and is written so that the result after the whole input has arrived equals the b
 job's result, and a restart from the checkpoint neither loses nor duplicates rows.
 
 * ``stream_json_bars``: bodies are de-duplicated by request in the stream's state store,
-  judged row by row against the static request log and appended to a Parquet file sink
+  assessed row by row against the static request log and appended to a Parquet file sink
   (exactly-once through the sink's commit log).
 * ``stream_history_upsert``: lines are folded into a keyed line table; for the symbols a
   micro-batch touches, request statuses and the newest bar per symbol and trading day
   are recomputed and upserted into a keyed daily table.  A request's lines count only
-  while its whole response is judged usable, so a late bad line retracts its bars.
+  while its whole response is assessed as usable, so a late bad line retracts its bars.
 * ``stream_validation_alerts``: the same line table; one alert row per failing request,
   replaced (never repeated) as more of its lines arrive.
 * ``stream_latest_bar``: both feeds folded into keyed daily tables; per symbol and
@@ -71,7 +71,7 @@ def json_request_columns(attempts: DataFrame) -> DataFrame:
 
 
 def usable_json(parsed: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Parsed bodies of usable JSON requests, judged row by row against the request log."""
+    """Parsed bodies of usable JSON requests, assessed row by row against the request log."""
     stats = feeds.json_stats_of(parsed, keep=("symbol", "received_at", "entries"))
     joined = stats.join(json_request_columns(attempts), "request_id")
     joined = joined.withColumns({c: F.lit(None).cast("long") for c in feeds.TAB_STAT_COLUMNS})
@@ -155,12 +155,12 @@ def stream_validation_alerts(spark: SparkSession, lines: DataFrame, attempts: Da
     state = LineState(spark, state_dir, buckets)
     alerts = KeyedTable(spark, f"{state_dir}/alerts", ALERTS, "symbol", buckets)
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def check(batch: DataFrame, batch_id: int) -> None:
         merged, touched = state.fold(batch)
         report = quality.validation_report(feeds.history_bars(attempts, merged, numbered=False))
         alerts.replace(report.where(~F.col("passed")).select(*ALERTS.fieldNames()), touched)
 
-    _run(lines.writeStream.foreachBatch(judge), f"{state_dir}/checkpoint")
+    _run(lines.writeStream.foreachBatch(check), f"{state_dir}/checkpoint")
     return alerts.read()
 
 
