@@ -23,7 +23,7 @@ def landed_bars(attempts: DataFrame, history: DataFrame, payloads: DataFrame,
                 status: DataFrame | None = None) -> DataFrame:
     """Bars of both feeds with a timestamp, with trading day, landing time and request time."""
     if status is None:
-        status = feeds.response_status(attempts, history, payloads)
+        status = feeds.materialized_status(attempts, history, payloads)
     tab = feeds.history_bars(attempts, history, status=status, keep=("landed_at",))
     js = feeds.daily_json_bars(attempts, payloads, status=status, keep=("received_at",)) \
         .withColumnRenamed("received_at", "landed_at")

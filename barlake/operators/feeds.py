@@ -327,9 +327,10 @@ def history_bars(attempts: DataFrame, history: DataFrame, payloads: DataFrame |
     skipped and ``seq`` is null, for callers that renumber anyway.
     """
     if status is None:
-        status = tabular_status(attempts, history)
-    ok = ok_requests(status, TABULAR_PROVIDER).select("request_id", F.col("symbol").alias("req_symbol"))
-    lines = distinct_lines(history).join(ok, "request_id").withColumn("symbol", F.col("req_symbol"))
+        lines = _usable_lines_single_pass(attempts, history)
+    else:
+        ok = ok_requests(status, TABULAR_PROVIDER).select("request_id", F.col("symbol").alias("req_symbol"))
+        lines = distinct_lines(history).join(ok, "request_id").withColumn("symbol", F.col("req_symbol"))
     bars = conform(rename_columns(lines), keys=("symbol", "provider", "request_id", "pos", *keep))
     if not numbered:
         return bars.withColumn("seq", F.lit(None).cast("long")).select(*BAR_OUTPUT, *keep)
@@ -337,6 +338,28 @@ def history_bars(attempts: DataFrame, history: DataFrame, payloads: DataFrame |
     return bars.withColumn("seq", (F.row_number().over(w) - 1).cast("long")).select(*BAR_OUTPUT, *keep)
 
 
+def _usable_lines_single_pass(attempts: DataFrame, history: DataFrame) -> DataFrame:
+    """Distinct lines of ``ok`` tabular requests, from one scan of the landed lines.
+
+    Lines are clustered by request once; de-duplication, the per-request statistics that
+    decide the status (window aggregates) and the later numbering all reuse that
+    clustering, so the largest table is read once and shuffled once.
+    """
+    req = distinct_requests(attempts.where(F.col("provider") == TABULAR_PROVIDER)).select(
+        "request_id", F.col("symbol").alias("req_symbol"), "provider", "error")
+    lines = history.repartition("request_id").dropDuplicates(["request_id", "pos"])
+    per_request = Window.partitionBy("request_id")
+    stats = {
+        "lines": F.count(F.lit(1)).over(per_request),
+        **{f"has_{c}": F.count(c).over(per_request) for c in ["date", "open", "high", "low", "close", "volume"]},
+        "bad_dates": F.count_if(time.parse_failed("date")).over(per_request),
+    }
+    assessed = lines.withColumns(stats).join(req, "request_id")
+    assessed = assessed.withColumns({c: F.lit(None) for c in JSON_STAT_COLUMNS})
+    usable = assessed.where(status_column() == "ok")
+    return usable.select(*history.columns, "req_symbol").withColumn("symbol", F.col("req_symbol"))
+
+
 def tabular_status(attempts: DataFrame, history: DataFrame) -> DataFrame:
     """``response_status`` of tabular-feed requests (no JSON bodies needed)."""
     req = distinct_requests(attempts.where(F.col("provider") == TABULAR_PROVIDER))
@@ -382,11 +405,22 @@ def json_bars(parsed_ok: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def materialized_status(attempts: DataFrame, history: DataFrame, payloads: DataFrame) -> DataFrame:
+    """``response_status`` of every request, landed once in the checkpoint folder.
+
+    One row per request: small next to the lines and bodies it summarises, and read by
+    several later stages, so it is materialised rather than recomputed by each.
+    """
+    from barlake.session import cut_lineage
+
+    return cut_lineage(response_status(attempts, history, payloads))
+
+
 def delivered_bars(attempts: DataFrame, history: DataFrame, payloads: DataFrame,
                    status: DataFrame | None = None, numbered: bool = True) -> DataFrame:
     """Bars of every usable request of both feeds, in one canonical table."""
     if status is None:
-        status = response_status(attempts, history, payloads)
+        status = materialized_status(attempts, history, payloads)
     return history_bars(attempts, history, status=status, numbered=numbered).unionByName(
         daily_json_bars(attempts, payloads, status=status)
     )

@@ -37,7 +37,8 @@ def _failure(nulls: Column, repeats: Column, disorder: Column, first_negative: C
     )
 
 
-def series_checks(bars: DataFrame, key: list[str], order: list[Column], position: str) -> DataFrame:
+def series_checks(bars: DataFrame, key: list[str], order: list[Column], position: str,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
     """All four checks per series ``key``; lines are taken in ``order``.
 
     Returns, per key: ``nulls``, ``repeats``, ``first_bad_position`` (least ``position``
@@ -53,11 +54,13 @@ def series_checks(bars: DataFrame, key: list[str], order: list[Column], position
     )
     per_instant = lined.groupBy(*key, "timestamp").agg(
         F.count(F.lit(1)).alias("n"),
+        *[F.first(c).alias(c) for c in carry],
         F.min(F.when(F.col("_bad_order"), F.col(position))).alias("bad_pos"),
         *[F.max(measures.below_zero(c)).alias(f"neg_{c}") for c in MEASURES],
         F.count_if(_any_negative_row()).alias("neg_rows"),
     )
     agg = per_instant.groupBy(*key).agg(
+        *[F.first(c).alias(c) for c in carry],
         F.sum(F.when(F.col("timestamp").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.sum(F.when(F.col("timestamp").isNotNull(), F.col("n") - 1).otherwise(0)).alias("dup_values"),
         F.min("bad_pos").alias("first_bad_position"),
@@ -68,7 +71,7 @@ def series_checks(bars: DataFrame, key: list[str], order: list[Column], position
     repeats = (F.col("dup_values") + F.when(nulls >= 2, nulls - 1).otherwise(0)).cast("long")
     first_negative = _first_negative({c: F.col(f"neg_{c}") for c in MEASURES})
     return agg.select(
-        *key,
+        *key, *carry,
         nulls.alias("nulls"),
         repeats.alias("repeats"),
         F.col("first_bad_position"),
@@ -79,9 +82,7 @@ def series_checks(bars: DataFrame, key: list[str], order: list[Column], position
 
 def request_checks(history_bars: DataFrame) -> DataFrame:
     """Checks per delivered tabular request, lines taken in delivered order (``pos``)."""
-    checks = series_checks(history_bars, ["request_id"], [F.col("pos").asc()], "pos")
-    symbols = history_bars.groupBy("request_id").agg(F.first("symbol").alias("symbol"))
-    return checks.join(symbols, "request_id")
+    return series_checks(history_bars, ["request_id"], [F.col("pos").asc()], "pos", carry=("symbol",))
 
 
 def null_timestamps(history_bars: DataFrame) -> DataFrame:

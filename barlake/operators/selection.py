@@ -77,12 +77,8 @@ def winners(status: DataFrame, providers: list[tuple[str, int]]) -> DataFrame:
 
 
 def request_outcomes(attempts: DataFrame, history: DataFrame, payloads: DataFrame) -> DataFrame:
-    """``response_status`` of every request, landed once in the checkpoint folder.
-
-    One row per request: small next to the lines and bodies it summarises, and read by
-    several later stages, so it is materialised rather than recomputed by each.
-    """
-    return cut_lineage(feeds.response_status(attempts, history, payloads))
+    """``response_status`` of every request, landed once (see ``feeds.materialized_status``)."""
+    return feeds.materialized_status(attempts, history, payloads)
 
 
 def provider_fallback(attempts: DataFrame, history: DataFrame, payloads: DataFrame,
