@@ -29,7 +29,7 @@ def read_priority(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_attempts(spark: SparkSession, root: str) -> DataFrame:
-    """The request log; identical copies of a request row are folded into one."""
+    """The request log as landed (copies of a request row are folded by the operators)."""
     return read_table(spark, root, "fetch_attempts", schemas.FETCH_ATTEMPTS)
 
 

@@ -134,3 +134,21 @@ def test_date_range_bounds(spark):
                          ("B", 2, 1, "2015-01-01", 1.0, 2.0, 0.5, 1.5, 10)])
     kept = feeds.date_range(feeds.history_bars(a, ln), a)
     assert h.as_set(kept, ["request_id", "pos"]) == {(1, 1), (1, 2), (1, 4)}
+
+
+def test_bodies_landed_as_files_parse_like_table_bodies(spark, tmp_dir):
+    from barlake.sources import landing
+
+    body = h.series_body({"2024-01-03": h.day_entry(c="3"), "2024-01-02": h.day_entry(c="2")})
+    with open(f"{tmp_dir}/41.json", "w") as f:
+        f.write(body)
+    with open(f"{tmp_dir}/42.json", "w") as f:
+        f.write('{"Note": "slow down"}\n')
+    texts = landing.read_json_bodies(spark, tmp_dir)
+    payloads = texts.select("request_id", F.lit("AAA").alias("symbol"),
+                            F.current_timestamp().alias("received_at"), F.lit(200).alias("http_status"), "body")
+    a = h.attempts(spark, [(41, 1, "AAA", "alpha_vantage", None, None, REQ_AT, None),
+                           (42, 1, "AAA", "alpha_vantage", None, None, REQ_AT, None)])
+    status = {r["request_id"]: r["status"] for r in feeds.json_status(a, payloads).collect()}
+    assert status == {41: "ok", 42: "bad_envelope"}
+    assert feeds.daily_json_bars(a, payloads).count() == 2
