@@ -117,11 +117,36 @@ def _landed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def current_lake(spark: SparkSession, lake_root: str, base: DataFrame | None = None) -> DataFrame:
+    """The lake as it stands: the partitions under ``lake_root`` over an optional read-only base.
+
+    With ``base`` (stored lake rows given as a table), a partition present under the root
+    replaces the base's rows of that partition; every other partition is read from the
+    base as stored.  Every partition the job writes holds at least its batch rows, so the
+    partitions present under the root are exactly the replaced ones.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        stored = lake_io.read_root(spark, lake_root)
+        stored.schema
+    except AnalysisException:
+        stored = spark.createDataFrame([], schemas.LAKE)
+    if base is None:
+        return stored
+    replaced = stored.select("symbol", "year", "month").distinct()
+    return stored.unionByName(base.select(*schemas.LAKE_COLUMNS).join(replaced, ["symbol", "year", "month"], "left_anti"))
+
+
 def update_lake(spark: SparkSession, lake_root: str, state_dir: str, attempts: DataFrame,
                 history: DataFrame, payloads: DataFrame, priority: DataFrame,
-                stop_after_runs: int | None = None) -> DataFrame:
+                stop_after_runs: int | None = None, base: DataFrame | None = None) -> DataFrame:
     """Apply every logged run to the lake at ``lake_root``; return the final lake.
 
+    ``base`` optionally gives the stored lake as a read-only table: replaced months are
+    then written under ``lake_root`` and untouched months stay in the base, so starting
+    from a lake delivered as one table needs no copy of it (see ``current_lake``).
+
     ``state_dir`` keeps the landed batches, each run's staged write set and the commit
     log (one row per committed run and symbol, plus a run marker with a null symbol, so
     an empty run is recorded too).  Given the same ``state_dir`` a restarted job reuses
@@ -143,7 +168,7 @@ def update_lake(spark: SparkSession, lake_root: str, state_dir: str, attempts: D
         if committed.isEmpty():
             if not _landed(spark, stage):
                 batch = batches.where(F.col("run_id") == run_id).drop("run_id")
-                stored = lake_io.read_root(spark, lake_root)
+                stored = current_lake(spark, lake_root, base)
                 batch.unionByName(carry_over_months(batch, stored)).write.mode("overwrite").parquet(stage)
             # The staged write set is the run's redo log: once landed it is re-applied as is,
             # so a stop while partitions are being swapped never loses carried-over rows.
@@ -155,7 +180,7 @@ def update_lake(spark: SparkSession, lake_root: str, state_dir: str, attempts: D
              .write.mode("append").parquet(commits_path))
         if stop_after_runs is not None and done >= stop_after_runs:
             raise JobStopped(f"stopped after {done} runs")
-    return lake_io.read_root(spark, lake_root)
+    return current_lake(spark, lake_root, base)
 
 
 def lake_upsert(stored: DataFrame, batches: DataFrame, attempts: DataFrame) -> DataFrame:

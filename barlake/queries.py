@@ -416,20 +416,22 @@ def lake_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 def _update(spark: SparkSession, root: str, symbol: str | None = None,
             stop_after_runs: int | None = None) -> DataFrame:
+    """The update job starting from ``lake_bars`` as the stored lake; replaced months are
+    written to a fresh root and the stored table is never copied or changed."""
     i = Inputs(spark, root)
     attempts = i.attempts
     if symbol is not None:
         attempts = attempts.where(F.col("symbol") == F.lit(symbol))
     work = fresh_dir(spark, "update")
     lake_root, state = f"{work}/lake", f"{work}/state"
-    lake_io.store_as_is(i.lake, lake_root)
     if stop_after_runs is not None:
         try:
             update.update_lake(spark, lake_root, state, attempts, i.history, i.payloads, i.priority,
-                               stop_after_runs=stop_after_runs)
+                               stop_after_runs=stop_after_runs, base=i.lake)
         except update.JobStopped:
             pass
-    return update.update_lake(spark, lake_root, state, attempts, i.history, i.payloads, i.priority)
+    return update.update_lake(spark, lake_root, state, attempts, i.history, i.payloads, i.priority,
+                              base=i.lake)
 
 
 def update_run(spark: SparkSession, root: str) -> DataFrame:

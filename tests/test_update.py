@@ -87,3 +87,13 @@ def test_update_one_symbol_leaves_others(spark, data_dir):
     assert _rows(one) == _rows(full)
     never = q.update_one_symbol(spark, root, "never requested ")
     assert never.count() == 0
+
+
+def test_base_table_gives_the_same_lake_as_a_copied_lake(spark, data_dir, tmp_dir):
+    root = f"{data_dir}/sf0.001"
+    i = q.Inputs(spark, root)
+    args = (i.attempts, i.history, i.payloads, i.priority)
+    lake_io.store_as_is(i.lake, f"{tmp_dir}/copy/lake")
+    copied = _rows(update.update_lake(spark, f"{tmp_dir}/copy/lake", f"{tmp_dir}/copy/state", *args))
+    overlay = _rows(update.update_lake(spark, f"{tmp_dir}/over/lake", f"{tmp_dir}/over/state", *args, base=i.lake))
+    assert copied == overlay
