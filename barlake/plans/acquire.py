@@ -152,3 +152,34 @@ def landed_as_payloads(landed: DataFrame) -> DataFrame:
     return landed.where((F.col("provider") == JSON_PROVIDER) & F.col("body").isNotNull()).select(
         "request_id", "symbol", F.current_timestamp().alias("received_at"),
         F.lit(200).alias("http_status"), "body")
+
+
+# One delivered line of a tabular answer: the landed body is a JSON array of such objects.
+TABULAR_LINE = T.ArrayType(T.StructType([
+    T.StructField("pos", T.IntegerType()),
+    T.StructField("date", T.StringType()),
+    T.StructField("open", T.DoubleType()),
+    T.StructField("high", T.DoubleType()),
+    T.StructField("low", T.DoubleType()),
+    T.StructField("close", T.DoubleType()),
+    T.StructField("volume", T.LongType()),
+    T.StructField("dividends", T.DoubleType()),
+    T.StructField("stock_splits", T.DoubleType()),
+]))
+
+
+def landed_as_history(landed: DataFrame) -> DataFrame:
+    """Tabular-feed answers of a landing as ``history_rows`` lines, for the feed parsers.
+
+    Each body is decoded with an explicit schema and its objects become lines; a line
+    without ``pos`` takes its place in the array.  Bodies that do not decode give no lines.
+    """
+    rows = landed.where((F.col("provider") == TABULAR_PROVIDER) & F.col("body").isNotNull()).select(
+        "symbol", "request_id", F.posexplode(F.from_json("body", TABULAR_LINE)).alias("i", "line"))
+    return rows.select(
+        "symbol", "request_id",
+        F.coalesce(F.col("line.pos"), F.col("i")).cast("int").alias("pos"),
+        *[F.col(f"line.{c}").alias(c) for c in ["date", "open", "high", "low", "close", "volume",
+                                                 "dividends", "stock_splits"]],
+        F.current_timestamp().alias("landed_at"),
+    )
