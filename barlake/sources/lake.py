@@ -17,6 +17,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barlake import schemas
 from barlake.functions import time
@@ -84,7 +85,8 @@ def _month_number(year, month):
 
 
 def read_lake(spark: SparkSession, root: str, symbols: list[str] | None = None,
-              start: str | None = None, end: str | None = None, margin_months: int = 1) -> DataFrame:
+              start: str | None = None, end: str | None = None, margin_months: int = 1,
+              nanosecond_files: bool = False) -> DataFrame:
     """Read the lake (or a flat copy of it) for ``symbols`` and instants in ``[start, end)``.
 
     The symbol filter and a month-range filter on the partition columns prune partitions
@@ -92,8 +94,18 @@ def read_lake(spark: SparkSession, root: str, symbols: list[str] | None = None,
     row filed under a neighbouring month is still found, and partition strings that are
     not plain numbers are always scanned.  The exact timestamp filter is then pushed to
     the Parquet reader.
+
+    ``nanosecond_files`` reads a lake whose files store ``timestamp`` as nanoseconds since
+    the epoch (as pandas writes it): the column is read as an integer and converted to a
+    microsecond instant.
     """
-    df = spark.read.schema(schemas.LAKE).parquet(root).select(*schemas.LAKE_COLUMNS)
+    if nanosecond_files:
+        fields = [T.StructField("timestamp", T.LongType()) if f.name == "timestamp" else f for f in schemas.LAKE.fields]
+        raw = spark.read.schema(T.StructType(fields)).parquet(root)
+        df = raw.withColumn("timestamp", F.timestamp_micros(F.floor(F.col("timestamp") / 1000).cast("long")))
+        df = df.select(*schemas.LAKE_COLUMNS)
+    else:
+        df = spark.read.schema(schemas.LAKE).parquet(root).select(*schemas.LAKE_COLUMNS)
     if symbols is not None:
         df = df.where(F.col("symbol").isin(list(symbols)))
     month_no = _month_number("year", "month")

@@ -113,3 +113,21 @@ def test_carry_over_months(spark):
     carried = update.carry_over_months(batch, stored)
     got = sorted((r["symbol"], r["timestamp"].day) for r in carried.collect())
     assert got == [("A", 2), ("A", 31)]
+
+
+def test_read_lake_of_nanosecond_files(spark, tmp_dir):
+    import pandas as pd
+    import pyarrow as pa
+
+    folder = f"{tmp_dir}/ns/symbol=0700/year=2024/month=01"
+    os.makedirs(folder)
+    base = int(pd.Timestamp("2024-01-02T01:00:00Z").value)
+    stamps = [base + 123_456_789, base + 86_400_000_000_000]
+    table = pa.table({"timestamp": pa.array(stamps, pa.timestamp("ns", tz="UTC")),
+                      "open": [1.0, 2.0], "high": [1.0, 2.0], "low": [1.0, 2.0], "close": [1.0, 2.0],
+                      "volume": pa.array([1, 2], pa.int64()), "__index_level_0__": [0, 1]})
+    pq.write_table(table, f"{folder}/data.parquet")
+    got = lake_io.read_lake(spark, f"{tmp_dir}/ns", None, "2024-01-02T00:00:00Z", "2024-01-03T00:00:00Z",
+                            nanosecond_files=True).withColumn("m", F.unix_micros("timestamp")).collect()
+    assert [(r["symbol"], r["year"], r["month"], r["m"]) for r in got] == \
+        [("0700", "2024", "01", int(h.ts("2024-01-02T01:00:00Z").timestamp() * 1_000_000) + 123456)]
