@@ -216,3 +216,46 @@ def run_summary(fetched: DataFrame, attempts: DataFrame) -> DataFrame:
         "first_ts", "last_ts", "first_failure",
         (F.col("provider").isNotNull() & F.col("first_failure").isNull()).alias("stored"),
     )
+
+
+def run_update(spark: SparkSession, tickers: DataFrame, priority: DataFrame, transport, lake_root: str,
+               state_dir: str, run_id: int, run_date: str, base: DataFrame | None = None,
+               max_attempts: int = 3, delay: float = 2.0) -> DataFrame:
+    """The update command for a new run over the whole universe; returns the final lake.
+
+    Requests are planned for every symbol and known provider (documented default dates),
+    and providers are called in rounds on the executors: round k asks the k-th provider
+    only for the symbols earlier rounds left unresolved, and each round's answers are
+    landed before the next round starts.  The landed answers are then parsed, the winning
+    series validated, and the run applied to the lake like a logged run.
+    """
+    from barlake import KNOWN_PROVIDERS
+    from barlake.plans import acquire
+    from barlake.session import cut_lineage
+
+    planned = acquire.plan_requests(tickers, priority, run_date)
+    requested_at = F.current_timestamp()
+    open_symbols = cut_lineage(tickers.select("symbol").distinct())
+    attempts, landed_all = None, None
+    for k, (provider, _rank) in enumerate(selection.priority_list(priority), start=1):
+        if provider not in KNOWN_PROVIDERS:
+            continue
+        requests = planned.where(F.col("provider") == provider).join(open_symbols, "symbol", "left_semi").select(
+            F.xxhash64(F.lit(run_id), "symbol", "provider").alias("request_id"),
+            F.lit(run_id).cast("long").alias("run_id"), "symbol", "provider", "start", "end",
+            requested_at.alias("requested_at"))
+        requests = cut_lineage(requests)
+        landed = acquire.land_responses(requests, transport, f"{state_dir}/landed/round={k}",
+                                        max_attempts=max_attempts, delay=delay)
+        logged = requests.join(landed.select("request_id", "error"), "request_id", "left")
+        status = feeds.response_status(logged, acquire.landed_as_history(landed), acquire.landed_as_payloads(landed))
+        resolved = status.where(F.col("status") == "ok").select("symbol")
+        open_symbols = cut_lineage(open_symbols.join(resolved, "symbol", "left_anti"))
+        attempts = logged if attempts is None else attempts.unionByName(logged)
+        landed_all = landed if landed_all is None else landed_all.unionByName(landed)
+    if attempts is None:
+        return current_lake(spark, lake_root, base)
+    history = acquire.landed_as_history(landed_all)
+    payloads = acquire.landed_as_payloads(landed_all)
+    return update_lake(spark, lake_root, f"{state_dir}/apply", attempts.select(*schemas.FETCH_ATTEMPTS.fieldNames()),
+                       history, payloads, priority, base=base)
