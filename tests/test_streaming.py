@@ -2,6 +2,7 @@ import os
 import random
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from barlake import queries as q
@@ -87,3 +88,32 @@ def test_json_stream_restart(spark, data_dir, tmp_dir):
     os.link(parts[1], f"{landing}/c.parquet")
     os.link(parts[2], f"{landing}/d.parquet")
     assert _same(run(), feeds.daily_json_bars(i.attempts, i.payloads))
+
+
+def test_history_upsert_survives_a_crash_inside_a_micro_batch(spark, data_dir, tmp_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    i = q.Inputs(spark, root)
+    landing = f"{tmp_dir}/landing"
+    _split(f"{root}/history_rows.parquet", landing, 3, seed=11)
+    state = f"{tmp_dir}/state"
+    real = jobs._tabular_daily
+    calls = {"n": 0}
+
+    def crashing(attempts, lines):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("made-up crash for the test, after the line state was written")
+        return real(attempts, lines)
+
+    monkeypatch.setattr(jobs, "_tabular_daily", crashing)
+
+    def run():
+        lines = spark.readStream.schema(schemas.HISTORY_ROWS).option("maxFilesPerTrigger", 1).parquet(landing)
+        return jobs.stream_history_upsert(spark, lines, i.attempts, state, buckets=4)
+
+    with pytest.raises(Exception):
+        run()
+    final = run()
+    want = deliveries.latest_delivery(*i.feeds()).where(F.col("provider") == "yahoo")
+    assert calls["n"] >= 3
+    assert _same(final, want)
