@@ -52,9 +52,17 @@ def prepare_parquet_writes(spark: SparkSession) -> None:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so later stages survive lost executors."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    Later stages then read the written table instead of recomputing ``df``, and survive
+    lost executors.  Writing once is cheaper than ``checkpoint()``, which evaluates its
+    input a second time to save it.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, "table")
+    prepare_parquet_writes(spark)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
