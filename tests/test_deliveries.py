@@ -1,6 +1,5 @@
 from datetime import date
 
-from pyspark.sql import functions as F
 
 from barlake.operators import deliveries
 from tests import helpers as h

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from barlake.operators import feeds, quality
 from tests import helpers as h
