@@ -71,7 +71,15 @@ def land_responses(requests: DataFrame, transport: Transport, path: str,
     to the transport.  A request is tried up to ``max_attempts`` times with ``delay``
     seconds between tries; a request that never succeeds gives an error row (credentials
     redacted), never a failed job.  Returns the landed table read back.
+
+    A folder that already holds a completed landing is read back as it is: providers are
+    called once per landing, also when a stopped job is started again.
     """
+    from barlake.session import path_exists
+
+    spark = requests.sparkSession
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.schema(LANDED).parquet(path)
     if partitions:
         requests = requests.repartition(partitions, "request_id")
     key_pattern = API_KEY_VALUE.replace("(?i)", "")
