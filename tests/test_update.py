@@ -39,8 +39,8 @@ def _brute_force_update(spark, root):
                     carry.append(r)
             else:
                 keep.append(r)
-        lake = pd.concat([pd.DataFrame(keep, columns=lake.columns), pd.DataFrame(carry, columns=lake.columns),
-                          b[lake.columns]], ignore_index=True)
+        parts = [pd.DataFrame(rows, columns=lake.columns) for rows in (keep, carry) if rows]
+        lake = pd.concat(parts + [b[lake.columns]], ignore_index=True)
     return lake
 
 
