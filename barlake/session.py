@@ -8,7 +8,6 @@ single-machine runs work without configuration.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -34,12 +33,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
-    """A new, unused folder under the checkpoint root, for one job's output."""
+    """A new, unused folder name under the checkpoint root, for one job's output.
+
+    Nothing is created here: Spark's writers create the folder on the cluster's file system.
+    """
     root = checkpoint_root(spark)
-    path = f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def prepare_parquet_writes(spark: SparkSession) -> None:
