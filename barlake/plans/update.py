@@ -52,10 +52,16 @@ def run_order(attempts: DataFrame) -> DataFrame:
     return runs.withColumn("run_order", F.row_number().over(w))
 
 
+MAX_RUNS = 100_000
+
+
 def ordered_runs(attempts: DataFrame) -> list[int]:
-    """Run ids in processing order (one row per run: a job-sized list)."""
+    """Run ids in processing order, read to the driver (one row per run, bounded by ``MAX_RUNS``)."""
     runs = feeds.distinct_requests(attempts).groupBy("run_id").agg(F.min("requested_at").alias("started_at"))
-    return [r["run_id"] for r in runs.orderBy("started_at", "run_id").collect()]
+    rows = runs.orderBy("started_at", "run_id").limit(MAX_RUNS + 1).collect()
+    if len(rows) > MAX_RUNS:
+        raise ValueError(f"more than {MAX_RUNS} runs in one update; apply them in smaller groups")
+    return [r["run_id"] for r in rows]
 
 
 def latest_run(attempts: DataFrame) -> int | None:
