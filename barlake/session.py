@@ -55,15 +55,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Later stages then read the written table instead of recomputing ``df``, and survive
     lost executors.  Writing once is cheaper than ``checkpoint()``, which evaluates its
-    input a second time to save it.
+    input a second time to save it.  The table goes when the session's process ends, as
+    frames built on it may be read until then.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, "table")
     prepare_parquet_writes(spark)
     df.write.mode("overwrite").parquet(path)
+    drop_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def drop_at_exit(spark: SparkSession, path: str) -> None:
+    """Have the file system delete ``path``, a folder this process made, when it closes."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.deleteOnExit(hadoop_path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system the cluster uses for it."""
     jvm = spark.sparkContext._jvm
