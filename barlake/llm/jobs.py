@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import benchmark, mixing, simhash
+from barlake.llm import benchmark, language, mixing, secrets, simhash, tokens, toxicity
+from barlake.llm.text import in_fold
 from barlake.sources.landing import table_path
 
+#: Tokens that fit a training context.
+CONTEXT = 1024
+
 
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
@@ -39,3 +45,59 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many of its words a mix of the sources by weight takes."""
     found = mixing.mixed_sizes(read(spark, root, "documents"))
     return found.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def credential_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the credentials found in its text: counts, and where they stand."""
+    found = secrets.scan(read(spark, root, "documents"), keep=["doc_id"])
+
+    def place(span: Column) -> Column:
+        return F.concat_ws(":", span.kind, span.start, span.end)
+
+    strong = F.filter("found.spans", lambda s: s.kind.isin(*secrets.STRONG))
+    kinds = F.transform("found.spans", lambda s: s.kind)
+    counts = [
+        F.size(F.filter(kinds, F.lit(kind).__eq__)).cast("bigint").alias(f"n_{kind}") for kind in secrets.STRONG
+    ]
+    return found.select(
+        "row.doc_id", *counts, joined_hash(F.transform(strong, place)).alias("base_sha256"),
+        F.array_join(F.transform("found.spans", place), ",").alias("spans"),
+    )
+
+
+def toxicity_model(spark: SparkSession, root: str, docs: DataFrame) -> toxicity.Model:
+    """A model of the labels of ``docs``, one fold of which stays unseen for testing."""
+    labels = read(spark, root, "labels").where(~in_fold("doc_id", 3, 1))
+    return toxicity.fit(docs, labels)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how likely its text is to be toxic, and whether its label was held out."""
+    docs = read(spark, root, "documents")
+    found = toxicity.scored(docs, toxicity_model(spark, root, docs), keep=["doc_id"])
+    return found.select(
+        "row.doc_id", in_fold("row.doc_id", 3, 1).alias("held_out"), "found.score",
+        (F.col("found.score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the language its text is in, learnt from the documents not held out."""
+    docs = read(spark, root, "documents")
+    held_out = in_fold("doc_id", 4, 2)
+    found = language.identified(docs, language.fit(docs.where(~held_out)), keep=["doc_id"])
+    return found.select(
+        "row.doc_id", in_fold("row.doc_id", 4, 2).alias("held_out"), F.col("found.language").alias("lang_pred"),
+        "found.score", "found.ambiguous",
+    )
+
+
+def token_lengths(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Per document, its bytes and its tokens by ``byte_bpe_50k.json`` in a folder of tokenizers.
+
+    The folder is the one that the environment variable TOKENIZER_DIR names unless given.
+    """
+    docs = read(spark, root, "documents").withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint"))
+    path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    found = tokens.token_counts(docs, path, keep=["doc_id", "n_bytes"])
+    return found.select("row.doc_id", "row.n_bytes", "found.n_tokens", (F.col("found.n_tokens") > CONTEXT).alias("over_limit"))

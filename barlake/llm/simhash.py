@@ -223,3 +223,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The document with the smallest id of every near-duplicate group, with all its columns.
+
+    Rows that repeat an id are one document, of which one row stays.  A group without any id
+    keeps none.
+    """
+    groups = near_duplicates(docs, shingle_words, max_bits)
+    chosen = groups.where("doc_id = component_id").select("doc_id").distinct()
+    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").limit(1).count()
+    kept = docs.join(chosen, "doc_id", "left_semi")
+    return kept.dropDuplicates(["doc_id"]) if repeated else kept
