@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import benchmark, language, mixing, secrets, simhash, tokens, toxicity
+from barlake.llm import benchmark, language, mixing, quality, secrets, simhash, tokens, toxicity
 from barlake.llm.text import in_fold
 from barlake.sources.landing import table_path
 
@@ -101,3 +101,8 @@ def token_lengths(spark: SparkSession, root: str, folder: str | None = None) ->
     path = os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     found = tokens.token_counts(docs, path, keep=["doc_id", "n_bytes"])
     return found.select("row.doc_id", "row.n_bytes", "found.n_tokens", (F.col("found.n_tokens") > CONTEXT).alias("over_limit"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its text's quality measures and whether the quality rules keep it."""
+    return quality.judged(read(spark, root, "documents"), read(spark, root, "labels"))
