@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
-from barlake.llm.text import byte_strings, gram_hashes, map_texts, slices, word_hashes, word_table
+from barlake.llm.text import byte_strings, gram_hashes, map_texts, slices, sliding, word_hashes, word_table
 from barlake.session import cut_lineage
 
 #: Words that a shared span has at least; a shorter item counts as a whole.
@@ -35,20 +35,10 @@ def words(text: bytes) -> list[bytes]:
     return text.translate(_PLAIN).split()
 
 
-def _least(values: np.ndarray, width: int) -> np.ndarray:
-    """The least of every ``width`` consecutive values."""
-    have = 1
-    while have < width:
-        step = min(have, width - have)
-        values = np.minimum(values[: len(values) - step], values[step:])
-        have += step
-    return values
-
-
 def winnow(hashes: np.ndarray, span: int) -> np.ndarray:
     """The smallest k-gram hash of every ``span`` consecutive words, each once."""
     k = (span + 1) // 2
-    return np.unique(_least(gram_hashes(hashes, k), span - k + 1))
+    return np.unique(sliding(gram_hashes(hashes, k), span - k + 1))
 
 
 def _fingerprints(df: DataFrame, key: str, spans: list[int], whole: bool) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import benchmark, language, mixing, quality, secrets, simhash, tokens, toxicity
+from barlake.llm import benchmark, fluency, language, mixing, passages, quality, secrets, simhash, tokens, toxicity
 from barlake.llm.text import in_fold
 from barlake.sources.landing import table_path
 
@@ -106,3 +106,18 @@ def token_lengths(spark: SparkSession, root: str, folder: str | None = None) ->
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its text's quality measures and whether the quality rules keep it."""
     return quality.judged(read(spark, root, "documents"), read(spark, root, "labels"))
+
+
+def fluency_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its text's log10 probability by word counts and by the model of word pairs."""
+    docs = read(spark, root, "documents")
+    found, tokens_seen = fluency.scored(docs, docs.where(~in_fold("doc_id", 10, 0)), keep=["doc_id"])
+    return found.select(
+        "row.doc_id", in_fold("row.doc_id", 10, 0).alias("held_out"), "n_tokens", "n_known",
+        F.lit(tokens_seen).cast("bigint").alias("train_tokens"), "base_score", "score",
+    )
+
+
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with others, small edits included."""
+    return passages.repeated_passages(read(spark, root, "documents"))

@@ -68,7 +68,9 @@ def map_texts(
             for a, b in slices(batch.column(1)):
                 part = batch.slice(a, b - a)
                 made = find(pc.fill_null(part.column(1), ""), *part.columns[2:])
-                arrays = [pa.array(made[name], type=kind) for name, kind in kinds]
+                arrays = [
+                    made[name] if isinstance(made[name], pa.Array) else pa.array(made[name], type=kind) for name, kind in kinds
+                ]
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.StructArray.from_arrays(arrays, [n for n, _ in kinds])],
                     ["row", "found"],
@@ -159,3 +161,13 @@ def gram_hashes(words: np.ndarray, n: int) -> np.ndarray:
     for i in range(n):
         total = total * _MULTIPLIER + words[i : i + count]
     return mix(total)
+
+
+def sliding(values: np.ndarray, width: int, best: np.ufunc = np.minimum) -> np.ndarray:
+    """The least (or other best) of every ``width`` consecutive values."""
+    have = 1
+    while have < width:
+        step = min(have, width - have)
+        values = best(values[: max(0, len(values) - step)], values[step:])
+        have += step
+    return values
