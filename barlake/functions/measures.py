@@ -27,7 +27,8 @@ def nan_to_null(c) -> Column:
 def decimal_or_null(text) -> Column:
     """The number written in ``text``, null when absent or not a finite decimal number."""
     t = _col(text)
-    return nan_to_null(F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double")))
+    x = F.when(t.rlike(DECIMAL_TEXT), t.try_cast("double"))
+    return F.when(F.abs(x) < F.lit(float("inf")), x)  # a number too large for a double is none
 
 
 def integer_or_null(text) -> Column:

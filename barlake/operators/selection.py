@@ -7,8 +7,8 @@ is the ``ok`` provider of lowest rank.  Bars are never blended across providers
 requests: the output is always the whole series of one request.
 
 The provider priority list is configuration (a handful of rows).  It is read once to
-the driver, bounded by ``MAX_PROVIDERS``, and used as literal values, which keeps every
-join an equi-join and lets the driver loop over providers (never over symbols or rows).
+the driver and used as literal values, which keeps every join
+an equi-join and lets the driver loop over providers (never over symbols or rows).
 """
 
 from __future__ import annotations
@@ -20,17 +20,13 @@ from barlake.functions import time
 from barlake.operators import feeds
 from barlake.session import cut_lineage
 
-MAX_PROVIDERS = 64
-
 BAR_COLUMNS = ["run_id", "symbol", "provider", "request_id", "timestamp",
                "open", "high", "low", "close", "volume", "seq"]
 
 
 def priority_list(priority: DataFrame) -> list[tuple[str, int]]:
-    """The configured providers in ascending rank, read to the driver with a size bound."""
-    rows = priority.select("provider", "rank").limit(MAX_PROVIDERS + 1).collect()
-    if len(rows) > MAX_PROVIDERS:
-        raise ValueError(f"provider priority lists more than {MAX_PROVIDERS} providers")
+    """The configured providers in ascending rank, read to the driver: the caller's configuration."""
+    rows = priority.select("provider", "rank").distinct().collect()
     rows = [r for r in rows if r["provider"] is not None and r["rank"] is not None]
     return sorted(((r["provider"], int(r["rank"])) for r in rows), key=lambda x: (x[1], x[0]))
 

@@ -22,6 +22,8 @@ unchanged, so it finishes with the same lake as an uninterrupted one.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,6 +43,11 @@ COMMITS = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("symbol", T.StringType()),
 ])
+#: Which folder holds the landed batch of each run.
+LANDINGS = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("folder", T.StringType()),
+])
 
 
 def run_order(attempts: DataFrame) -> DataFrame:
@@ -52,16 +59,10 @@ def run_order(attempts: DataFrame) -> DataFrame:
     return runs.withColumn("run_order", F.row_number().over(w))
 
 
-MAX_RUNS = 100_000
-
-
 def ordered_runs(attempts: DataFrame) -> list[int]:
-    """Run ids in processing order, read to the driver (one row per run, bounded by ``MAX_RUNS``)."""
+    """Run ids in processing order, read to the driver: one number for each time the command ran."""
     runs = feeds.distinct_requests(attempts).groupBy("run_id").agg(F.min("requested_at").alias("started_at"))
-    rows = runs.orderBy("started_at", "run_id").limit(MAX_RUNS + 1).collect()
-    if len(rows) > MAX_RUNS:
-        raise ValueError(f"more than {MAX_RUNS} runs in one update; apply them in smaller groups")
-    return [r["run_id"] for r in rows]
+    return [r["run_id"] for r in runs.orderBy("started_at", "run_id").collect()]
 
 
 def latest_run(attempts: DataFrame) -> int | None:
@@ -108,14 +109,30 @@ def carry_over_months(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.where((day < F.col("lo")) | (day > F.col("hi"))).select(*schemas.LAKE_COLUMNS)
 
 
-def _read_commits(spark: SparkSession, path: str) -> DataFrame:
-    """The commit log, empty before the first commit."""
+def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A log kept as a table, empty before its first entry."""
     from pyspark.errors import AnalysisException
 
     try:
-        return spark.read.schema(COMMITS).parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], COMMITS)
+        return spark.createDataFrame([], schema)
+
+
+def _land_new_runs(spark: SparkSession, state_dir: str, runs: list[int], attempts: DataFrame,
+                   history: DataFrame, payloads: DataFrame, priority: DataFrame) -> dict[int, str]:
+    """Land the batches of runs that have none yet, in one job; the folder of every run's batch."""
+    log = f"{state_dir}/landings"
+    folders = {r["run_id"]: r["folder"] for r in _read_log(spark, log, LANDINGS).collect()}
+    new = [r for r in runs if r not in folders]
+    if new:
+        folder = f"{state_dir}/batches/{uuid.uuid4().hex[:12]}"
+        chosen = spark.createDataFrame([(r, folder) for r in new], LANDINGS)
+        (passing_batches(attempts.join(chosen, "run_id", "left_semi"), history, payloads, priority)
+         .write.partitionBy("run_id").parquet(folder))
+        chosen.write.mode("append").parquet(log)
+        folders |= dict.fromkeys(new, folder)
+    return folders
 
 
 def _landed(spark: SparkSession, path: str) -> bool:
@@ -155,25 +172,23 @@ def update_lake(spark: SparkSession, lake_root: str, state_dir: str, attempts: D
 
     ``state_dir`` keeps the landed batches, each run's staged write set and the commit
     log (one row per committed run and symbol, plus a run marker with a null symbol, so
-    an empty run is recorded too).  Given the same ``state_dir`` a restarted job reuses
+    an empty run is recorded too).  A later call may bring further runs: those not landed
+    yet are landed and applied, the others stay as they are.  Given the same ``state_dir`` a restarted job reuses
     the landed batches, re-applies a staged but uncommitted write set unchanged, skips
     committed runs and writes nothing for a finished job.
     ``stop_after_runs`` stops the job (raising ``JobStopped``) after that many runs.
     """
     prepare_parquet_writes(spark)
-    batches_path = f"{state_dir}/batches"
     commits_path = f"{state_dir}/commits"
-    if not _landed(spark, batches_path):
-        (passing_batches(attempts, history, payloads, priority)
-         .write.mode("overwrite").partitionBy("run_id").parquet(batches_path))
+    runs = ordered_runs(attempts)
+    folders = _land_new_runs(spark, state_dir, runs, attempts, history, payloads, priority)
     batch_schema = T.StructType([T.StructField("run_id", T.LongType())] + schemas.LAKE.fields)
-    batches = spark.read.schema(batch_schema).parquet(batches_path)
-    for done, run_id in enumerate(ordered_runs(attempts), start=1):
-        committed = _read_commits(spark, commits_path).where(F.col("run_id") == run_id)
+    for done, run_id in enumerate(runs, start=1):
+        committed = _read_log(spark, commits_path, COMMITS).where(F.col("run_id") == run_id)
         stage = f"{state_dir}/stage/run_id={run_id}"
         if committed.isEmpty():
             if not _landed(spark, stage):
-                batch = batches.where(F.col("run_id") == run_id).drop("run_id")
+                batch = spark.read.schema(batch_schema).parquet(folders[run_id]).where(F.col("run_id") == run_id).drop("run_id")
                 stored = current_lake(spark, lake_root, base)
                 batch.unionByName(carry_over_months(batch, stored)).write.mode("overwrite").parquet(stage)
             # The staged write set is the run's redo log: once landed it is re-applied as is,
@@ -251,7 +266,7 @@ def run_update(spark: SparkSession, tickers: DataFrame, priority: DataFrame, tra
             F.lit(run_id).cast("long").alias("run_id"), "symbol", "provider", "start", "end",
             requested_at.alias("requested_at"))
         requests = cut_lineage(requests)
-        landed = acquire.land_responses(requests, transport, f"{state_dir}/landed/round={k}",
+        landed = acquire.land_responses(requests, transport, f"{state_dir}/landed/run={run_id}/round={k}",
                                         max_attempts=max_attempts, delay=delay)
         logged = requests.join(landed.select("request_id", "error"), "request_id", "left")
         status = feeds.response_status(logged, acquire.landed_as_history(landed), acquire.landed_as_payloads(landed))

@@ -68,8 +68,18 @@ def write_partitions(bars: DataFrame, root: str, keys: list[str] | None = None,
 
 
 def write_lake(bars: DataFrame, root: str) -> None:
-    """Write canonical bars to the lake with partition keys from their UTC instants."""
-    write_partitions(partition_keys(bars.select(*schemas.BAR_COLUMNS)), root)
+    """Write bars to the lake with partition keys from their UTC instants.
+
+    Every column is cast to the lake's type first, timestamps given as text are read as
+    dates of the feeds are, and a value that can't be cast fails the write.
+    """
+    kinds = {f.name: f.dataType for f in schemas.LAKE.fields}
+    given = dict(bars.dtypes)
+    columns = [
+        time.parse_utc(c).alias(c) if c == "timestamp" and given[c] == "string" else F.col(c).cast(kinds[c]).alias(c)
+        for c in schemas.BAR_COLUMNS
+    ]
+    write_partitions(partition_keys(bars.select(*columns)), root)
 
 
 def store_as_is(lake_rows: DataFrame, root: str) -> None:
@@ -85,15 +95,15 @@ def _month_number(year, month):
 
 
 def read_lake(spark: SparkSession, root: str, symbols: list[str] | None = None,
-              start: str | None = None, end: str | None = None, margin_months: int = 1,
+              start: str | None = None, end: str | None = None, margin_months: int | None = None,
               nanosecond_files: bool = False) -> DataFrame:
     """Read the lake (or a flat copy of it) for ``symbols`` and instants in ``[start, end)``.
 
-    The symbol filter and a month-range filter on the partition columns prune partitions
-    before any file is opened; the range is widened by ``margin_months`` on each side so a
-    row filed under a neighbouring month is still found, and partition strings that are
-    not plain numbers are always scanned.  The exact timestamp filter is then pushed to
-    the Parquet reader.
+    The symbol filter prunes partitions before any file is opened, and the timestamp filter
+    is pushed to the Parquet reader, so rows are found whatever month they are filed under.
+    For a lake whose inventory shows no row filed more than ``margin_months`` away from its
+    own month, passing that number also prunes by the month partitions; partition strings
+    that are not plain numbers are always scanned.
 
     ``nanosecond_files`` reads a lake whose files store ``timestamp`` as nanoseconds since
     the epoch (as pandas writes it): the column is read as an integer and converted to a
@@ -112,12 +122,14 @@ def read_lake(spark: SparkSession, root: str, symbols: list[str] | None = None,
     if start is not None:
         lo = _utc_instant(start)
         first = lo.year * 12 + lo.month - 1
-        df = df.where(F.coalesce(month_no >= F.lit(first - margin_months), F.lit(True)))
+        if margin_months is not None:
+            df = df.where(F.coalesce(month_no >= F.lit(first - margin_months), F.lit(True)))
         df = df.where(F.col("timestamp") >= F.lit(lo))
     if end is not None:
         hi = _utc_instant(end)
         last = hi.year * 12 + hi.month - 1
-        df = df.where(F.coalesce(month_no <= F.lit(last + margin_months), F.lit(True)))
+        if margin_months is not None:
+            df = df.where(F.coalesce(month_no <= F.lit(last + margin_months), F.lit(True)))
         df = df.where(F.col("timestamp") < F.lit(hi))
     return df
 

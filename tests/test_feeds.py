@@ -96,7 +96,7 @@ def test_conform_reports_every_missing_column(spark):
     df = spark.createDataFrame([("2024-01-02", 1.0, 2.0, 0.5, 1.5)], "timestamp string, Open double, high double, low double, close double")
     with pytest.raises(ValueError) as err:
         feeds.conform(df)
-    assert "['open', 'volume']" in str(err.value)
+    assert str(err.value).endswith("open, volume")
 
 
 def test_conform_is_idempotent_and_keeps_rows(spark):
@@ -152,3 +152,12 @@ def test_bodies_landed_as_files_parse_like_table_bodies(spark, tmp_dir):
     status = {r["request_id"]: r["status"] for r in feeds.json_status(a, payloads).collect()}
     assert status == {41: "ok", 42: "bad_envelope"}
     assert feeds.daily_json_bars(a, payloads).count() == 2
+
+
+def test_a_body_is_one_complete_object(spark):
+    body = h.series_body({"2024-01-02": h.day_entry()})
+    bodies = {1: f"\n {body}\r\n", 2: body + ' {"x": 1}', 3: body + " junk }", 4: f"{body},{body}", 5: body[:-1],
+              6: h.series_body({"2024-01-02": h.day_entry(c="1e999")})}
+    a = h.attempts(spark, [(i, 1, "A", "alpha_vantage", None, None, REQ_AT, None) for i in bodies])
+    status = {r["request_id"]: r["status"] for r in feeds.json_status(a, h.payloads(spark, [(i, "A", b) for i, b in bodies.items()])).collect()}
+    assert status == {1: "ok", 2: "bad_envelope", 3: "bad_envelope", 4: "bad_envelope", 5: "bad_envelope", 6: "bad_value"}

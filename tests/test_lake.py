@@ -74,7 +74,7 @@ def test_read_lake_prunes_partitions(spark, tmp_dir):
     rows = [("A", f"2024-{m:02d}-10T05:00:00Z", 1.0, 1.0, 1.0, 1.0, 1) for m in range(1, 13)]
     rows.append(("A", "2024-06-11T05:00:00Z", 1.0, 1.0, 1.0, 1.0, 1, "2024.0", "6.0"))
     lake_io.store_as_is(h.lake_rows(spark, rows), root)
-    df = lake_io.read_lake(spark, root, ["A"], "2024-05-01T00:00:00Z", "2024-07-01T00:00:00Z")
+    df = lake_io.read_lake(spark, root, ["A"], "2024-05-01T00:00:00Z", "2024-07-01T00:00:00Z", margin_months=1)
     assert {(r["year"], r["month"]) for r in df.collect()} == {("2024", "05"), ("2024", "06"), ("2024.0", "6.0")}
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "try_cast(year" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
@@ -131,3 +131,17 @@ def test_read_lake_of_nanosecond_files(spark, tmp_dir):
                             nanosecond_files=True).withColumn("m", F.unix_micros("timestamp")).collect()
     assert [(r["symbol"], r["year"], r["month"], r["m"]) for r in got] == \
         [("0700", "2024", "01", int(h.ts("2024-01-02T01:00:00Z").timestamp() * 1_000_000) + 123456)]
+
+
+def test_rows_filed_under_a_far_month_are_read(spark, tmp_dir):
+    rows = [("A", "2024-03-04T00:00:00Z", 1.0, 2.0, 0.5, 1.5, 10), ("A", "2024-03-05T00:00:00Z", 1.0, 2.0, 0.5, 1.5, 10, "2024", "06")]
+    lake_io.store_as_is(h.lake_rows(spark, rows), f"{tmp_dir}/lake")
+    assert lake_io.read_lake(spark, f"{tmp_dir}/lake", start="2024-03-01", end="2024-04-01").count() == 2
+
+
+def test_write_lake_casts_to_the_lake_schema(spark, tmp_dir):
+    bars = spark.createDataFrame([("A", "2024-01-02", "1", 2, 0.5, "1.5", "10")],
+                                 "symbol string, timestamp string, open string, high int, low double, close string, volume string")
+    lake_io.write_lake(bars, f"{tmp_dir}/lake")
+    row = lake_io.read_lake(spark, f"{tmp_dir}/lake").first()
+    assert (row["open"], row["high"], row["close"], row["volume"], row["year"], row["month"]) == (1.0, 2.0, 1.5, 10, "2024", "01")

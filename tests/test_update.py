@@ -126,3 +126,21 @@ def test_run_update_asks_fallback_only_for_unresolved_symbols(spark, tmp_dir):
     assert got == [("A", 1.5, "2024", "01"), ("A", 1.6, "2024", "01"), ("B", 7.0, "2024", "01"), ("B", 8.0, "2024", "01")]
     assert not os.path.exists(f"{calls}-alpha_vantage-A")
     assert os.path.exists(f"{calls}-alpha_vantage-B")
+
+    # A later run with the same state folder calls the providers again and is applied.
+    later = update.run_update(spark, tickers, h.priority(spark), transport, f"{tmp_dir}/lake", f"{tmp_dir}/state",
+                              run_id=2, run_date="2024-01-11", max_attempts=1, delay=0.0)
+    assert later.count() == 4
+    with open(f"{calls}-yahoo-A") as f:
+        assert f.read() == "xx"
+
+
+def test_later_runs_are_applied_with_the_same_state(spark, data_dir, tmp_dir):
+    i = q.Inputs(spark, f"{data_dir}/sf0.001")
+    runs = update.ordered_runs(i.attempts)
+    rest = (i.history, i.payloads, i.priority)
+    first = i.attempts.where(F.col("run_id") == runs[0])
+    update.update_lake(spark, f"{tmp_dir}/a/lake", f"{tmp_dir}/a/state", first, *rest, base=i.lake)
+    stepwise = update.update_lake(spark, f"{tmp_dir}/a/lake", f"{tmp_dir}/a/state", i.attempts, *rest, base=i.lake)
+    at_once = update.update_lake(spark, f"{tmp_dir}/b/lake", f"{tmp_dir}/b/state", i.attempts, *rest, base=i.lake)
+    assert _rows(stepwise) == _rows(at_once)
