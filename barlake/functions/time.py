@@ -83,8 +83,3 @@ def date_month_label(day) -> Column:
     """``YYYY-MM`` of a date."""
     d = _col(day)
     return F.concat(F.lpad(F.year(d).cast("string"), 4, "0"), F.lit("-"), F.lpad(F.month(d).cast("string"), 2, "0"))
-
-
-def utc_midnight(day) -> Column:
-    """The instant 00:00Z of a date."""
-    return F.timestamp_micros(F.unix_date(_col(day)).cast("long") * F.lit(DAY_MICROS))

@@ -406,6 +406,12 @@ def json_bars(parsed_ok: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
+def responses_to(attempts: DataFrame, history: DataFrame, payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines and bodies that answer the requests in ``attempts``, for jobs on part of the log."""
+    requests = attempts.select("request_id").distinct()
+    return history.join(requests, "request_id", "left_semi"), payloads.join(requests, "request_id", "left_semi")
+
+
 def materialized_status(attempts: DataFrame, history: DataFrame, payloads: DataFrame) -> DataFrame:
     """``response_status`` of every request, landed once in the checkpoint folder.
 

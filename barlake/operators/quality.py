@@ -168,12 +168,6 @@ def series_verdicts(fetched: DataFrame, key=("run_id", "symbol"), order: str = "
     return verdicts.select(*fetched.columns, "first_failure")
 
 
-def series_failures(fetched: DataFrame) -> DataFrame:
-    """``first_failure`` of every fetched ``(run_id, symbol)`` series, checked in ``seq`` order."""
-    return series_verdicts(fetched).groupBy("run_id", "symbol").agg(
-        F.first("first_failure").alias("first_failure"))
-
-
 def quarantine_failed(fetched: DataFrame) -> DataFrame:
     """Every row of each failing fetched series, whole, with its first failure."""
     return series_verdicts(fetched).where(F.col("first_failure").isNotNull())

@@ -122,7 +122,7 @@ def fetch_bars(attempts: DataFrame, history: DataFrame, payloads: DataFrame,
 
 
 def attempt_log(attempts: DataFrame, history: DataFrame, payloads: DataFrame,
-                priority: DataFrame) -> DataFrame:
+                priority: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Each provider attempted per run and symbol, in priority order up to the winner.
 
     Providers ranked after the winner were not attempted and are not listed; with no
@@ -130,7 +130,8 @@ def attempt_log(attempts: DataFrame, history: DataFrame, payloads: DataFrame,
     outcome or ``not_attempted``; ``requests`` counts that provider's distinct requests.
     """
     providers = priority_list(priority)
-    status = request_outcomes(attempts, history, payloads)
+    if status is None:
+        status = request_outcomes(attempts, history, payloads)
     latest = latest_outcomes(status)
     win = winners(status, providers).select("run_id", "symbol", F.col("rank").alias("win_rank"))
     pairs = feeds.distinct_requests(attempts).select("run_id", "symbol").distinct()

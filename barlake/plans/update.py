@@ -11,27 +11,30 @@ For every logged run, in ascending order of the run's earliest request:
 4. each touched ``(symbol, year, month)`` partition is replaced whole by dynamic
    partition overwrite; every other partition stays exactly as stored.
 
-All runs' batches are computed in one set-based job and landed once, partitioned by run.
-The driver then loops over runs (a run is one invocation of the command, so their
-effects are sequential by nature), never over symbols or rows.  Each run's write set
-(batch plus carried-over rows) is staged in the job's state folder before it replaces
-lake partitions, and a commit record per ``(run_id, symbol)`` is appended after the
-replacement.  A restarted job skips committed runs and re-applies a staged write set
-unchanged, so it finishes with the same lake as an uninterrupted one.
+All runs' series are chosen and validated in one set-based job and landed once, partitioned
+by run, with three reports beside them (see ``read_report``).  The driver then loops over
+runs (a run is one invocation of the command, so their effects are sequential by nature),
+never over symbols or rows.  Each run's write set (batch plus carried-over rows) is staged
+in the job's state folder and replaces lake partitions in portions of whole symbols; a
+commit record per ``(run_id, symbol)`` follows each portion.  A restarted job skips
+committed symbols and re-applies the rest of a staged write set unchanged, so it finishes
+with the same lake as an uninterrupted one.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barlake import schemas
+from barlake import DEFAULT_START, KNOWN_PROVIDERS, schemas
 from barlake.functions import time
 from barlake.operators import feeds, quality, selection
-from barlake.session import path_exists, prepare_parquet_writes
+from barlake.plans import acquire
+from barlake.session import cut_lineage, path_exists, prepare_parquet_writes
 from barlake.sources import lake as lake_io
 
 
@@ -43,45 +46,53 @@ COMMITS = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("symbol", T.StringType()),
 ])
-#: Which folder holds the landed batch of each run.
+#: Fetched series as landed, each row with its series' first failure (null if it passes).
+SERIES = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("provider", T.StringType()),
+    *schemas.LAKE.fields,
+    T.StructField("first_failure", T.StringType()),
+])
+#: A run's write set; a portion holds all rows of its symbols.
+STAGED = T.StructType([*schemas.LAKE.fields, T.StructField("portion", T.IntegerType())])
+#: Which folder holds the landed series of each run.
 LANDINGS = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("folder", T.StringType()),
 ])
 
 
+#: Symbols whose partitions are replaced together before they are recorded as committed.
+SYMBOLS_PER_COMMIT = 1000
+
+
+def _started(attempts: DataFrame) -> DataFrame:
+    """Each run's earliest request time."""
+    return feeds.distinct_requests(attempts).groupBy("run_id").agg(F.min("requested_at").alias("started_at"))
+
+
 def run_order(attempts: DataFrame) -> DataFrame:
     """Runs with their earliest request time and position in processing order (1-based)."""
-    runs = feeds.distinct_requests(attempts).groupBy("run_id").agg(F.min("requested_at").alias("started_at"))
-    from pyspark.sql import Window
-
     w = Window.orderBy("started_at", "run_id")
-    return runs.withColumn("run_order", F.row_number().over(w))
+    return _started(attempts).withColumn("run_order", F.row_number().over(w))
 
 
 def ordered_runs(attempts: DataFrame) -> list[int]:
     """Run ids in processing order, read to the driver: one number for each time the command ran."""
-    runs = feeds.distinct_requests(attempts).groupBy("run_id").agg(F.min("requested_at").alias("started_at"))
-    return [r["run_id"] for r in runs.orderBy("started_at", "run_id").collect()]
+    return [r["run_id"] for r in _started(attempts).orderBy("started_at", "run_id").collect()]
 
 
 def latest_run(attempts: DataFrame) -> int | None:
     """The run with the latest earliest request (ties: larger run_id)."""
-    runs = feeds.distinct_requests(attempts).groupBy("run_id").agg(F.min("requested_at").alias("started_at"))
-    row = runs.orderBy(F.col("started_at").desc(), F.col("run_id").desc()).limit(1).collect()
+    row = _started(attempts).orderBy(F.col("started_at").desc(), F.col("run_id").desc()).limit(1).collect()
     return row[0]["run_id"] if row else None
 
 
-def fetched_series(attempts: DataFrame, history: DataFrame, payloads: DataFrame,
-                   priority: DataFrame) -> DataFrame:
-    return selection.fetch_bars(attempts, history, payloads, priority)
-
-
 def passing_batches(attempts: DataFrame, history: DataFrame, payloads: DataFrame,
                     priority: DataFrame) -> DataFrame:
-    """Every run's write batch: passing fetched series with their partition keys."""
-    fetched = fetched_series(attempts, history, payloads, priority)
-    passing = quality.passing_series(fetched)
+    """The write batch of every run in ``attempts``: passing fetched series with their partition keys."""
+    history, payloads = feeds.responses_to(attempts, history, payloads)
+    passing = quality.passing_series(selection.fetch_bars(attempts, history, payloads, priority))
     return lake_io.partition_keys(passing).select("run_id", *schemas.LAKE_COLUMNS)
 
 
@@ -111,33 +122,65 @@ def carry_over_months(batch: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A log kept as a table, empty before its first entry."""
-    from pyspark.errors import AnalysisException
-
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
 
-def _land_new_runs(spark: SparkSession, state_dir: str, runs: list[int], attempts: DataFrame,
-                   history: DataFrame, payloads: DataFrame, priority: DataFrame) -> dict[int, str]:
-    """Land the batches of runs that have none yet, in one job; the folder of every run's batch."""
+def read_report(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
+    """A report on all runs that the job with this ``state_dir`` has landed.
+
+    ``attempt_log`` lists each provider tried and its outcome, ``failed_series`` the series
+    that weren't stored with their first failure, and ``run_summary`` every requested symbol.
+    """
+    folders = _read_log(spark, f"{state_dir}/landings", LANDINGS).select("folder").distinct().collect()
+    return spark.read.parquet(*[f"{r['folder']}/{name}" for r in folders])
+
+
+def _land_new_runs(spark: SparkSession, state_dir: str, runs: list[int], attempts: DataFrame, history: DataFrame,
+                   payloads: DataFrame, priority: DataFrame, base: DataFrame | None) -> dict[int, str]:
+    """Land the series of runs that have none yet, in one job, with reports; the folder of every run."""
     log = f"{state_dir}/landings"
     folders = {r["run_id"]: r["folder"] for r in _read_log(spark, log, LANDINGS).collect()}
     new = [r for r in runs if r not in folders]
-    if new:
-        folder = f"{state_dir}/batches/{uuid.uuid4().hex[:12]}"
-        chosen = spark.createDataFrame([(r, folder) for r in new], LANDINGS)
-        (passing_batches(attempts.join(chosen, "run_id", "left_semi"), history, payloads, priority)
-         .write.partitionBy("run_id").parquet(folder))
-        chosen.write.mode("append").parquet(log)
-        folders |= dict.fromkeys(new, folder)
-    return folders
-
-
-def _landed(spark: SparkSession, path: str) -> bool:
-    """A folder written completely by a Spark job (its success marker is present)."""
-    return path_exists(spark, f"{path}/_SUCCESS")
+    if not new:
+        return folders
+    folder = f"{state_dir}/batches/{uuid.uuid4().hex[:12]}"
+    chosen = spark.createDataFrame([(r, folder) for r in new], LANDINGS)
+    attempts = attempts.join(chosen, "run_id", "left_semi")
+    history, payloads = feeds.responses_to(attempts, history, payloads)
+    status = feeds.materialized_status(attempts, history, payloads)
+    fetched = selection.fetch_bars(attempts, history, payloads, priority, status=status)
+    (lake_io.partition_keys(quality.series_verdicts(fetched)).select(*SERIES.fieldNames())
+     .write.partitionBy("run_id").parquet(f"{folder}/series"))
+    series = spark.read.schema(SERIES).parquet(f"{folder}/series")
+    if base is not None:
+        touched = series.where("first_failure IS NULL").select(*lake_io.LAKE_KEYS).distinct()
+        base.select(*schemas.LAKE_COLUMNS).join(touched, lake_io.LAKE_KEYS, "left_semi").write.parquet(f"{folder}/base")
+    summary = summarize(series, attempts)
+    summary.write.parquet(f"{folder}/run_summary")
+    (summary.where("first_failure IS NOT NULL").select("run_id", "symbol", "provider", "first_failure")
+     .write.parquet(f"{folder}/failed_series"))
+    (selection.attempt_log(attempts, history, payloads, priority, status=status)
+     .write.parquet(f"{folder}/attempt_log"))
+    chosen.write.mode("append").parquet(log)
+    return folders | dict.fromkeys(new, folder)
+
+
+def _stage_run(spark: SparkSession, run_id: int, folder: str, stage: str, lake_root: str, has_base: bool,
+               symbols_per_commit: int) -> None:
+    """Write a run's batch and the stored rows it carries over to ``stage``, in portions of whole symbols."""
+    series = spark.read.schema(SERIES).parquet(f"{folder}/series").where(F.col("run_id") == run_id)
+    batch = series.where("first_failure IS NULL").select(*schemas.LAKE_COLUMNS)
+    base = spark.read.schema(schemas.LAKE).parquet(f"{folder}/base") if has_base else None
+    symbols = batch.agg(F.count_distinct("symbol")).first()[0]
+    portions = max(1, -(-symbols // symbols_per_commit))
+    rows = batch.unionByName(carry_over_months(batch, current_lake(spark, lake_root, base))).withColumn(
+        "portion", F.pmod(F.xxhash64("symbol"), F.lit(portions)).cast("int"))
+    if portions > 1:  # a writing task then holds few portions
+        rows = rows.repartitionByRange("portion", "symbol")
+    rows.write.mode("overwrite").partitionBy("portion").parquet(stage)
 
 
 def current_lake(spark: SparkSession, lake_root: str, base: DataFrame | None = None) -> DataFrame:
@@ -148,8 +191,6 @@ def current_lake(spark: SparkSession, lake_root: str, base: DataFrame | None = N
     base as stored.  Every partition the job writes holds at least its batch rows, so the
     partitions present under the root are exactly the replaced ones.
     """
-    from pyspark.errors import AnalysisException
-
     try:
         stored = lake_io.read_root(spark, lake_root)
         stored.schema
@@ -163,44 +204,51 @@ def current_lake(spark: SparkSession, lake_root: str, base: DataFrame | None = N
 
 def update_lake(spark: SparkSession, lake_root: str, state_dir: str, attempts: DataFrame,
                 history: DataFrame, payloads: DataFrame, priority: DataFrame,
-                stop_after_runs: int | None = None, base: DataFrame | None = None) -> DataFrame:
+                stop_after_commits: int | None = None, base: DataFrame | None = None,
+                symbols_per_commit: int = SYMBOLS_PER_COMMIT) -> DataFrame:
     """Apply every logged run to the lake at ``lake_root``; return the final lake.
 
     ``base`` optionally gives the stored lake as a read-only table: replaced months are
     then written under ``lake_root`` and untouched months stay in the base, so starting
     from a lake delivered as one table needs no copy of it (see ``current_lake``).
 
-    ``state_dir`` keeps the landed batches, each run's staged write set and the commit
-    log (one row per committed run and symbol, plus a run marker with a null symbol, so
-    an empty run is recorded too).  A later call may bring further runs: those not landed
-    yet are landed and applied, the others stay as they are.  Given the same ``state_dir`` a restarted job reuses
-    the landed batches, re-applies a staged but uncommitted write set unchanged, skips
-    committed runs and writes nothing for a finished job.
-    ``stop_after_runs`` stops the job (raising ``JobStopped``) after that many runs.
+    ``state_dir`` keeps the landed series, each run's staged write set and the commit log:
+    one row per committed run and symbol, and one with a null symbol once the run is done.
+    A call with the same ``state_dir`` lands and applies only runs that it doesn't hold,
+    goes on with a run that was stopped without rewriting its committed symbols, and writes
+    nothing for a finished job.  ``stop_after_commits`` stops the job (raising
+    ``JobStopped``) after so many portions of ``symbols_per_commit`` symbols or so.
+
+    ``read_report`` gives each run's attempt log, failed series and summary.
     """
     prepare_parquet_writes(spark)
-    commits_path = f"{state_dir}/commits"
+    log = f"{state_dir}/commits"
     runs = ordered_runs(attempts)
-    folders = _land_new_runs(spark, state_dir, runs, attempts, history, payloads, priority)
-    batch_schema = T.StructType([T.StructField("run_id", T.LongType())] + schemas.LAKE.fields)
-    for done, run_id in enumerate(runs, start=1):
-        committed = _read_log(spark, commits_path, COMMITS).where(F.col("run_id") == run_id)
+    folders = _land_new_runs(spark, state_dir, runs, attempts, history, payloads, priority, base)
+    begun = {r["run_id"]: r["done"] for r in _read_log(spark, log, COMMITS).groupBy("run_id").agg(
+        F.bool_or(F.col("symbol").isNull()).alias("done")).collect()}
+    commits = 0
+    for run_id in runs:
+        if begun.get(run_id):
+            continue
+        # The staged write set is the run's redo log: once landed it is re-applied as is,
+        # so a stop while partitions are being swapped never loses carried-over rows.
         stage = f"{state_dir}/stage/run_id={run_id}"
-        if committed.isEmpty():
-            if not _landed(spark, stage):
-                batch = spark.read.schema(batch_schema).parquet(folders[run_id]).where(F.col("run_id") == run_id).drop("run_id")
-                stored = current_lake(spark, lake_root, base)
-                batch.unionByName(carry_over_months(batch, stored)).write.mode("overwrite").parquet(stage)
-            # The staged write set is the run's redo log: once landed it is re-applied as is,
-            # so a stop while partitions are being swapped never loses carried-over rows.
-            staged = spark.read.schema(schemas.LAKE).parquet(stage)
-            if not staged.isEmpty():
-                lake_io.write_partitions(staged, lake_root)
-            (staged.select(F.lit(run_id).cast("long").alias("run_id"), "symbol").distinct()
-             .unionByName(spark.createDataFrame([(run_id, None)], COMMITS))
-             .write.mode("append").parquet(commits_path))
-        if stop_after_runs is not None and done >= stop_after_runs:
-            raise JobStopped(f"stopped after {done} runs")
+        if not path_exists(spark, f"{stage}/_SUCCESS"):
+            _stage_run(spark, run_id, folders[run_id], stage, lake_root, base is not None, symbols_per_commit)
+        staged = spark.read.schema(STAGED).parquet(stage)
+        if run_id in begun:
+            committed = _read_log(spark, log, COMMITS).where(F.col("run_id") == run_id).select("symbol")
+            staged = staged.join(committed, "symbol", "left_anti")
+        for portion in sorted(r["portion"] for r in staged.select("portion").distinct().collect()):
+            rows = staged.where(F.col("portion") == portion)
+            lake_io.write_partitions(rows, lake_root)
+            (rows.select(F.lit(run_id).cast("long").alias("run_id"), "symbol").distinct()
+             .write.mode("append").parquet(log))
+            commits += 1
+            if commits == stop_after_commits:
+                raise JobStopped(f"stopped after {commits} commits")
+        spark.createDataFrame([(run_id, None)], COMMITS).write.mode("append").parquet(log)
     return current_lake(spark, lake_root, base)
 
 
@@ -222,8 +270,13 @@ def lake_upsert(stored: DataFrame, batches: DataFrame, attempts: DataFrame) -> D
 
 def run_summary(fetched: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per run and requested symbol: provider, bar count and span, first failure, and whether stored."""
+    return summarize(quality.series_verdicts(fetched), attempts)
+
+
+def summarize(series: DataFrame, attempts: DataFrame) -> DataFrame:
+    """As ``run_summary``, from series that carry their verdicts."""
     pairs = feeds.distinct_requests(attempts).select("run_id", "symbol").distinct()
-    stats = quality.series_verdicts(fetched).groupBy("run_id", "symbol").agg(
+    stats = series.groupBy("run_id", "symbol").agg(
         F.first("provider").alias("provider"),
         F.count(F.lit(1)).alias("bars"),
         F.min("timestamp").alias("first_ts"),
@@ -241,20 +294,17 @@ def run_summary(fetched: DataFrame, attempts: DataFrame) -> DataFrame:
 
 def run_update(spark: SparkSession, tickers: DataFrame, priority: DataFrame, transport, lake_root: str,
                state_dir: str, run_id: int, run_date: str, base: DataFrame | None = None,
-               max_attempts: int = 3, delay: float = 2.0) -> DataFrame:
+               start: str = DEFAULT_START, max_attempts: int = acquire.DEFAULT_MAX_ATTEMPTS,
+               delay: float = acquire.DEFAULT_RETRY_DELAY, parallel_calls: int | None = None) -> DataFrame:
     """The update command for a new run over the whole universe; returns the final lake.
 
-    Requests are planned for every symbol and known provider (documented default dates),
-    and providers are called in rounds on the executors: round k asks the k-th provider
+    Requests are planned for every symbol and known provider, for trading days from
+    ``start`` up to but not including ``run_date``, and providers are called in rounds on the executors: round k asks the k-th provider
     only for the symbols earlier rounds left unresolved, and each round's answers are
     landed before the next round starts.  The landed answers are then parsed, the winning
     series validated, and the run applied to the lake like a logged run.
     """
-    from barlake import KNOWN_PROVIDERS
-    from barlake.plans import acquire
-    from barlake.session import cut_lineage
-
-    planned = acquire.plan_requests(tickers, priority, run_date)
+    planned = acquire.plan_requests(tickers, priority, run_date, start)
     requested_at = F.current_timestamp()
     open_symbols = cut_lineage(tickers.select("symbol").distinct())
     attempts, landed_all = None, None
@@ -267,7 +317,7 @@ def run_update(spark: SparkSession, tickers: DataFrame, priority: DataFrame, tra
             requested_at.alias("requested_at"))
         requests = cut_lineage(requests)
         landed = acquire.land_responses(requests, transport, f"{state_dir}/landed/run={run_id}/round={k}",
-                                        max_attempts=max_attempts, delay=delay)
+                                        max_attempts=max_attempts, delay=delay, parallel_calls=parallel_calls)
         logged = requests.join(landed.select("request_id", "error"), "request_id", "left")
         status = feeds.response_status(logged, acquire.landed_as_history(landed), acquire.landed_as_payloads(landed))
         resolved = status.where(F.col("status") == "ok").select("symbol")

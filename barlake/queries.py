@@ -257,8 +257,8 @@ def latest_bars(spark: SparkSession, root: str) -> DataFrame:
 
 
 def bar_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored daily bar scored against its own symbol's return and range history."""
-    return anomalies.bar_anomaly_scores(_daily(spark, root))
+    """Every stored bar scored against its own symbol's return and range history."""
+    return anomalies.bar_anomaly_scores(Inputs(spark, root).lake)
 
 
 # --------------------------------------------------------------------------------------
@@ -374,9 +374,8 @@ def lake_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _latest_batch(i: Inputs) -> DataFrame:
-    batches = update.passing_batches(i.attempts, i.history, i.payloads, i.priority)
-    run = update.latest_run(i.attempts)
-    return batches.where(F.col("run_id") == F.lit(run)).drop("run_id")
+    latest = i.attempts.where(F.col("run_id") == F.lit(update.latest_run(i.attempts)))
+    return update.passing_batches(latest, i.history, i.payloads, i.priority).drop("run_id")
 
 
 def touched_partitions(spark: SparkSession, root: str) -> DataFrame:
@@ -391,12 +390,11 @@ def carry_over_months(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replace_partitions(spark: SparkSession, root: str) -> DataFrame:
-    """The lake after writing the latest run's batch (no carry-over) into a copy of it."""
+    """The lake with the months of the latest run's batch replaced by it (no carry-over)."""
     i = Inputs(spark, root)
     out = fresh_dir(spark, "replace_partitions")
-    lake_io.store_as_is(i.lake, out)
     lake_io.replace_partitions(_latest_batch(i), out)
-    return lake_io.read_root(spark, out)
+    return update.current_lake(spark, out, i.lake)
 
 
 def lake_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -414,39 +412,34 @@ def lake_upsert(spark: SparkSession, root: str) -> DataFrame:
 # The update job
 # --------------------------------------------------------------------------------------
 
-def _update(spark: SparkSession, root: str, symbol: str | None = None,
-            stop_after_runs: int | None = None) -> DataFrame:
-    """The update job starting from ``lake_bars`` as the stored lake; replaced months are
+def _update(spark: SparkSession, i: Inputs, attempts: DataFrame, lake: DataFrame, **options) -> DataFrame:
+    """The update job starting from ``lake`` as the stored lake; replaced months are
     written to a fresh root and the stored table is never copied or changed."""
-    i = Inputs(spark, root)
-    attempts = i.attempts
-    if symbol is not None:
-        attempts = attempts.where(F.col("symbol") == F.lit(symbol))
     work = fresh_dir(spark, "update")
-    lake_root, state = f"{work}/lake", f"{work}/state"
-    if stop_after_runs is not None:
-        try:
-            update.update_lake(spark, lake_root, state, attempts, i.history, i.payloads, i.priority,
-                               stop_after_runs=stop_after_runs, base=i.lake)
-        except update.JobStopped:
-            pass
-    return update.update_lake(spark, lake_root, state, attempts, i.history, i.payloads, i.priority,
-                              base=i.lake)
+    args = (spark, f"{work}/lake", f"{work}/state", attempts, i.history, i.payloads, i.priority)
+    try:
+        return update.update_lake(*args, base=lake, **options)
+    except update.JobStopped:
+        return update.update_lake(*args, base=lake)
 
 
 def update_run(spark: SparkSession, root: str) -> DataFrame:
     """The update command over every logged run, starting from the stored lake."""
-    return _update(spark, root)
+    i = Inputs(spark, root)
+    return _update(spark, i, i.attempts, i.lake)
 
 
 def update_resume(spark: SparkSession, root: str) -> DataFrame:
-    """The update command stopped after its first run and restarted; same final lake."""
-    return _update(spark, root, stop_after_runs=1)
+    """The update command stopped inside its first run and restarted; same final lake."""
+    i = Inputs(spark, root)
+    return _update(spark, i, i.attempts, i.lake, stop_after_commits=1, symbols_per_commit=10)
 
 
 def update_one_symbol(spark: SparkSession, root: str, symbol: str = "^QZXVW") -> DataFrame:
     """The update command for one symbol; returns that symbol's final lake rows."""
-    return _update(spark, root, symbol=symbol).where(F.col("symbol") == F.lit(symbol))
+    i = Inputs(spark, root)
+    chosen = F.col("symbol") == F.lit(symbol)
+    return _update(spark, i, i.attempts.where(chosen), i.lake.where(chosen))
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:

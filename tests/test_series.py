@@ -150,7 +150,7 @@ def test_anomaly_scores_flag_injected_bad_ticks(spark):
         price *= 1 + rnd.gauss(0, 0.01)
         close = price * (10 if d in (100, 200) else 1)  # made-up bad ticks
         rows.append(("T", f"{day.isoformat()}T05:00:00Z", close, close * 1.01, close * 0.99, close, 100))
-    scores = anomalies.bar_anomaly_scores(series.daily_series(h.lake_rows(spark, rows)))
+    scores = anomalies.bar_anomaly_scores(h.lake_rows(spark, rows))
     flagged = {r["day"] for r in scores.where("flagged").collect()}
     bad = {start + timedelta(days=100), start + timedelta(days=200)}
     assert bad <= flagged
@@ -166,3 +166,14 @@ def test_sort_bars_expands_copies_in_chunks(spark):
     assert [s for s, _ in a] == list(range(12))
     assert a[0][1] < a[1][1] and a[10][1] < a[11][1]
     assert sorted(r["seq"] for r in got if r["symbol"] == "B") == [0, 1, 2, 3]
+
+
+def test_anomaly_scores_judge_each_bar_of_a_day(spark):
+    # made-up closes near 10; one day is stored twice, the earlier bar is a bad tick
+    draw = random.Random(3)
+    rows = [("A", f"2024-01-{d:02d}T05:00:00Z", 10.0, draw.uniform(10.2, 10.5), 9.9, draw.uniform(9.95, 10.15), 5)
+            for d in range(1, 29)]
+    rows.append(("A", "2024-01-15T00:00:00Z", 10.0, 1000.0, 9.9, 1000.0, 5))
+    scores = anomalies.bar_anomaly_scores(h.lake_rows(spark, rows)).collect()
+    assert len(scores) == len(rows)
+    assert [r["close"] for r in scores if r["flagged"]] == [1000.0]

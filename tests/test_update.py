@@ -3,12 +3,14 @@ import os
 from datetime import timedelta
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from barlake import queries as q
 from barlake.plans import update
 from barlake.sources import lake as lake_io
 from barlake.sources import landing as L
+from tests import helpers as h
 
 
 def _rows(df):
@@ -55,26 +57,40 @@ def test_update_run_matches_run_by_run_replay(spark, data_dir):
     assert g.equals(w)
 
 
-def test_resume_equals_uninterrupted_and_rerun_writes_nothing(spark, data_dir, tmp_dir):
+def test_stop_inside_a_run_and_restart(spark, data_dir, tmp_dir):
     root = f"{data_dir}/sf0.001"
     i = q.Inputs(spark, root)
     args = (i.attempts, i.history, i.payloads, i.priority)
-    straight = f"{tmp_dir}/straight"
-    lake_io.store_as_is(i.lake, f"{straight}/lake")
-    full = _rows(update.update_lake(spark, f"{straight}/lake", f"{straight}/state", *args))
-
-    resumed = f"{tmp_dir}/resumed"
-    lake_io.store_as_is(i.lake, f"{resumed}/lake")
-    try:
-        update.update_lake(spark, f"{resumed}/lake", f"{resumed}/state", *args, stop_after_runs=2)
-    except update.JobStopped:
-        pass
-    assert _rows(update.update_lake(spark, f"{resumed}/lake", f"{resumed}/state", *args)) == full
-
-    before = {f: os.path.getmtime(f) for f in glob.glob(f"{resumed}/lake/**/*.parquet", recursive=True)}
-    assert _rows(update.update_lake(spark, f"{resumed}/lake", f"{resumed}/state", *args)) == full
-    after = {f: os.path.getmtime(f) for f in glob.glob(f"{resumed}/lake/**/*.parquet", recursive=True)}
-    assert before == after
+    lake, state = f"{tmp_dir}/lake", f"{tmp_dir}/state"
+
+    def files():
+        return {f: os.path.getmtime(f) for f in glob.glob(f"{lake}/**/*.parquet", recursive=True)}
+
+    with pytest.raises(update.JobStopped):
+        update.update_lake(spark, lake, state, *args, base=i.lake, stop_after_commits=1, symbols_per_commit=3)
+    first = update.ordered_runs(i.attempts)[0]
+    committed = {r["symbol"] for r in spark.read.parquet(f"{state}/commits").collect()}
+    summary = update.read_report(spark, state, "run_summary")
+    stored = {r["symbol"] for r in summary.where((F.col("run_id") == first) & F.col("stored")).collect()}
+    assert committed and committed < stored
+
+    # Going on with that run rewrites none of the committed symbols.
+    before = files()
+    update.update_lake(spark, lake, state, i.attempts.where(F.col("run_id") == first), *args[1:], base=i.lake)
+    assert before.items() < files().items()
+
+    resumed = _rows(update.update_lake(spark, lake, state, *args, base=i.lake))
+    assert resumed == _rows(q.update_run(spark, root))
+    before = files()
+    assert _rows(update.update_lake(spark, lake, state, *args, base=i.lake)) == resumed
+    assert before == files()
+
+    key = ["run_id", "symbol", "provider", "first_failure", "stored"]
+    assert h.as_set(summary, key) == h.as_set(q.run_summary(spark, root), key)
+    key = ["run_id", "symbol", "first_failure"]
+    assert h.as_set(update.read_report(spark, state, "failed_series"), key) == h.as_set(q.quarantine_failed(spark, root), key)
+    key = ["run_id", "symbol", "provider", "status"]
+    assert h.as_set(update.read_report(spark, state, "attempt_log"), key) == h.as_set(q.attempt_log(spark, root), key)
 
 
 def test_update_one_symbol_leaves_others(spark, data_dir):
@@ -102,8 +118,6 @@ def test_base_table_gives_the_same_lake_as_a_copied_lake(spark, data_dir, tmp_di
 def test_run_update_asks_fallback_only_for_unresolved_symbols(spark, tmp_dir):
     import json
 
-    from tests import helpers as h
-
     calls = f"{tmp_dir}/calls"
 
     def transport(request, attempt):
