@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,26 +59,55 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Later stages then read the written table instead of recomputing ``df``, and survive
     lost executors.  Writing once is cheaper than ``checkpoint()``, which evaluates its
     input a second time to save it.  The table goes when the session's process ends, as
-    frames built on it may be read until then.
+    frames built on it may be read until then, or with its ``short_lived_tables`` block.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, "table")
     prepare_parquet_writes(spark)
     df.write.mode("overwrite").parquet(path)
-    drop_at_exit(spark, path)
+    fs, place = _located(spark, path)
+    block = _block_tables.get()
+    if block is None:
+        fs.deleteOnExit(place)
+    else:
+        block.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def drop_at_exit(spark: SparkSession, path: str) -> None:
-    """Have the file system delete ``path``, a folder this process made, when it closes."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.deleteOnExit(hadoop_path)
+#: Tables written by ``cut_lineage`` in the current ``short_lived_tables`` block.
+_block_tables: ContextVar[list[str] | None] = ContextVar("block_tables", default=None)
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that ``cut_lineage`` writes within the block when it ends.
+
+    For jobs that run for long, as streams do: frames built on the tables end with the block.
+    """
+    tables: list[str] = []
+    token = _block_tables.set(tables)
+    try:
+        yield
+    finally:
+        _block_tables.reset(token)
+        for path in tables:
+            fs, place = _located(spark, path)
+            fs.delete(place, True)
+
+
+def _located(spark: SparkSession, path: str) -> tuple:
+    """The file system that holds ``path``, and the path as it takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system the cluster uses for it."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    fs, place = _located(spark, path)
+    return bool(fs.exists(place))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on whatever file system the cluster uses for it."""
+    fs, place = _located(spark, path)
+    return bool(fs.exists(place)) and bool(fs.getFileStatus(place).isFile())

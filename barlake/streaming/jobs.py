@@ -25,7 +25,7 @@ stops, so a scheduler can run them as often as needed.
 
 from __future__ import annotations
 
-import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from barlake import JSON_PROVIDER, TABULAR_PROVIDER, schemas
 from barlake.functions import time
 from barlake.operators import deliveries, feeds, quality
-from barlake.session import cut_lineage, prepare_parquet_writes
+from barlake.session import cut_lineage, is_file, prepare_parquet_writes, short_lived_tables
 from barlake.streaming.keyed import KeyedTable
 
 DEFAULT_BUCKETS = 64
@@ -47,12 +47,20 @@ def table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    local = path.replace("file:", "", 1)
-    if "://" not in path and os.path.isfile(local):
+    if is_file(spark, path):
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
 
 
+def _fold(stream: DataFrame, handler: Callable[[DataFrame], None], checkpoint: str) -> None:
+    """Hand each micro-batch to ``handler``, and drop the intermediate tables it writes."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_tables(batch.sparkSession):
+            handler(batch)
+
+    _run(stream.writeStream.foreachBatch(handle), checkpoint)
+
+
 def _run(writer, checkpoint: str) -> None:
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -113,19 +121,15 @@ ALERTS = T.StructType([
 
 
 class LineState:
-    """Durable state of a tabular-line stream: every distinct landed line, by symbol bucket."""
+    """Durable state of a tabular-line stream: every landed line, by symbol bucket."""
 
     def __init__(self, spark: SparkSession, state_dir: str, buckets: int = DEFAULT_BUCKETS):
         self.lines = KeyedTable(spark, f"{state_dir}/lines", schemas.HISTORY_ROWS, "symbol", buckets)
 
     def fold(self, batch: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Merge a micro-batch of lines; return all lines of the touched buckets and the buckets."""
-        touched = self.lines.touched(batch)
-        merged = cut_lineage(
-            self.lines.read(touched).unionByName(batch.select(*schemas.HISTORY_ROWS.fieldNames()))
-            .dropDuplicates(["request_id", "pos"]))
-        self.lines.replace(merged, touched)
-        return merged, touched
+        """Store a micro-batch of lines; return all lines of the touched buckets and the buckets."""
+        touched = self.lines.append(batch)
+        return self.lines.read(touched).dropDuplicates(["request_id", "pos"]), touched
 
 
 def _tabular_daily(attempts: DataFrame, lines: DataFrame) -> DataFrame:
@@ -141,11 +145,11 @@ def stream_history_upsert(spark: SparkSession, lines: DataFrame, attempts: DataF
     state = LineState(spark, state_dir, buckets)
     daily = KeyedTable(spark, f"{state_dir}/daily", DAILY, "symbol", buckets)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
+    def upsert(batch: DataFrame) -> None:
         merged, touched = state.fold(batch)
         daily.replace(_tabular_daily(attempts, merged), touched)
 
-    _run(lines.writeStream.foreachBatch(upsert), f"{state_dir}/checkpoint")
+    _fold(lines, upsert, f"{state_dir}/checkpoint")
     return daily.read().select(*deliveries.DELIVERY_COLUMNS)
 
 
@@ -155,12 +159,12 @@ def stream_validation_alerts(spark: SparkSession, lines: DataFrame, attempts: Da
     state = LineState(spark, state_dir, buckets)
     alerts = KeyedTable(spark, f"{state_dir}/alerts", ALERTS, "symbol", buckets)
 
-    def check(batch: DataFrame, batch_id: int) -> None:
+    def check(batch: DataFrame) -> None:
         merged, touched = state.fold(batch)
         report = quality.validation_report(feeds.history_bars(attempts, merged, numbered=False))
         alerts.replace(report.where(~F.col("passed")).select(*ALERTS.fieldNames()), touched)
 
-    _run(lines.writeStream.foreachBatch(check), f"{state_dir}/checkpoint")
+    _fold(lines, check, f"{state_dir}/checkpoint")
     return alerts.read()
 
 
@@ -176,14 +180,14 @@ def stream_latest_bar(spark: SparkSession, lines: DataFrame, payloads: DataFrame
             F.max(F.struct(*[c for c in DAILY.fieldNames() if c not in ("symbol", "provider")])).alias("b"))
         latest.replace(rows.select("symbol", "provider", "b.*"), touched)
 
-    def on_lines(batch: DataFrame, batch_id: int) -> None:
+    def on_lines(batch: DataFrame) -> None:
         merged, touched = state.fold(batch)
         tab = _tabular_daily(attempts, merged)
         keep_json = daily.read(touched).where(F.col("provider") != TABULAR_PROVIDER)
         daily.replace(keep_json.unionByName(tab), touched)
         refresh(touched)
 
-    def on_bodies(batch: DataFrame, batch_id: int) -> None:
+    def on_bodies(batch: DataFrame) -> None:
         good = usable_json(feeds.parsed_bodies(batch), attempts)
         bars = feeds.json_bars(good, keep=("received_at", "requested_at")).where(F.col("timestamp").isNotNull())
         new = bars.withColumnRenamed("received_at", "landed_at").withColumn("day", time.trading_day("timestamp"))
@@ -193,8 +197,8 @@ def stream_latest_bar(spark: SparkSession, lines: DataFrame, payloads: DataFrame
         daily.replace(merged, touched)
         refresh(touched)
 
-    _run(lines.writeStream.foreachBatch(on_lines), f"{state_dir}/checkpoint_lines")
-    _run(payloads.writeStream.foreachBatch(on_bodies), f"{state_dir}/checkpoint_bodies")
+    _fold(lines, on_lines, f"{state_dir}/checkpoint_lines")
+    _fold(payloads, on_bodies, f"{state_dir}/checkpoint_bodies")
     return latest.read().select(*deliveries.DELIVERY_COLUMNS)
 
 
@@ -241,21 +245,18 @@ def stream_status_counts(spark: SparkSession, attempts: DataFrame, lines: DataFr
     events = as_events("request", attempts).unionByName(as_events("line", lines)).unionByName(
         as_events("body", payloads))
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
+    def fold(batch: DataFrame) -> None:
         b = cut_lineage(batch)
         touched = requests.touched(b)
-        req = b.where(F.col("kind") == "request").select(*schemas.FETCH_ATTEMPTS.fieldNames())
-        ln = b.where(F.col("kind") == "line").select(*schemas.HISTORY_ROWS.fieldNames())
-        bd = b.where(F.col("kind") == "body").select(*schemas.JSON_PAYLOADS.fieldNames())
-        all_req = cut_lineage(requests.read(touched).unionByName(req).dropDuplicates(["request_id"]))
-        all_lines = cut_lineage(line_tab.read(touched).unionByName(ln).dropDuplicates(["request_id", "pos"]))
-        all_bodies = cut_lineage(body_tab.read(touched).unionByName(
-            feeds.json_stats_of(feeds.parsed_bodies(bd))).dropDuplicates(["request_id"]))
-        requests.replace(all_req, touched)
-        line_tab.replace(all_lines, touched)
-        body_tab.replace(all_bodies, touched)
+        requests.append(b.where(F.col("kind") == "request"))
+        line_tab.append(b.where(F.col("kind") == "line"))
+        bodies = b.where(F.col("kind") == "body").select(*schemas.JSON_PAYLOADS.fieldNames())
+        body_tab.append(feeds.json_stats_of(feeds.parsed_bodies(bodies)))
+        all_req = requests.read(touched).dropDuplicates(["request_id"])
+        all_lines = line_tab.read(touched).dropDuplicates(["request_id", "pos"])
+        all_bodies = body_tab.read(touched).dropDuplicates(["request_id"])
         status = feeds.status_from_stats(all_req, feeds.tabular_stats(all_lines), all_bodies)
         status_tab.replace(status, touched)
 
-    _run(events.writeStream.foreachBatch(fold), f"{state_dir}/checkpoint")
+    _fold(events, fold, f"{state_dir}/checkpoint")
     return deliveries.status_breakdown(status_tab.read())

@@ -1,15 +1,17 @@
-"""A keyed table on Parquet that a stream's micro-batches upsert into.
+"""Keyed tables on Parquet that a stream's micro-batches add to or upsert into.
 
-Rows are spread over ``buckets`` partitions by a hash of the key; a micro-batch rewrites
-only the buckets its rows touch, by dynamic partition overwrite.  Each touched bucket is
-written with one marker row (``_marker`` true, key columns null) so that a bucket whose
+Rows are spread over ``buckets`` partitions by a hash of the key, so that a micro-batch reads
+and writes only the buckets its keys fall in.  What has landed is appended, never rewritten:
+a replayed micro-batch adds its rows again, and readers take each row once.  Results derived
+from it are replaced bucket by bucket, by dynamic partition overwrite.  Each replaced bucket
+is written with one marker row (``_marker`` true, other columns null) so that a bucket whose
 rows all disappear is still replaced; readers drop the markers.
 
-Every handler recomputes the touched buckets from durable state and the batch, so
-replaying a micro-batch after a failure gives the same table: together with the
-stream's checkpoint this gives restarts without loss or duplicates.  New bucket content is
-materialised in the checkpoint folder before it replaces the old, so a write never reads
-the files it is replacing.
+Every handler recomputes the touched buckets from what has landed, so replaying a micro-batch
+after a failure gives the same table: together with the stream's checkpoint this gives
+restarts without loss or duplicates.  New bucket content is written to the checkpoint folder
+before it replaces the old, so a write never reads the files it is replacing.  Large buckets
+are written by several tasks.
 """
 
 from __future__ import annotations
@@ -56,6 +58,16 @@ class KeyedTable:
             df = df.where(F.col(BUCKET).isin(touched))
         return df.where(~F.col(MARKER)).select(*self.schema.fieldNames())
 
+    def append(self, rows: DataFrame) -> list[int]:
+        """Add ``rows`` without touching stored ones; the buckets they fall in."""
+        prepare_parquet_writes(self.spark)
+        self._write(self.bucket(rows.select(*self.schema.fieldNames())).withColumn(MARKER, F.lit(False)), "append")
+        return self.touched(rows)
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        (rows.hint("rebalance", BUCKET).write.mode(mode)
+         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
+
     def replace(self, rows: DataFrame, touched: list[int]) -> None:
         """Make the ``touched`` buckets hold exactly ``rows`` (rows outside them are ignored)."""
         if not touched:
@@ -66,6 +78,4 @@ class KeyedTable:
         marks = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int").select(
             *[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema.fields],
             F.lit(True).alias(MARKER), F.col(BUCKET))
-        new = cut_lineage(data.select(*self._stored.fieldNames()).unionByName(marks))
-        (new.repartition(F.col(BUCKET)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.path))
+        self._write(cut_lineage(data.select(*self._stored.fieldNames()).unionByName(marks)), "overwrite")

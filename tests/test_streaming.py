@@ -1,3 +1,4 @@
+import glob
 import os
 import random
 
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from barlake import queries as q
 from barlake import schemas
 from barlake.operators import deliveries, feeds, quality
+from barlake.session import checkpoint_root
 from barlake.streaming import jobs
 
 
@@ -117,3 +119,34 @@ def test_history_upsert_survives_a_crash_inside_a_micro_batch(spark, data_dir, t
     want = deliveries.latest_delivery(*i.feeds()).where(F.col("provider") == "yahoo")
     assert calls["n"] >= 3
     assert _same(final, want)
+
+
+def test_a_batch_for_one_symbol_leaves_other_files_and_the_checkpoint_folder_alone(spark, data_dir, tmp_dir):
+    root = f"{data_dir}/sf0.001"
+    i = q.Inputs(spark, root)
+    landing, state = f"{tmp_dir}/landing", f"{tmp_dir}/state"
+    one = i.history.where(F.col("request_id") == i.history.agg(F.max("request_id")).first()[0])
+    i.history.join(one.select("request_id").distinct(), "request_id", "left_anti").coalesce(1).write.parquet(landing)
+
+    def run():
+        lines = spark.readStream.schema(schemas.HISTORY_ROWS).parquet(landing)
+        return jobs.stream_history_upsert(spark, lines, i.attempts, state, buckets=16)
+
+    def buckets():
+        files = glob.glob(f"{state}/daily/*/*.parquet")
+        return {b: {f for f in files if f"/{b}/" in f} for b in {f.split("/")[-2] for f in files}}
+
+    def tables():
+        return set(os.listdir(checkpoint_root(spark))) if os.path.isdir(checkpoint_root(spark)) else set()
+
+    left = tables()
+    run()
+    before = buckets()
+    landed = set(glob.glob(f"{state}/lines/*/*.parquet"))
+    one.coalesce(1).write.mode("append").parquet(landing)
+    final = run()
+    after = buckets()
+    assert len([b for b in after if after[b] != before.get(b)]) == 1
+    assert landed < set(glob.glob(f"{state}/lines/*/*.parquet"))
+    assert tables() == left
+    assert _same(final, deliveries.latest_delivery(*i.feeds()).where(F.col("provider") == "yahoo"))
