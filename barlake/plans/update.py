@@ -158,9 +158,8 @@ def _land_new_runs(spark: SparkSession, state_dir: str, runs: list[int], attempt
     if base is not None:
         touched = series.where("first_failure IS NULL").select(*lake_io.LAKE_KEYS).distinct()
         base.select(*schemas.LAKE_COLUMNS).join(touched, lake_io.LAKE_KEYS, "left_semi").write.parquet(f"{folder}/base")
-    summary = summarize(series, attempts)
-    summary.write.parquet(f"{folder}/run_summary")
-    (summary.where("first_failure IS NOT NULL").select("run_id", "symbol", "provider", "first_failure")
+    summarize(series, attempts).write.parquet(f"{folder}/run_summary")
+    (spark.read.parquet(f"{folder}/run_summary").where("first_failure IS NOT NULL").select("run_id", "symbol", "provider", "first_failure")
      .write.parquet(f"{folder}/failed_series"))
     (selection.attempt_log(attempts, history, payloads, priority, status=status)
      .write.parquet(f"{folder}/attempt_log"))
@@ -240,15 +239,20 @@ def update_lake(spark: SparkSession, lake_root: str, state_dir: str, attempts: D
         if run_id in begun:
             committed = _read_log(spark, log, COMMITS).where(F.col("run_id") == run_id).select("symbol")
             staged = staged.join(committed, "symbol", "left_anti")
-        for portion in sorted(r["portion"] for r in staged.select("portion").distinct().collect()):
+        finished = spark.createDataFrame([(run_id, None)], COMMITS)
+        portions = sorted(r["portion"] for r in staged.select("portion").distinct().collect())
+        for portion in portions:
             rows = staged.where(F.col("portion") == portion)
             lake_io.write_partitions(rows, lake_root)
-            (rows.select(F.lit(run_id).cast("long").alias("run_id"), "symbol").distinct()
-             .write.mode("append").parquet(log))
+            committed = rows.select(F.lit(run_id).cast("long").alias("run_id"), "symbol").distinct()
+            if portion == portions[-1]:
+                committed = committed.unionByName(finished)
+            committed.coalesce(1).write.mode("append").parquet(log)
             commits += 1
             if commits == stop_after_commits:
                 raise JobStopped(f"stopped after {commits} commits")
-        spark.createDataFrame([(run_id, None)], COMMITS).write.mode("append").parquet(log)
+        if not portions:
+            finished.write.mode("append").parquet(log)
     return current_lake(spark, lake_root, base)
 
 
