@@ -2,9 +2,10 @@
 
 The filter holds how often each pair of words stands in the training texts: a pair is stored
 once for every power of a base that its count reaches, so asking for it again and again until
-the answer is no gives its count up to that base.  The filter has a fixed largest size and is
-broadcast.  Word counts are exact: those of frequent words travel in a bounded table, and
-rare words are joined with their counts.
+the answer is no gives its count up to that base.  The filter is broadcast, so it has a largest
+size; the rarest pairs of a corpus that needs more are kept in a table and joined, so every
+repeated pair counts whatever the corpus's size.  Word counts are exact: those of frequent words
+travel in a bounded table, and rare words are joined with their counts.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from barlake.session import cut_lineage
 
 #: Words whose counts are broadcast, at most.
 FREQUENT = 1 << 20
-#: The filter's size in bytes, at most; beyond it the rarest pairs are left out.
+#: The filter's size in bytes, at most; beyond it the rarest pairs are joined from a table.
 FILTER_BYTES = 64 << 20
 #: Bits per stored entry, and how many of them an entry sets.
 ENTRY_BITS, PROBES = 10, 4
@@ -88,31 +89,40 @@ def _bits(pairs: np.ndarray, level: int, size: np.ndarray, probe: int) -> np.nda
     return mix(pairs + np.uint64(salt % 2**64)) % size
 
 
-def build_part(pairs: np.ndarray, counts: np.ndarray, most_bytes: int) -> bytes:
-    """One part of the filter; of more pairs than fit the rarest are left out."""
+def rounded(entries: np.ndarray) -> np.ndarray:
+    """The least count of pairs with so many entries; 0 for none."""
+    return np.where(entries > 0, np.ceil(LEAST_PAIRS * BASE ** (entries - 1.0)), 0.0)
+
+
+def build_part(pairs: np.ndarray, counts: np.ndarray, most_bytes: int) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """One part of the filter, and the pairs too rare to fit in it with their rounded counts."""
     keep = counts >= LEAST_PAIRS
-    pairs, counts = pairs[keep], counts[keep]
-    entries = levels(counts)
-    least = LEAST_PAIRS
-    while entries.sum() * ENTRY_BITS > most_bytes * 8:
-        least *= BASE
-        keep = counts >= least
-        pairs, counts, entries = pairs[keep], counts[keep], entries[keep]
+    pairs, entries = pairs[keep], levels(counts[keep])
+    least = 1
+    while entries[entries >= least].sum() * ENTRY_BITS > most_bytes * 8:
+        least += 1
+    left = entries < least
+    left_pairs, left_counts = pairs[left], rounded(entries[left])
+    pairs, entries = pairs[~left], entries[~left]
     size = np.uint64(8 * max(1, -(-int(entries.sum()) * ENTRY_BITS // 8)))
     bits = np.zeros(int(size), np.uint8)
     for level in range(int(entries.max(initial=0))):
         own = pairs[entries > level]
         for probe in range(PROBES):
             bits[_bits(own, level, size, probe)] = 1
-    return np.packbits(bits, bitorder="little").tobytes()
+    return np.packbits(bits, bitorder="little").tobytes(), left_pairs, left_counts
 
 
 @dataclass(frozen=True)
 class Filter:
-    """The parts of the filter one after another; a pair's hash says which part holds it."""
+    """The parts of the filter one after another; a pair's hash says which part holds it.
+
+    ``whole`` says that every repeated pair found room.
+    """
 
     data: np.ndarray
     starts: np.ndarray
+    whole: bool
 
     def counts(self, pairs: np.ndarray) -> np.ndarray:
         """A lower bound of each pair's count, or 0 if it isn't stored."""
@@ -127,14 +137,15 @@ class Filter:
                 alive = alive[(self.data[start[alive] + (bit >> 3)] >> (bit & 7).astype(np.uint8)) & 1 == 1]
             level += 1
             found[alive] = level
-        return np.where(found > 0, np.ceil(LEAST_PAIRS * BASE ** (found - 1.0)), 0.0)
+        return rounded(found)
 
 
-def pair_filter(docs: DataFrame, tokens: int, most_bytes: int = FILTER_BYTES) -> Filter:
-    """The filter of all pairs of words in ``docs``, which hold about ``tokens`` words.
+def pair_filter(docs: DataFrame, tokens: int, most_bytes: int = FILTER_BYTES) -> tuple[Filter, DataFrame]:
+    """The filter of repeated pairs of words in ``docs``, which hold about ``tokens`` words.
 
     Tasks count their own pairs and send them packed, by part; each part is summed and turned
-    into bits on its own, and only the bits reach the driver.
+    into bits on its own, and only the bits reach the driver.  Pairs that find no room in
+    ``most_bytes`` are returned as a table of ``pair`` and ``times``.
     """
     parts = max(1, -(-tokens // PAIRS))
 
@@ -155,23 +166,32 @@ def pair_filter(docs: DataFrame, tokens: int, most_bytes: int = FILTER_BYTES) ->
         order = np.argsort(pairs, kind="stable")
         pairs, counts = pairs[order], counts[order].astype(np.int64)
         first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
-        made = build_part(pairs[first], np.add.reduceat(counts, first), most_bytes // parts)
-        return pa.table({"part": table["part"][:1], "bits": pa.array([made], pa.binary())})
+        made, left, times = build_part(pairs[first], np.add.reduceat(counts, first), most_bytes // parts)
+        return pa.table({
+            "part": pa.array([table["part"][0].as_py()] * (1 + len(left)), pa.int64()),
+            "bits": pa.array([made] + [None] * len(left), pa.binary()),
+            "pair": pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(left.view(np.int64))]),
+            "times": pa.concat_arrays([pa.nulls(1, pa.float64()), pa.array(times)]),
+        })
 
     packed = docs.select("text").mapInArrow(run, "part bigint, pairs binary, counts binary")
-    rows = packed.groupBy("part").applyInArrow(build, "part bigint, bits binary").collect()
-    by_part = {r["part"]: bytes(r["bits"]) for r in rows}
+    made = cut_lineage(packed.groupBy("part").applyInArrow(build, "part bigint, bits binary, pair bigint, times double"))
+    by_part = {r["part"]: bytes(r["bits"]) for r in made.where("bits IS NOT NULL").select("part", "bits").collect()}
     data = [by_part.get(i, b"\0") for i in range(parts)]
-    return Filter(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    left = made.where("pair IS NOT NULL").select("pair", "times")
+    return Filter(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]), not left.head(1)), left
 
 
-def scored(docs: DataFrame, training: DataFrame, keep: list[str] | None = None) -> tuple[DataFrame, int]:
+def scored(
+    docs: DataFrame, training: DataFrame, keep: list[str] | None = None, most_bytes: int = FILTER_BYTES
+) -> tuple[DataFrame, int]:
     """Rows of ``docs`` (``row``) with their scores under a model of ``training``, and its tokens.
 
     Adds ``n_tokens``, ``n_known`` (tokens that training has), ``base_score`` (the text's log10
     probability by word counts alone) and ``score`` (by pairs).  Words end at white space and
     are lower-cased in A-Z; a text's end counts as a token, so empty and null texts have one.
-    Every row is scored on its own.  Without training texts all scores are 0.
+    Every row is scored on its own.  Without training texts all scores are 0.  ``most_bytes``
+    bounds the filter that is broadcast; pairs beyond it are joined.
     """
     training = training.select(F.coalesce(F.col("text"), F.lit("")).alias("text"))
     counts = cut_lineage(word_counts(training))
@@ -183,7 +203,7 @@ def scored(docs: DataFrame, training: DataFrame, keep: list[str] | None = None)
     table = counts.where(F.col("n") >= 2**least).toArrow()
     words = table["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
-    pairs = pair_filter(training, total)
+    pairs, left = pair_filter(training, total, most_bytes)
     shared = docs.sparkSession.sparkContext.broadcast((words[order], table["n"].to_numpy()[order].astype(np.float64), pairs))
     below = math.log10(total + EXTRA * (distinct + 1))
 
@@ -205,6 +225,7 @@ def scored(docs: DataFrame, training: DataFrame, keep: list[str] | None = None)
             share = np.where(frequent, 10.0**alone, 1.0)
             paired = np.log10((together + PRIOR * share) / (before + PRIOR)) + np.where(frequent, 0.0, -below)
             rare = np.flatnonzero(~frequent)
+            missed = both[together[both] == 0] if not stored.whole else both[:0]
             return {
                 "n_tokens": np.diff(at),
                 "n_known": np.add.reduceat(frequent.astype(np.int64), at[:-1]),
@@ -213,6 +234,13 @@ def scored(docs: DataFrame, training: DataFrame, keep: list[str] | None = None)
                 "rare": pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(rare, at).astype(np.int32)), pa.array(tokens[rare].view(np.int64))
                 ),
+                # What each occurrence of these pairs, if the table has them, adds to the word's share.
+                "missed": pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(missed, at).astype(np.int32)),
+                    pa.StructArray.from_arrays(
+                        [pa.array(pair_hashes(tokens)[missed].view(np.int64)), pa.array(1 / (PRIOR * share[missed]))], ["pair", "weight"]
+                    ),
+                ),
             }
 
         return find
@@ -220,6 +248,7 @@ def scored(docs: DataFrame, training: DataFrame, keep: list[str] | None = None)
     found = StructType([
         StructField("n_tokens", LongType()), StructField("n_known", LongType()), StructField("base_score", DoubleType()),
         StructField("score", DoubleType()), StructField("rare", ArrayType(LongType())),
+        StructField("missed", ArrayType(StructType([StructField("pair", LongType()), StructField("weight", DoubleType())]))),
     ])
     first = cut_lineage(map_texts(docs, setup, found, keep).withColumn("place", F.monotonically_increasing_id()))
     added = (
@@ -227,9 +256,16 @@ def scored(docs: DataFrame, training: DataFrame, keep: list[str] | None = None)
         .groupBy("place")
         .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + EXTRA)).alias("more"), F.count("n").alias("more_known"))
     )
-    more = F.coalesce("more", F.lit(0.0))
-    result = first.join(added, "place", "left").select(
+    more, paired = F.coalesce("more", F.lit(0.0)), F.lit(0.0)
+    joined = first.join(added, "place", "left")
+    if not pairs.whole:
+        gained = (
+            first.select("place", F.inline("found.missed")).join(left, "pair")
+            .groupBy("place").agg(F.sum(F.log10(1 + F.col("times") * F.col("weight"))).alias("gained"))
+        )
+        joined, paired = joined.join(gained, "place", "left"), F.coalesce("gained", F.lit(0.0))
+    result = joined.select(
         "row", "found.n_tokens", (F.col("found.n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        (F.col("found.base_score") + more).alias("base_score"), (F.col("found.score") + more).alias("score"),
+        (F.col("found.base_score") + more).alias("base_score"), (F.col("found.score") + more + paired).alias("score"),
     )
     return result, int(total)
