@@ -129,14 +129,25 @@ def route(tree: Tree, codes: np.ndarray, reach: int) -> tuple[np.ndarray, np.nda
 
 
 def linked(codes: np.ndarray, home: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fingerprints of a shard that links connect with another, each with its group's first one."""
+    """Fingerprints of a shard that links connect with another, each with its group's first one.
+
+    Members of the largest group are compared only with fingerprints outside it, so a shard
+    full of edited copies of one text takes little more time than it has rows.
+    """
     group = np.arange(len(codes))
+    largest, size, outside, codes_outside = -1, 1, group, codes
     for i in np.flatnonzero(home):
-        near = np.flatnonzero(np.bitwise_count(codes ^ codes[i]) <= max_bits)
-        if len(near) > 1:
-            groups = np.unique(group[near])
-            if len(groups) > 1:
-                group[np.isin(group, groups[1:])] = groups[0]
+        member = group[i] == largest
+        near = np.flatnonzero(np.bitwise_count((codes_outside if member else codes) ^ codes[i]) <= max_bits)
+        if len(near) + member < 2:  # only itself
+            continue
+        groups = np.unique(np.append(group[outside[near] if member else near], group[i]))
+        if len(groups) > 1:
+            group[np.isin(group, groups[1:])] = groups[0]
+            members = group == groups[0]
+            if members.sum() > size:
+                largest, size, outside = groups[0], members.sum(), np.flatnonzero(~members)
+                codes_outside = codes[outside]
     joined = group != np.arange(len(codes))
     return codes[joined], codes[group[joined]]
 
