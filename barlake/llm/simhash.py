@@ -15,7 +15,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -53,8 +53,8 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(shingles), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and its text's ``fingerprint`` as a signed integer; a null text has no words."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and each text's ``fingerprint`` as a signed integer; a null text has no words."""
 
     def setup() -> Callable[[pa.Array], dict]:
         def find(texts: pa.Array) -> dict:
@@ -64,7 +64,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
         return find
 
     schema = StructType([StructField("fingerprint", LongType())])
-    return map_texts(docs, setup, schema, keep=["doc_id"]).select("row.doc_id", "found.fingerprint")
+    return map_texts(docs, setup, schema, keep=list(keep)).select("row.*", "found.fingerprint")
 
 
 def plant(sample: np.ndarray, leaves: int, reach: int, seed: int = 0) -> Tree:
@@ -219,6 +219,14 @@ def components(pairs: DataFrame) -> DataFrame:
             return edges
 
 
+def _rooted(prints: DataFrame, first: Column, max_bits: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its component's ``root`` and the least ``first`` of its rows."""
+    firsts = cut_lineage(prints.groupBy("fingerprint").agg(F.min(first).alias("first")))
+    stars = components(near_pairs(firsts.select("fingerprint"), max_bits))
+    rooted = firsts.join(stars.select(F.col("a").alias("fingerprint"), F.col("b").alias("root")), "fingerprint", "left")
+    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """Each document's ``fingerprint`` and ``component_id``, the smallest id it is linked with.
 
@@ -227,23 +235,23 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     same or a null id each give a row; null ids never name a component unless all are null.
     """
     prints = cut_lineage(fingerprints(docs, shingle_words))
-    firsts = cut_lineage(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
-    stars = components(near_pairs(firsts.select("fingerprint"), max_bits))
-    rooted = firsts.join(stars.select(F.col("a").alias("fingerprint"), F.col("b").alias("root")), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = _rooted(prints, F.col("doc_id"), max_bits)
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group, with all its columns.
+    """One row of every near-duplicate group, the one with the smallest id, with all its columns.
 
-    Rows that repeat an id are one document, of which one row stays.  A group without any id
-    keeps none.
+    Only texts decide what is a duplicate: rows that repeat an id or have none are rows of
+    their own, and one without an id stays if no other row of its group has one.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    chosen = groups.where("doc_id = component_id").select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").limit(1).count()
-    kept = docs.join(chosen, "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]) if repeated else kept
+    placed = cut_lineage(docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.monotonically_increasing_id().alias("place"),
+    ))
+    prints = cut_lineage(fingerprints(placed.select("row.doc_id", "row.text", "place"), shingle_words, keep=("doc_id", "place")))
+    rooted = _rooted(prints, F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "place"), max_bits)
+    chosen = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first.place")
+    return placed.join(chosen, "place", "left_semi").select("row.*")
