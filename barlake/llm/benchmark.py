@@ -95,22 +95,24 @@ def contamination(docs: DataFrame, benchmark: DataFrame, span: int = SPAN_WORDS,
     A word is hit if ``span`` consecutive words around it stand in a benchmark item too, or a
     whole item that is shorter.  ``items`` lists the distinct ids of the items with such spans.
     A document is contaminated if at least one in ``HIT_SHARE`` of its words is hit.  Null
-    texts have no words, and items without words occur nowhere.  Rows that repeat an id are
-    judged one by one; a row without ``doc_id`` is not searched and has no hits.
+    texts have no words, and items without words occur nowhere.  Every row is judged on its
+    own, also if it repeats an id or has none.
     """
     items = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"), "item_id", "text")
     theirs = cut_lineage(_fingerprints(items, "item", [span], whole=True))
     lengths = sorted(r.span for r in theirs.select("span").distinct().collect())
-    ours = _fingerprints(docs.where("doc_id IS NOT NULL"), "doc_id", lengths, whole=False)
-    pairs = ours.join(theirs, ["span", "mark"]).select("doc_id", "item").distinct()
+    # Rows that share this hash only share their suspects, each of which is compared word by word.
+    text_key = F.xxhash64("doc_id", "text").alias("text_key")
+    ours = _fingerprints(docs.select(text_key, "text"), "text_key", lengths, whole=False)
+    pairs = ours.join(theirs, ["span", "mark"]).select("text_key", "item").distinct()
     suspects = cut_lineage(
         pairs.join(items.dropDuplicates(["item"]), "item")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "text")).alias("suspects"))
+        .groupBy("text_key").agg(F.collect_list(F.struct("item_id", "text")).alias("suspects"))
     )
     columns = docs.columns if keep is None else keep
     joined = (
-        docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), "doc_id", "text")
-        .join(suspects, "doc_id", "left")
+        docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row"), text_key, "text")
+        .join(suspects, "text_key", "left")
     )
 
     def setup() -> Callable[[pa.Array, pa.Array], dict]:
