@@ -60,19 +60,22 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs:
     return shares.select("source", "source_size", target.alias("target"))
 
 
-def take(sizes: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEIGHTS, epochs: int = MAX_EPOCHS) -> DataFrame:
+def take(
+    sizes: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEIGHTS, epochs: int = MAX_EPOCHS, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """How many words the mix takes of each document, from ``doc_id``, ``source``, ``size``.
 
     Adds ``source_size``, ``target`` and ``taken``.  A document is taken whole once for each
     epoch; the one at the cut gives only the words that still fit, so every source meets its
     target to the word.  The choice depends only on ids, sizes and ``seed``.  Equal rows and
     rows with a null id are documents of their own; among equal keys the smaller size comes
-    first.  A document without words gives none.  ``sizes`` is read more than once.
+    first.  A document without words gives none.  ``sizes`` is read more than once.  Its columns ``keep``
+    are kept, and settle the order of rows that are equal otherwise.
     """
     ranges = max(1, -(-sizes.count() // RANGE_ROWS))
     # A struct is never null itself, so documents without a source are grouped and joined too.
     keyed = sizes.select(
-        F.struct("source").alias("of"), "doc_id", "size", F.xxhash64("doc_id", F.lit(seed)).alias("key")
+        F.struct("source").alias("of"), "doc_id", "size", F.xxhash64("doc_id", F.lit(seed)).alias("key"), *keep
     ).withColumn("range", F.floor((F.col("key") / F.lit(2.0**64) + 0.5) * ranges))
     per_range = keyed.groupBy("of", "range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(
@@ -82,7 +85,7 @@ def take(sizes: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEIGHTS, ep
     earlier = Window.partitionBy("of").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.withColumn("offset", F.coalesce(F.sum("range_size").over(earlier), F.lit(0))).join(targets, "of")
     ordered = (
-        Window.partitionBy("of", "range").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("of", "range").orderBy("key", "doc_id", "size", *keep).rowsBetween(Window.unboundedPreceding, -1)
     )
     placed = (
         keyed.withColumn("within", F.coalesce(F.sum("size").over(ordered), F.lit(0)))
@@ -94,7 +97,7 @@ def take(sizes: DataFrame, seed: int = 0, weights: tuple[int, ...] = WEIGHTS, ep
     part = F.greatest(F.lit(0), F.least(F.col("size"), F.col("rest") - F.col("offset") - F.col("within")))
     return placed.select(
         "doc_id", "of.source", "size", "source_size", "target",
-        (F.col("whole") * F.col("size") + part).cast("bigint").alias("taken"),
+        (F.col("whole") * F.col("size") + part).cast("bigint").alias("taken"), *keep,
     )
 
 
@@ -106,31 +109,16 @@ def mixed_sizes(docs: DataFrame, seed: int = 0) -> DataFrame:
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed documents themselves, each as often as it is taken, with all their columns.
 
-    The document at a source's cut comes with its first words only; a column ``n_chars`` is
-    set to the length of what is left.  Rows that share id, source and size share equally in
-    what is taken of them.  Further columns pass through, whatever their names.
+    Texts stay whole: the document at a source's cut is taken or left, whichever lands nearer
+    the target.
     """
-    names = docs.columns
-    plan = (
-        mixed_sizes(docs, seed)
-        .groupBy(F.struct("doc_id", "source", "size").alias("same"))
-        .agg(F.floor(F.sum("taken") / F.count("*")).alias("taken"))
-        .where("taken > 0")
+    placed = cut_lineage(docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), word_count("text").alias("size"),
+        F.monotonically_increasing_id().alias("place"),
+    ))
+    sizes = placed.select("row.doc_id", "row.source", "size", "place")
+    times = (
+        take(sizes, seed, keep=("place",)).where("taken > 0")
+        .select("place", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0")
     )
-    rows = docs.select(
-        F.struct("doc_id", "source", word_count("text").alias("size")).alias("same"),
-        F.struct(*[F.col(f"`{c}`") for c in names]).alias("row"),
-    )
-    copies = (
-        rows.join(plan, "same")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("same.size")))))
-        .withColumn("left", F.col("taken") - (F.col("copy") - 1) * F.col("same.size"))
-    )
-    # Cutting where a word ends keeps the white space before each word.
-    pieces = F.split("row.text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    text = F.when(F.col("left") >= F.col("same.size"), F.col("row.text")).otherwise(
-        F.array_join(F.slice(pieces, F.lit(1), F.col("left").cast("int")), "")
-    )
-    cut = copies.withColumn("text", text)
-    values = {"text": F.col("text"), "n_chars": F.length("text").cast("bigint")}
-    return cut.select(*[values.get(c, F.col(f"row.`{c}`")).alias(c) for c in names])
+    return placed.join(times, "place").select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
