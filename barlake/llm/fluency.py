@@ -4,8 +4,9 @@ The filter holds how often each pair of words stands in the training texts: a pa
 once for every power of a base that its count reaches, so asking for it again and again until
 the answer is no gives its count up to that base.  The filter is broadcast, so it has a largest
 size; the rarest pairs of a corpus that needs more are kept in a table and joined, so every
-repeated pair counts whatever the corpus's size.  Word counts are exact: those of frequent words
-travel in a bounded table, and rare words are joined with their counts.
+pair counts whatever the corpus's size.  Word counts are exact: those of frequent words travel
+in a bounded table, and rare words are joined with their counts.  Tokens whose own, former
+word's or pair's count has to be joined are scored after the join, by the same formula.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
 
-from barlake.llm.text import SPACES, gram_hashes, map_texts, mix, slices, word_hashes, word_table
+from barlake.llm.text import SPACES, map_texts, mix, slices, word_hashes, word_table
 from barlake.session import cut_lineage
 
 #: Words whose counts are broadcast, at most.
@@ -50,7 +51,11 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def pair_hashes(tokens: np.ndarray) -> np.ndarray:
     """A hash of each token with the one before it; the first of a text follows an end."""
-    return gram_hashes(np.concatenate([[END], tokens]), 2)
+    return _paired(np.concatenate([[END], tokens[:-1]]), tokens)
+
+
+def _paired(former: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(former * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
 def _tallies(batches: Iterator[pa.RecordBatch], hashed: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -182,8 +187,26 @@ def pair_filter(docs: DataFrame, tokens: int, most_bytes: int = FILTER_BYTES) ->
     return Filter(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]), not left.head(1)), left
 
 
+def log_shares(own: np.ndarray, before: np.ndarray, together: np.ndarray, below: float) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probabilities of tokens by their own counts, and by those of their pairs too.
+
+    ``before`` counts the tokens before them; ``below`` is the logarithm of all counts' sum.
+    """
+    alone = np.log10(own + EXTRA) - below
+    together = np.minimum(together, np.minimum(own, before))
+    return alone, np.log10((together + PRIOR * 10.0**alone) / (before + PRIOR))
+
+
+def _looked_up(keys: np.ndarray, known: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """The ``times`` of ``keys`` among the sorted ``known`` ones, 0 for others."""
+    if not len(known):
+        return np.zeros(len(keys))
+    place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[place] == keys, times[place], 0.0)
+
+
 def scored(
-    docs: DataFrame, training: DataFrame, keep: list[str] | None = None, most_bytes: int = FILTER_BYTES
+    docs: DataFrame, training: DataFrame, keep: list[str] | None = None, most_bytes: int = FILTER_BYTES, most_words: int = FREQUENT
 ) -> tuple[DataFrame, int]:
     """Rows of ``docs`` (``row``) with their scores under a model of ``training``, and its tokens.
 
@@ -191,81 +214,95 @@ def scored(
     probability by word counts alone) and ``score`` (by pairs).  Words end at white space and
     are lower-cased in A-Z; a text's end counts as a token, so empty and null texts have one.
     Every row is scored on its own.  Without training texts all scores are 0.  ``most_bytes``
-    bounds the filter that is broadcast; pairs beyond it are joined.
+    bounds the filter and ``most_words`` the word counts that are broadcast; pairs and words
+    beyond them are joined.
     """
     training = training.select(F.coalesce(F.col("text"), F.lit("")).alias("text"))
     counts = cut_lineage(word_counts(training))
     sizes = {r["power"]: r["count"] for r in counts.groupBy(F.floor(F.log2("n")).alias("power")).count().collect()}
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     least = max(sizes, default=0) + 1
-    while least and sum(n for power, n in sizes.items() if power >= least - 1) <= FREQUENT:
+    while least and sum(n for power, n in sizes.items() if power >= least - 1) <= most_words:
         least -= 1
     table = counts.where(F.col("n") >= 2**least).toArrow()
     words = table["word"].to_numpy().view(np.uint64)
     order = np.argsort(words)
     pairs, left = pair_filter(training, total, most_bytes)
-    shared = docs.sparkSession.sparkContext.broadcast((words[order], table["n"].to_numpy()[order].astype(np.float64), pairs))
+    frequent = docs.sparkSession.sparkContext.broadcast((words[order], table["n"].to_numpy()[order].astype(np.float64)))
+    held = docs.sparkSession.sparkContext.broadcast(pairs)
     below = math.log10(total + EXTRA * (distinct + 1))
 
     def setup() -> Callable[[pa.Array], dict]:
-        known, times, stored = shared.value
+        stored = held.value
 
         def find(texts: pa.Array) -> dict:
             tokens, at = token_hashes(texts)
-            place = np.minimum(np.searchsorted(known, tokens), max(0, len(known) - 1))
-            own = np.where(known[place] == tokens, times[place], 0.0) if len(known) else np.zeros(len(tokens))
-            frequent = own > 0
-            end = times[np.searchsorted(known, END)] if len(known) and END in known[np.searchsorted(known, END) :][:1] else 0.0
-            before = np.concatenate([[end], own[:-1]])
-            both = np.flatnonzero(frequent & (before > 0))
-            together = np.zeros(len(tokens))
-            together[both] = np.minimum(stored.counts(pair_hashes(tokens)[both]), np.minimum(own, before)[both])
-            # A rare word's own count is added later; here only what its neighbour takes away.
-            alone = np.where(frequent, np.log10(own + EXTRA), 0.0) - below
-            share = np.where(frequent, 10.0**alone, 1.0)
-            paired = np.log10((together + PRIOR * share) / (before + PRIOR)) + np.where(frequent, 0.0, -below)
-            rare = np.flatnonzero(~frequent)
-            missed = both[together[both] == 0] if not stored.whole else both[:0]
+            former, keys = np.concatenate([[END], tokens[:-1]]), pair_hashes(tokens)
+            own = _looked_up(tokens, *frequent.value)
+            before = np.concatenate([_looked_up(former[:1], *frequent.value), own[:-1]])
+            together = stored.counts(keys)
+            missed = (together == 0) & (not stored.whole)
+            later = (own == 0) | (before == 0) | missed
+            alone, paired = log_shares(own, before, together, below)
+            rare = np.flatnonzero(own == 0)
+            absent = np.flatnonzero(missed)
+            # A rare word before a token is a token of the same text itself, as is an end.
+            asked = np.concatenate([rare, absent])
+            by_text = np.argsort(asked, kind="stable")
+            wanted = np.concatenate([tokens[rare], keys[absent]])[by_text]
+            later_at = np.flatnonzero(later)
             return {
                 "n_tokens": np.diff(at),
-                "n_known": np.add.reduceat(frequent.astype(np.int64), at[:-1]),
-                "base_score": np.add.reduceat(alone, at[:-1]),
-                "score": np.add.reduceat(paired, at[:-1]),
-                "rare": pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(rare, at).astype(np.int32)), pa.array(tokens[rare].view(np.int64))
-                ),
-                # What each occurrence of these pairs, if the table has them, adds to the word's share.
-                "missed": pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(missed, at).astype(np.int32)),
+                "n_known": np.add.reduceat((~later).astype(np.int64), at[:-1]),
+                "base_score": np.add.reduceat(np.where(later, 0.0, alone), at[:-1]),
+                "score": np.add.reduceat(np.where(later, 0.0, paired), at[:-1]),
+                "later": pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(later_at, at).astype(np.int32)),
                     pa.StructArray.from_arrays(
-                        [pa.array(pair_hashes(tokens)[missed].view(np.int64)), pa.array(1 / (PRIOR * share[missed]))], ["pair", "weight"]
+                        [pa.array(former[later].view(np.int64)), pa.array(tokens[later].view(np.int64)), pa.array(together[later])],
+                        ["former", "word", "together"],
                     ),
                 ),
+                "wanted": pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(asked[by_text], at).astype(np.int32)), pa.array(wanted.view(np.int64))
+                ),
             }
 
         return find
 
-    found = StructType([
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, joined = batch.column(1), batch.column(2).flatten()
+            known, first = np.unique(joined.field("key").to_numpy().view(np.uint64), return_index=True)
+            times = joined.field("n").to_numpy()[first]
+            text = found.field("later").value_parent_indices().to_numpy()
+            later = found.field("later").flatten()
+            former, word = (later.field(c).to_numpy().view(np.uint64) for c in ("former", "word"))
+            # No key is both among the frequent words and the joined ones.
+            before, own = (_looked_up(w, *frequent.value) + _looked_up(w, known, times) for w in (former, word))
+            together = later.field("together").to_numpy()
+            together = np.where(together > 0, together, _looked_up(_paired(former, word), known, times))
+            alone, paired = log_shares(own, before, together, below)
+            more = {"n_known": own > 0, "base_score": alone, "score": paired}
+            sums = {c: np.bincount(text, v, len(batch)) + found.field(c).to_numpy() for c, v in more.items()}
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), found.field("n_tokens"), pa.array(sums["n_known"].astype(np.int64)),
+                 pa.array(sums["base_score"]), pa.array(sums["score"])],
+                ["row", "n_tokens", "n_known", "base_score", "score"],
+            )
+
+    parts = StructType([StructField("former", LongType()), StructField("word", LongType()), StructField("together", DoubleType())])
+    schema = StructType([
         StructField("n_tokens", LongType()), StructField("n_known", LongType()), StructField("base_score", DoubleType()),
-        StructField("score", DoubleType()), StructField("rare", ArrayType(LongType())),
-        StructField("missed", ArrayType(StructType([StructField("pair", LongType()), StructField("weight", DoubleType())]))),
+        StructField("score", DoubleType()), StructField("later", ArrayType(parts)), StructField("wanted", ArrayType(LongType())),
     ])
-    first = cut_lineage(map_texts(docs, setup, found, keep).withColumn("place", F.monotonically_increasing_id()))
-    added = (
-        first.select("place", F.explode("found.rare").alias("word")).join(counts, "word", "left")
-        .groupBy("place")
-        .agg(F.sum(F.log10(F.coalesce("n", F.lit(0)) + EXTRA)).alias("more"), F.count("n").alias("more_known"))
-    )
-    more, paired = F.coalesce("more", F.lit(0.0)), F.lit(0.0)
-    joined = first.join(added, "place", "left")
+    first = cut_lineage(map_texts(docs, setup, schema, keep).withColumn("place", F.monotonically_increasing_id()))
+    stored_counts = counts.where(F.col("n") < 2**least).select(F.col("word").alias("key"), F.col("n").cast("double").alias("n"))
     if not pairs.whole:
-        gained = (
-            first.select("place", F.inline("found.missed")).join(left, "pair")
-            .groupBy("place").agg(F.sum(F.log10(1 + F.col("times") * F.col("weight"))).alias("gained"))
-        )
-        joined, paired = joined.join(gained, "place", "left"), F.coalesce("gained", F.lit(0.0))
-    result = joined.select(
-        "row", "found.n_tokens", (F.col("found.n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        (F.col("found.base_score") + more).alias("base_score"), (F.col("found.score") + more + paired).alias("score"),
+        stored_counts = stored_counts.unionByName(left.select(F.col("pair").alias("key"), F.col("times").alias("n")))
+    joined = (
+        first.select("place", F.explode("found.wanted").alias("key")).join(stored_counts, "key")
+        .groupBy("place").agg(F.collect_list(F.struct("key", "n")).alias("joined"))
     )
-    return result, int(total)
+    result = StructType([first.schema["row"], *schema.fields[:4]])
+    return first.join(joined, "place", "left").select("row", "found", "joined").mapInArrow(finish, result), int(total)
