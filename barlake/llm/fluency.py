@@ -5,8 +5,8 @@ once for every power of a base that its count reaches, so asking for it again an
 the answer is no gives its count up to that base.  The filter is broadcast, so it has a largest
 size; the rarest pairs of a corpus that needs more are kept in a table and joined, so every
 pair counts whatever the corpus's size.  Word counts are exact: those of frequent words travel
-in a bounded table, and rare words are joined with their counts.  Tokens whose own, former
-word's or pair's count has to be joined are scored after the join, by the same formula.
+in a bounded table, and rare words are joined with their counts.  Rare words and the tokens
+after them are scored after the join, by the same formula.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, LongType, StructField, StructType
 
 from barlake.llm.text import SPACES, map_texts, mix, slices, word_hashes, word_table
 from barlake.session import cut_lineage
@@ -30,8 +30,8 @@ FREQUENT = 1 << 20
 FILTER_BYTES = 64 << 20
 #: Bits per stored entry, and how many of them an entry sets.
 ENTRY_BITS, PROBES = 10, 4
-#: Counts are known up to this factor, from pairs seen this often.
-BASE, LEAST_PAIRS = 1.5, 2
+#: Counts are known up to this factor.
+BASE = 1.5
 #: Pairs counted at once in a task, and in one part of the filter, in expectation.
 PAIRS = 4_000_000
 #: What a word's own share adds to its count after another, in occurrences.
@@ -85,7 +85,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 def levels(counts: np.ndarray) -> np.ndarray:
     """How many entries a pair with each count has."""
-    return 1 + np.floor(np.log(counts / LEAST_PAIRS) / math.log(BASE) + 1e-9).astype(np.int64)
+    return 1 + np.floor(np.log(counts) / math.log(BASE) + 1e-9).astype(np.int64)
 
 
 def _bits(pairs: np.ndarray, level: int, size: np.ndarray, probe: int) -> np.ndarray:
@@ -96,19 +96,16 @@ def _bits(pairs: np.ndarray, level: int, size: np.ndarray, probe: int) -> np.nda
 
 def rounded(entries: np.ndarray) -> np.ndarray:
     """The least count of pairs with so many entries; 0 for none."""
-    return np.where(entries > 0, np.ceil(LEAST_PAIRS * BASE ** (entries - 1.0)), 0.0)
+    return np.where(entries > 0, np.ceil(BASE ** (entries - 1.0) - 1e-9), 0.0)
 
 
 def build_part(pairs: np.ndarray, counts: np.ndarray, most_bytes: int) -> tuple[bytes, np.ndarray, np.ndarray]:
     """One part of the filter, and the pairs too rare to fit in it with their rounded counts."""
-    keep = counts >= LEAST_PAIRS
-    pairs, entries = pairs[keep], levels(counts[keep])
-    least = 1
-    while entries[entries >= least].sum() * ENTRY_BITS > most_bytes * 8:
-        least += 1
-    left = entries < least
-    left_pairs, left_counts = pairs[left], rounded(entries[left])
-    pairs, entries = pairs[~left], entries[~left]
+    order = np.argsort(-counts, kind="stable")
+    pairs, entries = pairs[order], levels(counts[order])
+    room = int(np.searchsorted(np.cumsum(entries) * ENTRY_BITS, most_bytes * 8, side="right"))
+    left_pairs, left_counts = pairs[room:], rounded(entries[room:])
+    pairs, entries = pairs[:room], entries[:room]
     size = np.uint64(8 * max(1, -(-int(entries.sum()) * ENTRY_BITS // 8)))
     bits = np.zeros(int(size), np.uint8)
     for level in range(int(entries.max(initial=0))):
@@ -122,7 +119,7 @@ def build_part(pairs: np.ndarray, counts: np.ndarray, most_bytes: int) -> tuple[
 class Filter:
     """The parts of the filter one after another; a pair's hash says which part holds it.
 
-    ``whole`` says that every repeated pair found room.
+    ``whole`` says that every pair found room.
     """
 
     data: np.ndarray
@@ -146,7 +143,7 @@ class Filter:
 
 
 def pair_filter(docs: DataFrame, tokens: int, most_bytes: int = FILTER_BYTES) -> tuple[Filter, DataFrame]:
-    """The filter of repeated pairs of words in ``docs``, which hold about ``tokens`` words.
+    """The filter of all pairs of words in ``docs``, which hold about ``tokens`` words.
 
     Tasks count their own pairs and send them packed, by part; each part is summed and turned
     into bits on its own, and only the bits reach the driver.  Pairs that find no room in
@@ -242,10 +239,10 @@ def scored(
             before = np.concatenate([_looked_up(former[:1], *frequent.value), own[:-1]])
             together = stored.counts(keys)
             missed = (together == 0) & (not stored.whole)
-            later = (own == 0) | (before == 0) | missed
+            later = (own == 0) | (before == 0)
             alone, paired = log_shares(own, before, together, below)
             rare = np.flatnonzero(own == 0)
-            absent = np.flatnonzero(missed)
+            absent, plain = np.flatnonzero(missed & later), np.flatnonzero(missed & ~later)
             # A rare word before a token is a token of the same text itself, as is an end.
             asked = np.concatenate([rare, absent])
             by_text = np.argsort(asked, kind="stable")
@@ -266,6 +263,13 @@ def scored(
                 "wanted": pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(asked[by_text], at).astype(np.int32)), pa.array(wanted.view(np.int64))
                 ),
+                # What each occurrence of these pairs, if the table has them, adds to the word's share.
+                "missed": pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(plain, at).astype(np.int32)),
+                    pa.StructArray.from_arrays(
+                        [pa.array(keys[plain].view(np.int64)), pa.array((10.0 ** -alone[plain] / PRIOR).astype(np.float32))], ["pair", "weight"]
+                    ),
+                ),
             }
 
         return find
@@ -285,6 +289,7 @@ def scored(
             alone, paired = log_shares(own, before, together, below)
             more = {"n_known": own > 0, "base_score": alone, "score": paired}
             sums = {c: np.bincount(text, v, len(batch)) + found.field(c).to_numpy() for c, v in more.items()}
+            sums["score"] += batch.column(3).to_numpy()
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), found.field("n_tokens"), pa.array(sums["n_known"].astype(np.int64)),
                  pa.array(sums["base_score"]), pa.array(sums["score"])],
@@ -295,6 +300,7 @@ def scored(
     schema = StructType([
         StructField("n_tokens", LongType()), StructField("n_known", LongType()), StructField("base_score", DoubleType()),
         StructField("score", DoubleType()), StructField("later", ArrayType(parts)), StructField("wanted", ArrayType(LongType())),
+        StructField("missed", ArrayType(StructType([StructField("pair", LongType()), StructField("weight", FloatType())]))),
     ])
     first = cut_lineage(map_texts(docs, setup, schema, keep).withColumn("place", F.monotonically_increasing_id()))
     stored_counts = counts.where(F.col("n") < 2**least).select(F.col("word").alias("key"), F.col("n").cast("double").alias("n"))
@@ -304,5 +310,14 @@ def scored(
         first.select("place", F.explode("found.wanted").alias("key")).join(stored_counts, "key")
         .groupBy("place").agg(F.collect_list(F.struct("key", "n")).alias("joined"))
     )
+    gained = (
+        first.select("place", F.inline("found.missed")).join(left, "pair")
+        .groupBy("place").agg(F.sum(F.log10(1 + F.col("times") * F.col("weight"))).alias("gained"))
+    )
+    sums = first.select("place", "row", F.struct(*[f"found.{f.name}" for f in schema.fields[:5]]).alias("found")).join(joined, "place", "left")
+    if pairs.whole:
+        sums = sums.withColumn("gained", F.lit(0.0))
+    else:
+        sums = sums.join(gained, "place", "left").withColumn("gained", F.coalesce("gained", F.lit(0.0)))
     result = StructType([first.schema["row"], *schema.fields[:4]])
-    return first.join(joined, "place", "left").select("row", "found", "joined").mapInArrow(finish, result), int(total)
+    return sums.select("row", "found", "joined", "gained").mapInArrow(finish, result), int(total)
