@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import benchmark, fluency, language, mixing, passages, quality, secrets, simhash, tokens, toxicity
+from barlake.llm import benchmark, fluency, language, lines, mixing, passages, quality, repeats, secrets, simhash, tokens, toxicity
 from barlake.llm.text import in_fold
 from barlake.sources.landing import table_path
 
@@ -121,3 +121,27 @@ def fluency_scores(spark: SparkSession, root: str) -> DataFrame:
 def shared_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with others, small edits included."""
     return passages.repeated_passages(read(spark, root, "documents"))
+
+
+def lines_dropped(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how many of its lines stand in ten documents or more, and a hash of the others."""
+    found = lines.without_common_lines(read(spark, root, "documents"))
+    return found.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def repetition(docs: DataFrame) -> DataFrame:
+    """Per document of ``docs``, its stretches of periodic words, and a hash of its text without repetition.
+
+    ``start``, ``length``, ``period`` and ``exponent_milli`` (length by period, in thousandths) are
+    those of the longest stretch.
+    """
+    found = repeats.collapsed(docs.select("doc_id", "text"))
+    places = F.transform("stretches", lambda s: F.concat(s.start, F.lit(","), s.length, F.lit(","), s.period, F.lit("\n")))
+    longest = F.array_min(F.transform("stretches", lambda s: F.struct((-s.length).alias("less"), s.start.alias("start"), s.period.alias("period"))))
+    length = -F.col("longest.less")
+    return found.withColumn("longest", longest).select(
+        "row.doc_id", F.size("stretches").cast("bigint").alias("n_runs"), "longest.start", length.alias("length"), "longest.period",
+        F.floor(1000 * length / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(places, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("kept").cast("binary"), 256).alias("collapsed_sha256"),
+    )

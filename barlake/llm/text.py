@@ -31,6 +31,11 @@ def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % folds == fold, F.lit(False))
 
 
+def text_key(text: str) -> Column:
+    """A key of a text's content, for joins that needn't tell copies apart (96 bits of hashes)."""
+    return F.struct(F.xxhash64(text).alias("long"), F.hash(text).alias("short"))
+
+
 def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``SLICE_BYTES`` of text each, every row in one range."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)

@@ -3,7 +3,7 @@
 import pytest
 
 import corpus_pipeline
-from barlake.llm import benchmark, fluency, jobs, language, mixing, passages, quality, secrets, simhash, tokens, toxicity
+from barlake.llm import benchmark, fluency, jobs, language, lines, mixing, passages, quality, repeats, secrets, simhash, tokens, toxicity, variants
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint, score double, found string, row int, size int"
 PROSE = "the river runs past the old mill and the quiet town where nobody counts the hours any more"
@@ -44,9 +44,12 @@ def test_row_by_row_operators_return_every_row(spark, docs, labels, items, tmp_p
         simhash.near_duplicates(docs),
         mixing.mixed_sizes(docs),
         tokens.token_counts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")),
+        lines.without_common_lines(docs),
+        repeats.collapsed(docs),
     ]
     assert [len(r.collect()) for r in results] == [n] * len(results)
     passages.repeated_passages(docs).collect()
+    variants.spelling_variants(docs).collect()
 
 
 def test_stages_keep_the_columns(spark, docs, labels, items, tmp_path):
