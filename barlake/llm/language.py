@@ -8,7 +8,6 @@ takes the nearest codeword.  A text about as near to a second one is flagged as
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import combinations
@@ -32,7 +31,6 @@ PIECE = 1 << 20
 MARGIN = 3.0
 UNKNOWN = "und"
 
-LETTER = re.compile(r"[^\W\d_]")
 _OTHERS = bytes(b for b in range(128) if not chr(b).isalpha())
 _BLANKED = bytes(32 if b in _OTHERS else b for b in range(256))
 
@@ -170,7 +168,7 @@ def identified(docs: DataFrame, model: Model, keep: list[str] | None = None) ->
             values = texts.to_pylist()
             language, score = [UNKNOWN] * len(values), np.zeros(len(values))
             ambiguous = np.zeros(len(values), bool)
-            at = [i for i, t in enumerate(values) if own.languages and LETTER.search(t)]
+            at = [i for i, t in enumerate(values) if own.languages and any(map(str.isalpha, t))]
             for first in range(0, len(at), 256):
                 part = at[first : first + 256]
                 odds = own.decode(np.stack([features(values[i]) for i in part]))

@@ -54,7 +54,8 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs:
         # What one unit of weight gets if exactly the sources before this one are full.
         .withColumn("unit", (F.col("total") - F.col("filled")) / (F.col("weights") - F.col("spent")))
         # The first source that does not fill up fixes the unit for it and all later ones.
-        .withColumn("final", F.min(F.when(F.col("unit") <= F.col("full_at"), F.struct("full_at", "unit"))).over(everything))
+        .withColumn("place", F.row_number().over(by_fill))
+        .withColumn("final", F.min(F.when(F.col("unit") <= F.col("full_at"), F.struct("place", "unit"))).over(everything))
     )
     target = F.least(room, F.col("weight") * F.coalesce(F.col("final.unit"), F.lit(float("inf"))))
     return shares.select("source", "source_size", target.alias("target"))

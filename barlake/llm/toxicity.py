@@ -147,7 +147,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> Model:
     """A model from ``labels`` (``doc_id``, ``toxic`` 0 or 1) of ``docs``.
 
     At most ``most`` labelled texts are used, chosen by a hash of their ids; equal texts count
-    once.  Repeated labels of a document count as toxic if one is.  Without labels of both
+    once.  Repeated labels of a document or of equal texts count as toxic if one is.  Without labels of both
     kinds no word has log-odds, and every text gets the same score.
     """
     spark = docs.sparkSession
@@ -159,7 +159,7 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = MAX_LABELLED) -> Model:
         docs.select("doc_id", "text").where("text IS NOT NULL")
         .join(F.broadcast(chosen), "doc_id")  # at most ``most`` pairs of numbers
         .withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))
-        .dropDuplicates(["text"])
+        .groupBy("text", "half").agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
     )
     halves = [sample.where(F.col("half") == h) for h in (0, 1)]
     counts = cut_lineage(_counts(halves[0]))
