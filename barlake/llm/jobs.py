@@ -125,7 +125,7 @@ def shared_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def lines_dropped(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many of its lines stand in ten documents or more, and a hash of the others."""
-    found = lines.without_common_lines(read(spark, root, "documents"))
+    found = lines.without_common_lines(read(spark, root, "documents").select("doc_id", "text"))
     return found.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
 
 

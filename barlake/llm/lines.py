@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm.text import text_key
+from barlake.llm.text import apart, text_key
 from barlake.session import fresh_dir
 
 #: Lines of at least so many characters that stand in so many documents are dropped.
@@ -96,10 +96,8 @@ def without_lines(docs: DataFrame, common: DataFrame, least_chars: int = LEAST_C
     Adds ``kept`` (the other lines, joined again), ``n_lines`` and ``n_dropped``.  Null and empty
     texts keep their one empty line.
     """
-    packed = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
-        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    ).withColumn("key", text_key("text"))
+    rest, row = apart(docs)
+    packed = docs.select(rest, "text", text_key("text").alias("key"))
     places = (
         packed.select("key", F.posexplode(line_hashes("text", least_chars)).alias("place", "line"))
         .join(common, "line").groupBy("key").agg(F.array_sort(F.collect_set("place")).alias("places"))
@@ -113,7 +111,7 @@ def without_lines(docs: DataFrame, common: DataFrame, least_chars: int = LEAST_C
     return (
         packed.join(places, "key", "left").withColumn("lines", lines).withColumn("gaps", gaps)
         .select(
-            "row", F.array_join(F.when(F.size("gaps") == 1, F.col("lines")).otherwise(kept), "\n").alias("kept"),
+            row, F.array_join(F.when(F.size("gaps") == 1, F.col("lines")).otherwise(kept), "\n").alias("kept"),
             F.size("lines").cast("bigint").alias("n_lines"), (F.size("gaps") - 1).cast("bigint").alias("n_dropped"),
         )
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from barlake.llm.text import SPACES, byte_strings, map_texts, mix, slices, text_key, word_hashes
+from barlake.llm.text import SPACES, apart, byte_strings, map_texts, mix, slices, text_key, word_hashes
 
 #: A stretch repeats its period so many times at least, and has so many words at least.
 LEAST_TIMES, LEAST_WORDS = 4, 6
@@ -162,9 +162,8 @@ def collapsed(docs: DataFrame) -> DataFrame:
     own = repeating_stretches(docs).groupBy("key").agg(
         F.array_sort(F.collect_list(F.struct("start", "period", "length"))).alias("stretches")
     )
-    rows = docs.select(
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").cast("string").alias("text"), text_key("text").alias("key")
-    )
+    rest, row = apart(docs)
+    rows = docs.select(rest, "text", text_key("text").alias("key"))
 
     def setup():
         def find(texts: pa.Array, stretches: pa.Array) -> dict:
@@ -182,6 +181,6 @@ def collapsed(docs: DataFrame) -> DataFrame:
         return find
 
     joined = rows.join(own, "key", "left")
-    found = map_texts(joined, setup, StructType([StructField("kept", StringType())]), ["row", "stretches"], ["stretches"])
+    found = map_texts(joined, setup, StructType([StructField("kept", StringType())]), ["rest", "text", "stretches"], ["stretches"])
     none = F.array().cast(own.schema["stretches"].dataType)
-    return found.select("row.row", F.coalesce("row.stretches", none).alias("stretches"), "found.kept")
+    return found.select("row.*", "found.kept").select(row, F.coalesce("stretches", none).alias("stretches"), "kept")

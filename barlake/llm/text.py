@@ -36,6 +36,16 @@ def text_key(text: str) -> Column:
     return F.struct(F.xxhash64(text).alias("long"), F.hash(text).alias("short"))
 
 
+def apart(df: DataFrame) -> tuple[Column, Column]:
+    """The columns of ``df`` but ``text`` as a struct ``rest``, and ``df``'s whole rows from it and ``text``.
+
+    Rows can then be shuffled without holding their texts twice, whatever their other columns' names.
+    """
+    others = [F.col(f"`{c}`") for c in df.columns if c != "text"] or [F.lit(None).alias("none")]
+    rest = F.struct(*others).alias("rest")
+    return rest, F.struct(*[F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in df.columns]).alias("row")
+
+
 def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Row ranges of about ``SLICE_BYTES`` of text each, every row in one range."""
     sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
