@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 DAY_MICROS = 86_400_000_000
 HALF_DAY_MICROS = 43_200_000_000
 
-DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_ONLY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?"
-ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def _col(c) -> Column:
@@ -35,7 +35,7 @@ def parse_utc(text) -> Column:
     t = _col(text)
     with_zone = (
         F.when(t.rlike(DATE_ONLY), F.concat(t, F.lit("T00:00:00Z")))
-        .when(t.rlike(DATE_TIME + "$"), F.concat(t, F.lit("Z")))
+        .when(t.rlike(DATE_TIME + r"\z"), F.concat(t, F.lit("Z")))
         .when(t.rlike(DATE_TIME + ZONE), t)
     )
     return with_zone.try_cast("timestamp")

@@ -80,6 +80,26 @@ def provider_disagreement(latest: DataFrame) -> DataFrame:
         "symbol", "day", "tab_close", "json_close", (F.col("json_close") / F.col("tab_close")).alias("ratio"))
 
 
+def restatement_audit(daily: DataFrame, latest: DataFrame, low: float = 0.999, high: float = 1.001) -> DataFrame:
+    """Per symbol, the stored closes that the tabular feed now delivers differently.
+
+    ``ratio`` is the delivered close by the stored one; days with a ratio from ``low`` to ``high``
+    agree.  A history stored before a 2-for-1 split shows ratios near 0.5 up to the split.
+    """
+    def closes(bars: DataFrame, name: str) -> DataFrame:
+        usable = (F.col("close") > 0) & (F.col("close") < float("inf"))  # NaN is greater than any number
+        return bars.where(usable).select("symbol", "day", F.col("close").alias(name))
+
+    both = closes(daily, "stored").join(closes(latest.where(F.col("provider") == TABULAR_PROVIDER), "delivered"), ["symbol", "day"])
+    ratio = F.col("delivered") / F.col("stored")
+    differing = both.withColumn("ratio", F.when((ratio < low) | (ratio > high), ratio))
+    day = F.when(F.col("ratio").isNotNull(), F.col("day"))
+    return differing.groupBy("symbol").agg(
+        F.count("*").alias("days"), F.count("ratio").alias("differing"), F.min(day).alias("first_day"), F.max(day).alias("last_day"),
+        F.min("ratio").alias("min_ratio"), F.max("ratio").alias("max_ratio"),
+    )
+
+
 def corporate_actions(attempts: DataFrame, history: DataFrame) -> DataFrame:
     """Dividends and splits the tabular feed reports, per symbol and trading day."""
     status = feeds.tabular_status(attempts, history)

@@ -108,12 +108,22 @@ def tabular_stats(history: DataFrame) -> DataFrame:
 # JSON feed
 # --------------------------------------------------------------------------------------
 
-def _series(body: Column) -> Column:
+def _parsed(body: Column) -> Column:
+    """A body parsed as the first of two array elements; the second ends with a hash of the body.
+
+    Whatever follows a complete object in the body, even a bracket that closes the array, then
+    changes the number of elements or keeps the hash from standing in the second one.
+    """
+    end = F.concat(F.lit(',{"end":"'), F.xxhash64(body).cast("string"), F.lit('"}]'))
+    element = T.StructType([*schemas.JSON_ENVELOPE.fields, T.StructField("end", T.StringType())])
+    return F.from_json(F.concat(F.lit("["), body, end), T.ArrayType(element))
+
+
+def _series(body: Column, parsed: Column) -> Column:
     """The daily series map of a body; null unless the body is one complete JSON object."""
-    # As the only element of an array, an object followed by anything else doesn't parse.
-    alone = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(schemas.JSON_ENVELOPE))
-    whole = body.rlike(r"^[ \t\r\n]*\{") & (F.size(alone) == 1)
-    return F.when(whole, F.get(alone, F.lit(0))[schemas.DAILY_SERIES_KEY])
+    ended = F.get(parsed, F.lit(1))["end"] == F.xxhash64(body).cast("string")
+    whole = body.rlike(r"^[ \t\r\n]*\{") & (F.size(parsed) == 2) & ended
+    return F.when(whole, F.get(parsed, F.lit(0))[schemas.DAILY_SERIES_KEY])
 
 
 def _by_key_then_position(left: Column, right: Column) -> Column:
@@ -133,8 +143,8 @@ def parsed_bodies(payloads: DataFrame) -> DataFrame:
     per row however the optimizer places the expressions.
     """
     keys = ["request_id", "symbol", "received_at"]
-    bodies = distinct_bodies(payloads)
-    raw = bodies.select(*keys, F.map_entries(_series(F.col("body"))).alias("_raw"))
+    bodies = distinct_bodies(payloads).select(*keys, "body", _parsed(F.col("body")).alias("_parsed"))
+    raw = bodies.select(*keys, F.map_entries(_series(F.col("body"), F.col("_parsed"))).alias("_raw"))
     tagged = raw.select(*keys, F.array_sort(
         F.transform("_raw", lambda e, i: F.struct(e["key"].alias("key"), i.alias("idx"), e["value"].alias("value"))),
         _by_key_then_position,

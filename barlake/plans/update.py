@@ -5,25 +5,26 @@ For every logged run, in ascending order of the run's earliest request:
 1. its bars are ``fetch_bars`` (the winning provider's series after each request's range);
 2. each ``(run_id, symbol)`` series is validated; failing series are set aside whole and
    only passing series form the batch, so a null timestamp never reaches the lake;
-3. stored rows of each touched month that lie outside the symbol's new span (by trading
-   day) are carried into the batch, so a batch starting mid-month keeps the month's
-   earlier days;
-4. each touched ``(symbol, year, month)`` partition is replaced whole by dynamic
-   partition overwrite; every other partition stays exactly as stored.
-
-All runs' series are chosen and validated in one set-based job and landed once, partitioned
-by run, with three reports beside them (see ``read_report``).  The driver then loops over
-runs (a run is one invocation of the command, so their effects are sequential by nature),
-never over symbols or rows.  Each run's write set (batch plus carried-over rows) is staged
-in the job's state folder and replaces lake partitions in portions of whole symbols; a
-commit record per ``(run_id, symbol)`` follows each portion.  A restarted job skips
-committed symbols and re-applies the rest of a staged write set unchanged, so it finishes
-with the same lake as an uninterrupted one.
+3. each touched ``(symbol, year, month)`` partition is replaced, but keeps its stored rows
+   outside the symbol's new span (by trading day), so a batch starting mid-month keeps the
+   month's earlier days; every other partition stays exactly as stored.
+
+What this leaves of all runs is worked out at once: a row stays unless a later run touches its
+partition and covers its day.  So the job has no loop over runs, and each partition is written
+once however many runs touch it.
+
+The job may be called again and again while requests and answers arrive.  It keeps a digest of
+the requests and answers behind each landed series, and lands only what is new or has changed.
+Symbols with only newer runs go on from the stored lake.  Those with news for an older run are
+worked out again from the rows that the lake had before the job first touched them.  New
+partitions are staged, then swapped in by portions of whole symbols, each followed by a commit
+record; a restarted job goes on with the staged portions, so a stop never loses rows.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -42,24 +43,22 @@ class JobStopped(RuntimeError):
     """Raised when a job is stopped on request part-way (used to exercise restarts)."""
 
 
-COMMITS = T.StructType([
-    T.StructField("run_id", T.LongType()),
-    T.StructField("symbol", T.StringType()),
-])
+#: Symbols whose partitions were replaced for a landing; one with a null symbol ends it.
+COMMITS = "landing int, symbol string"
+#: What was landed for each run and symbol, and a digest of the requests and answers behind it.
+LANDINGS = "run_id bigint, symbol string, started_at timestamp, digest bigint, landing int, folder string"
+#: Runs that were taken back and aren't applied again.
+UNDONE = "run_id bigint"
 #: Fetched series as landed, each row with its series' first failure (null if it passes).
 SERIES = T.StructType([
     T.StructField("run_id", T.LongType()),
     T.StructField("provider", T.StringType()),
     *schemas.LAKE.fields,
     T.StructField("first_failure", T.StringType()),
+    T.StructField("landing", T.IntegerType()),
 ])
-#: A run's write set; a portion holds all rows of its symbols.
+#: New partitions; a portion holds all rows of its symbols.  Emptied partitions have a row without timestamp.
 STAGED = T.StructType([*schemas.LAKE.fields, T.StructField("portion", T.IntegerType())])
-#: Which folder holds the landed series of each run.
-LANDINGS = T.StructType([
-    T.StructField("run_id", T.LongType()),
-    T.StructField("folder", T.StringType()),
-])
 
 
 #: Symbols whose partitions are replaced together before they are recorded as committed.
@@ -120,7 +119,7 @@ def carry_over_months(batch: DataFrame, stored: DataFrame) -> DataFrame:
     return rows.where((day < F.col("lo")) | (day > F.col("hi"))).select(*schemas.LAKE_COLUMNS)
 
 
-def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read_log(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """A log kept as a table, empty before its first entry."""
     try:
         return spark.read.schema(schema).parquet(path)
@@ -128,55 +127,140 @@ def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         return spark.createDataFrame([], schema)
 
 
+def _landed(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The latest landing of each run and symbol."""
+    entry = F.max(F.struct("landing", "started_at", "digest", "folder")).alias("e")
+    return _read_log(spark, f"{state_dir}/landings", LANDINGS).groupBy("run_id", "symbol").agg(entry).select("run_id", "symbol", "e.*")
+
+
+def _landed_tables(spark: SparkSession, state_dir: str, name: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """A table that every landing has, all of them together."""
+    folders = _read_log(spark, f"{state_dir}/landings", LANDINGS).select("folder").distinct().collect()
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*[f"{r['folder']}/{name}" for r in folders])
+
+
 def read_report(spark: SparkSession, state_dir: str, name: str) -> DataFrame:
     """A report on all runs that the job with this ``state_dir`` has landed.
 
     ``attempt_log`` lists each provider tried and its outcome, ``failed_series`` the series
     that weren't stored with their first failure, and ``run_summary`` every requested symbol.
     """
-    folders = _read_log(spark, f"{state_dir}/landings", LANDINGS).select("folder").distinct().collect()
-    return spark.read.parquet(*[f"{r['folder']}/{name}" for r in folders])
-
-
-def _land_new_runs(spark: SparkSession, state_dir: str, runs: list[int], attempts: DataFrame, history: DataFrame,
-                   payloads: DataFrame, priority: DataFrame, base: DataFrame | None) -> dict[int, str]:
-    """Land the series of runs that have none yet, in one job, with reports; the folder of every run."""
-    log = f"{state_dir}/landings"
-    folders = {r["run_id"]: r["folder"] for r in _read_log(spark, log, LANDINGS).collect()}
-    new = [r for r in runs if r not in folders]
-    if not new:
-        return folders
-    folder = f"{state_dir}/batches/{uuid.uuid4().hex[:12]}"
-    chosen = spark.createDataFrame([(r, folder) for r in new], LANDINGS)
-    attempts = attempts.join(chosen, "run_id", "left_semi")
+    current = _landed(spark, state_dir).select("run_id", "symbol", "landing")
+    return _landed_tables(spark, state_dir, name).join(current, ["run_id", "symbol", "landing"], "left_semi").drop("landing")
+
+
+def read_calls(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Which runs and symbols each call of the job changed; calls without news have no rows."""
+    return _read_log(spark, f"{state_dir}/landings", LANDINGS).select(F.col("landing").alias("call"), "run_id", "symbol")
+
+
+def _digests(attempts: DataFrame, history: DataFrame, payloads: DataFrame) -> DataFrame:
+    """For each run and symbol, a digest of its requests and of how much of their answers has landed."""
+    requests = feeds.distinct_requests(attempts)
+    lines = history.select("request_id", "pos").distinct().groupBy("request_id").agg(F.count("*").alias("lines"))
+    bodies = payloads.select("request_id").distinct().withColumn("body", F.lit(True))
+    started = requests.groupBy("run_id").agg(F.min("requested_at").alias("started_at"))
+    answered = requests.join(lines, "request_id", "left").join(bodies, "request_id", "left").join(started, "run_id")
+    parts = F.xxhash64("request_id", "started_at", F.coalesce("lines", F.lit(0)), F.coalesce("body", F.lit(False)))
+    return answered.groupBy("run_id", "symbol", "started_at").agg(F.bit_xor(parts).alias("digest"))
+
+
+def _land_news(spark: SparkSession, state_dir: str, lake_root: str, attempts: DataFrame, history: DataFrame,
+               payloads: DataFrame, priority: DataFrame, base: DataFrame | None) -> None:
+    """Land the series, with reports, of all runs and symbols with new requests or answers."""
+    attempts = attempts.join(_read_log(spark, f"{state_dir}/undone", UNDONE), "run_id", "left_anti")
+    known = _landed(spark, state_dir).select("run_id", "symbol", F.col("digest").alias("landed"))
+    news = cut_lineage(
+        _digests(attempts, history, payloads).join(known, ["run_id", "symbol"], "left")
+        .where(~F.col("digest").eqNullSafe(F.col("landed"))).drop("landed")
+    )
+    if not news.head(1):
+        return
+    attempts = attempts.join(news, ["run_id", "symbol"], "left_semi")
     history, payloads = feeds.responses_to(attempts, history, payloads)
     status = feeds.materialized_status(attempts, history, payloads)
     fetched = selection.fetch_bars(attempts, history, payloads, priority, status=status)
-    (lake_io.partition_keys(quality.series_verdicts(fetched)).select(*SERIES.fieldNames())
-     .write.partitionBy("run_id").parquet(f"{folder}/series"))
+    _land(spark, state_dir, lake_root, news, quality.series_verdicts(fetched), base,
+          attempt_log=lambda series: selection.attempt_log(attempts, history, payloads, priority, status=status),
+          run_summary=lambda series: summarize(series, attempts))
+
+
+def _land(spark: SparkSession, state_dir: str, lake_root: str, news: DataFrame, series: DataFrame, base: DataFrame | None,
+          **reports: Callable[[DataFrame], DataFrame]) -> None:
+    """Land ``series`` as what is now known of the runs and symbols in ``news``.
+
+    Beside it go the touched partitions, and their rows from before the job first touched them.
+    """
+    log = f"{state_dir}/landings"
+    last = _read_log(spark, log, LANDINGS).agg(F.max("landing")).first()[0] or 0
+    landing, folder = F.lit(last + 1).cast("int").alias("landing"), f"{state_dir}/batches/{uuid.uuid4().hex[:12]}"
+    lake_io.partition_keys(series).select(*SERIES.fieldNames()[:-1], landing).write.parquet(f"{folder}/series")
     series = spark.read.schema(SERIES).parquet(f"{folder}/series")
-    if base is not None:
-        touched = series.where("first_failure IS NULL").select(*lake_io.LAKE_KEYS).distinct()
-        base.select(*schemas.LAKE_COLUMNS).join(touched, lake_io.LAKE_KEYS, "left_semi").write.parquet(f"{folder}/base")
-    summarize(series, attempts).write.parquet(f"{folder}/run_summary")
-    (spark.read.parquet(f"{folder}/run_summary").where("first_failure IS NOT NULL").select("run_id", "symbol", "provider", "first_failure")
-     .write.parquet(f"{folder}/failed_series"))
-    (selection.attempt_log(attempts, history, payloads, priority, status=status)
-     .write.parquet(f"{folder}/attempt_log"))
-    chosen.write.mode("append").parquet(log)
-    return folders | dict.fromkeys(new, folder)
-
-
-def _stage_run(spark: SparkSession, run_id: int, folder: str, stage: str, lake_root: str, has_base: bool,
-               symbols_per_commit: int) -> None:
-    """Write a run's batch and the stored rows it carries over to ``stage``, in portions of whole symbols."""
-    series = spark.read.schema(SERIES).parquet(f"{folder}/series").where(F.col("run_id") == run_id)
-    batch = series.where("first_failure IS NULL").select(*schemas.LAKE_COLUMNS)
-    base = spark.read.schema(schemas.LAKE).parquet(f"{folder}/base") if has_base else None
-    symbols = batch.agg(F.count_distinct("symbol")).first()[0]
-    portions = max(1, -(-symbols // symbols_per_commit))
-    rows = batch.unionByName(carry_over_months(batch, current_lake(spark, lake_root, base))).withColumn(
-        "portion", F.pmod(F.xxhash64("symbol"), F.lit(portions)).cast("int"))
+    series.where("first_failure IS NULL").select(*lake_io.LAKE_KEYS, landing).distinct().write.parquet(f"{folder}/touched")
+    touched = spark.read.parquet(f"{folder}/touched")
+    if last:
+        touched = touched.join(_landed_tables(spark, state_dir, "touched"), lake_io.LAKE_KEYS, "left_anti")
+    current_lake(spark, lake_root, base).join(touched, lake_io.LAKE_KEYS, "left_semi").write.parquet(f"{folder}/originals")
+    for name, report in reports.items():
+        report(series).withColumn("landing", landing).write.parquet(f"{folder}/{name}")
+    if "run_summary" in reports:
+        failed = spark.read.parquet(f"{folder}/run_summary").where("first_failure IS NOT NULL")
+        failed.select("run_id", "symbol", "provider", "first_failure", "landing").write.parquet(f"{folder}/failed_series")
+    news.select("run_id", "symbol", "started_at", "digest", landing, F.lit(folder).alias("folder")).write.mode("append").parquet(log)
+
+
+def remaining_rows(stored: DataFrame, series: DataFrame) -> DataFrame:
+    """What runs leave of ``stored`` rows and of their own ``series``, all taken in the order of ``turn``.
+
+    A row stays unless a later run has rows in its partition and the symbol's span there, by
+    trading day, covers the row's day.  Spans that a later one of the same start covers are dropped
+    first, so a partition's list stays short however many runs reach back to the same first day.
+    """
+    keys, day = lake_io.LAKE_KEYS, time.trading_day("timestamp")
+    spans = series.groupBy("turn", "symbol").agg(F.min(day).alias("lo"), F.max(day).alias("hi"))
+    touches = series.select("turn", *keys).distinct().join(spans, ["turn", "symbol"])
+    later = Window.partitionBy(*keys, "lo").orderBy(F.col("turn").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    lists = (
+        touches.withColumn("covered", F.max("hi").over(later)).where("covered IS NULL OR hi > covered")
+        .groupBy(*keys).agg(F.collect_list(F.struct("turn", "lo", "hi")).alias("touches"))
+    )
+    first = F.lit(None).cast(series.schema["turn"].dataType).alias("turn")
+    rows = stored.select(*schemas.LAKE_COLUMNS, first).unionByName(series.select(*schemas.LAKE_COLUMNS, "turn"))
+    replaced = F.exists("touches", lambda t: (F.col("turn").isNull() | (t.turn > F.col("turn"))) & day.between(t.lo, t.hi))
+    return rows.join(lists, keys, "left").where(~F.coalesce(replaced, F.lit(False))).select(*schemas.LAKE_COLUMNS)
+
+
+def _stage(spark: SparkSession, state_dir: str, lake_root: str, landing: int, stage: str, base: DataFrame | None,
+           symbols_per_commit: int) -> None:
+    """Write the partitions that a landing changes to ``stage``, in portions of whole symbols."""
+    turn = F.struct("started_at", "run_id").alias("turn")
+    landed = cut_lineage(_landed(spark, state_dir).select("run_id", "symbol", "landing", turn))
+    before = _read_log(spark, f"{state_dir}/landings", LANDINGS).where(F.col("landing") < landing)
+    reached = before.groupBy("symbol").agg(F.max(F.struct("started_at", "run_id")).alias("reached"))
+    new = landed.where(F.col("landing") == landing).groupBy("symbol").agg(F.min("turn").alias("next"))
+    # Symbols with news for a run that isn't later than all landed before are worked out from the start.
+    symbols = cut_lineage(new.join(reached, "symbol", "left").select("symbol", F.coalesce(F.col("next") <= F.col("reached"), F.lit(False)).alias("again")))
+    number, repeated = symbols.agg(F.count("*"), F.count_if("again")).first()
+    again = symbols.where("again").select("symbol")
+
+    touched = _landed_tables(spark, state_dir, "touched")
+    own = touched.where(F.col("landing") == landing).select(*lake_io.LAKE_KEYS)
+    series = _landed_tables(spark, state_dir, "series", SERIES).where("first_failure IS NULL")
+    added, stored = series.where(F.col("landing") == landing), current_lake(spark, lake_root, base)
+    if repeated:
+        own = own.unionByName(touched.join(again, "symbol", "left_semi").select(*lake_io.LAKE_KEYS))
+        added = added.join(again, "symbol", "left_anti").unionByName(series.join(again, "symbol", "left_semi"))
+        originals = _landed_tables(spark, state_dir, "originals", schemas.LAKE)
+        stored = stored.join(again, "symbol", "left_anti").unionByName(originals.join(again, "symbol", "left_semi"))
+    own = own.distinct()
+    added = added.join(landed, ["run_id", "symbol", "landing"])
+    rows = remaining_rows(stored.join(own, lake_io.LAKE_KEYS, "left_semi"), added)
+    if repeated:
+        rows = cut_lineage(rows)
+        rows = rows.unionByName(lake_io.emptied(own.join(rows, lake_io.LAKE_KEYS, "left_anti")))
+    portions = max(1, -(-number // symbols_per_commit))
+    rows = rows.withColumn("portion", F.pmod(F.xxhash64("symbol"), F.lit(portions)).cast("int"))
     if portions > 1:  # a writing task then holds few portions
         rows = rows.repartitionByRange("portion", "symbol")
     rows.write.mode("overwrite").partitionBy("portion").parquet(stage)
@@ -187,18 +271,44 @@ def current_lake(spark: SparkSession, lake_root: str, base: DataFrame | None = N
 
     With ``base`` (stored lake rows given as a table), a partition present under the root
     replaces the base's rows of that partition; every other partition is read from the
-    base as stored.  Every partition the job writes holds at least its batch rows, so the
-    partitions present under the root are exactly the replaced ones.
+    base as stored.
     """
     try:
-        stored = lake_io.read_root(spark, lake_root)
+        stored = lake_io.stored_rows(spark, lake_root)
         stored.schema
     except AnalysisException:
         stored = spark.createDataFrame([], schemas.LAKE)
+    bars = stored.where("timestamp IS NOT NULL")
     if base is None:
-        return stored
+        return bars
     replaced = stored.select("symbol", "year", "month").distinct()
-    return stored.unionByName(base.select(*schemas.LAKE_COLUMNS).join(replaced, ["symbol", "year", "month"], "left_anti"))
+    return bars.unionByName(base.select(*schemas.LAKE_COLUMNS).join(replaced, ["symbol", "year", "month"], "left_anti"))
+
+
+def _apply(spark: SparkSession, lake_root: str, state_dir: str, base: DataFrame | None, symbols_per_commit: int,
+           stop_after_commits: int | None) -> None:
+    """Bring the latest landing into the lake, or what a stopped job left of it."""
+    log = f"{state_dir}/commits"
+    landing = _read_log(spark, f"{state_dir}/landings", LANDINGS).agg(F.max("landing")).first()[0]
+    committed = _read_log(spark, log, COMMITS).where(F.col("landing") == landing).select("symbol")
+    if landing is None or committed.where("symbol IS NULL").head(1):
+        return
+    # The staged rows are the redo log: once complete they are applied as they are, so a stop
+    # while partitions are being swapped never loses rows.
+    stage = f"{state_dir}/stage/{landing}"
+    if not path_exists(spark, f"{stage}/_SUCCESS"):
+        _stage(spark, state_dir, lake_root, landing, stage, base, symbols_per_commit)
+    staged = spark.read.schema(STAGED).parquet(stage).join(committed, "symbol", "left_anti")
+    commits = 0
+    for portion in sorted(r["portion"] for r in staged.select("portion").distinct().collect()):
+        rows = staged.where(F.col("portion") == portion)
+        lake_io.write_partitions(rows.where("timestamp IS NOT NULL"), lake_root, emptied=rows.where("timestamp IS NULL"))
+        done = rows.select(F.lit(landing).alias("landing"), "symbol").distinct()
+        done.coalesce(1).write.mode("append").parquet(log)
+        commits += 1
+        if commits == stop_after_commits:
+            raise JobStopped(f"stopped after {commits} commits")
+    spark.createDataFrame([(landing, None)], COMMITS).write.mode("append").parquet(log)
 
 
 def update_lake(spark: SparkSession, lake_root: str, state_dir: str, attempts: DataFrame,
@@ -211,48 +321,43 @@ def update_lake(spark: SparkSession, lake_root: str, state_dir: str, attempts: D
     then written under ``lake_root`` and untouched months stay in the base, so starting
     from a lake delivered as one table needs no copy of it (see ``current_lake``).
 
-    ``state_dir`` keeps the landed series, each run's staged write set and the commit log:
-    one row per committed run and symbol, and one with a null symbol once the run is done.
-    A call with the same ``state_dir`` lands and applies only runs that it doesn't hold,
-    goes on with a run that was stopped without rewriting its committed symbols, and writes
-    nothing for a finished job.  ``stop_after_commits`` stops the job (raising
-    ``JobStopped``) after so many portions of ``symbols_per_commit`` symbols or so.
+    ``state_dir`` keeps the landed series, staged partitions and commits.  After any number of
+    calls with the same ``state_dir`` the lake is that of one call with everything seen so far,
+    also if requests or answers were added to a run that had been applied.  A call without news
+    writes nothing.  ``stop_after_commits`` stops the job (raising ``JobStopped``) after so many
+    portions of ``symbols_per_commit`` symbols or so; the next call goes on from there.
 
-    ``read_report`` gives each run's attempt log, failed series and summary.
+    ``read_report`` gives each run's attempt log, failed series and summary, and ``read_calls``
+    what each call changed.
     """
     prepare_parquet_writes(spark)
-    log = f"{state_dir}/commits"
-    runs = ordered_runs(attempts)
-    folders = _land_new_runs(spark, state_dir, runs, attempts, history, payloads, priority, base)
-    begun = {r["run_id"]: r["done"] for r in _read_log(spark, log, COMMITS).groupBy("run_id").agg(
-        F.bool_or(F.col("symbol").isNull()).alias("done")).collect()}
-    commits = 0
-    for run_id in runs:
-        if begun.get(run_id):
-            continue
-        # The staged write set is the run's redo log: once landed it is re-applied as is,
-        # so a stop while partitions are being swapped never loses carried-over rows.
-        stage = f"{state_dir}/stage/run_id={run_id}"
-        if not path_exists(spark, f"{stage}/_SUCCESS"):
-            _stage_run(spark, run_id, folders[run_id], stage, lake_root, base is not None, symbols_per_commit)
-        staged = spark.read.schema(STAGED).parquet(stage)
-        if run_id in begun:
-            committed = _read_log(spark, log, COMMITS).where(F.col("run_id") == run_id).select("symbol")
-            staged = staged.join(committed, "symbol", "left_anti")
-        finished = spark.createDataFrame([(run_id, None)], COMMITS)
-        portions = sorted(r["portion"] for r in staged.select("portion").distinct().collect())
-        for portion in portions:
-            rows = staged.where(F.col("portion") == portion)
-            lake_io.write_partitions(rows, lake_root)
-            committed = rows.select(F.lit(run_id).cast("long").alias("run_id"), "symbol").distinct()
-            if portion == portions[-1]:
-                committed = committed.unionByName(finished)
-            committed.coalesce(1).write.mode("append").parquet(log)
-            commits += 1
-            if commits == stop_after_commits:
-                raise JobStopped(f"stopped after {commits} commits")
-        if not portions:
-            finished.write.mode("append").parquet(log)
+    apply = (lake_root, state_dir, base, symbols_per_commit)
+    _apply(spark, *apply, None)
+    _land_news(spark, state_dir, lake_root, attempts, history, payloads, priority, base)
+    _apply(spark, *apply, stop_after_commits)
+    return current_lake(spark, lake_root, base)
+
+
+def undo_run(spark: SparkSession, lake_root: str, state_dir: str, run_id: int, base: DataFrame | None = None,
+             symbols_per_commit: int = SYMBOLS_PER_COMMIT) -> DataFrame:
+    """Take a run back out of the lake, as if it had never been made; return the lake.
+
+    Only symbols that the run stored are written again.  The run is remembered, so later calls of
+    ``update_lake`` don't apply it.
+    """
+    apply = (spark, lake_root, state_dir, base, symbols_per_commit, None)
+    _apply(*apply)
+    undone = f"{state_dir}/undone"
+    if not _read_log(spark, undone, UNDONE).where(F.col("run_id") == run_id).head(1):
+        landed = _landed(spark, state_dir).where(F.col("run_id") == run_id)
+        if landed.head(1):
+            stored = read_report(spark, state_dir, "run_summary").where("stored").select("run_id", "symbol")
+            taken_back = cut_lineage(landed.join(stored, ["run_id", "symbol"], "left_semi").select("run_id", "symbol", "started_at", F.lit(0).alias("digest")))
+            nothing = {n: _landed_tables(spark, state_dir, n).drop("landing").limit(0) for n in ("attempt_log", "run_summary")}
+            _land(spark, state_dir, lake_root, taken_back, _landed_tables(spark, state_dir, "series", SERIES).limit(0), base,
+                  **{name: lambda _, empty=empty: empty for name, empty in nothing.items()})
+        spark.createDataFrame([(run_id,)], UNDONE).write.mode("append").parquet(undone)
+    _apply(*apply)
     return current_lake(spark, lake_root, base)
 
 
@@ -296,6 +401,27 @@ def summarize(series: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def update_report(fetched: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per run: when it started, its requests, its symbols by outcome, and what it delivered.
+
+    ``bars`` and ``partitions`` count the stored symbols' own series, not rows carried over.
+    """
+    verdicts = quality.series_verdicts(fetched)
+    outcome = summarize(verdicts, attempts).groupBy("run_id").agg(
+        F.count("*").alias("symbols"), F.count_if("stored").alias("stored"), F.count_if(F.col("provider").isNull()).alias("unresolved"),
+        F.count_if(F.col("first_failure").isNotNull()).alias("failed"), F.sum(F.when(F.col("stored"), F.col("bars")).otherwise(0)).alias("bars"),
+    )
+    written = lake_io.partition_keys(verdicts.where("first_failure IS NULL")).groupBy("run_id", *lake_io.LAKE_KEYS).agg(F.count("*"))
+    asked = feeds.distinct_requests(attempts).groupBy("run_id").agg(F.min("requested_at").alias("started_at"), F.count("*").alias("requests"))
+    return (
+        asked.join(outcome, "run_id").join(written.groupBy("run_id").agg(F.count("*").alias("partitions")), "run_id", "left")
+        .select(
+            "run_id", "started_at", "requests", "symbols", "stored", "unresolved", "failed", "bars",
+            F.coalesce("partitions", F.lit(0)).cast("long").alias("partitions"),
+        )
+    )
+
+
 def run_update(spark: SparkSession, tickers: DataFrame, priority: DataFrame, transport, lake_root: str,
                state_dir: str, run_id: int, run_date: str, base: DataFrame | None = None,
                start: str = DEFAULT_START, max_attempts: int = acquire.DEFAULT_MAX_ATTEMPTS,

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from barlake import schemas
 from barlake.functions import time
-from barlake.operators import anomalies, deliveries, feeds, quality, selection, series, sketches
-from barlake.plans import acquire, update
+from barlake.operators import anomalies, calendars, changes, deliveries, feeds, performance, quality, selection, series, sketches
+from barlake.plans import acquire, mending, update
 from barlake.session import fresh_dir
 from barlake.sources import lake as lake_io
 from barlake.sources import landing as L
@@ -261,6 +261,32 @@ def bar_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     return anomalies.bar_anomaly_scores(Inputs(spark, root).lake)
 
 
+def lake_gap_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The requests that would fill the weekday gaps of each stored history."""
+    return calendars.lake_gap_requests(Inputs(spark, root).lake)
+
+
+def exchange_holidays(spark: SparkSession, root: str) -> DataFrame:
+    """Weekdays on which each exchange was closed, as most of its active symbols have no bar."""
+    i = Inputs(spark, root)
+    return calendars.exchange_holidays(i.lake, i.tickers)
+
+
+def correlated_peers(spark: SparkSession, root: str) -> DataFrame:
+    """For each symbol, the five others on its exchange with the most similar daily returns in 2025."""
+    return performance.correlated_peers(daily_returns(spark, root), Inputs(spark, root).tickers)
+
+
+def momentum_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How last year's winning and losing stocks did a month later, month by month."""
+    return performance.momentum_backtest(_daily(spark, root), Inputs(spark, root).tickers)
+
+
+def risk_report(spark: SparkSession, root: str) -> DataFrame:
+    """Volatility, deepest fall and beta of every stored symbol in 2025."""
+    return performance.risk_report(daily_returns(spark, root), Inputs(spark, root).tickers)
+
+
 # --------------------------------------------------------------------------------------
 # Delivery views
 # --------------------------------------------------------------------------------------
@@ -286,6 +312,25 @@ def corporate_actions(spark: SparkSession, root: str) -> DataFrame:
     return deliveries.corporate_actions(i.attempts, i.history)
 
 
+def total_return_index(spark: SparkSession, root: str) -> DataFrame:
+    """Each symbol's growth with dividends reinvested."""
+    i = Inputs(spark, root)
+    status = feeds.materialized_status(*i.feeds())
+    latest = deliveries.latest_delivery(*i.feeds(), status=status)
+    return performance.total_return_index(latest, deliveries.corporate_actions(i.attempts, i.history))
+
+
+def bar_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version a provider has delivered of each daily bar, and when it was current."""
+    return changes.bar_versions(deliveries.landed_bars(*Inputs(spark, root).feeds()))
+
+
+def restatement_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per symbol, the stored closes that differ from what the primary provider delivers now."""
+    i = Inputs(spark, root)
+    return deliveries.restatement_audit(_daily(spark, root), deliveries.latest_delivery(*i.feeds()))
+
+
 def status_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Request outcomes per provider and month."""
     return deliveries.status_breakdown(feeds.response_status(*Inputs(spark, root).feeds()))
@@ -363,9 +408,10 @@ def compact_lake(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_lake(spark: SparkSession, root: str) -> DataFrame:
-    """Stored rows of all symbols from 2024-11-01T00:00Z (inclusive) to 2025-03-01T00:00Z."""
-    return lake_io.read_lake(spark, L.table_path(root, "lake_bars"), None,
-                             "2024-11-01T00:00:00Z", "2025-03-01T00:00:00Z")
+    """Stored rows of all symbols from 2024-11-01T00:00Z (inclusive) to 2025-03-01T00:00Z, opening only their months."""
+    stored = fresh_dir(spark, "read_lake")
+    lake_io.store_as_is(Inputs(spark, root).lake, stored)
+    return lake_io.read_lake(spark, stored, None, "2024-11-01T00:00:00Z", "2025-03-01T00:00:00Z")
 
 
 def lake_inventory(spark: SparkSession, root: str) -> DataFrame:
@@ -442,6 +488,52 @@ def update_one_symbol(spark: SparkSession, root: str, symbol: str = "^QZXVW") ->
     return _update(spark, i, i.attempts.where(chosen), i.lake.where(chosen))
 
 
+def lake_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The stored rows that the update command over every logged run removed and added."""
+    i = Inputs(spark, root)
+    return changes.lake_changes(i.lake, update_run(spark, root))
+
+
+def _moment(attempts: DataFrame, run_id: int) -> DataFrame:
+    times = attempts.where(F.col("run_id") == run_id).agg(F.min(F.unix_micros("requested_at")).alias("a"), F.max(F.unix_micros("requested_at")).alias("b"))
+    return times.select(F.floor((F.col("a") + F.col("b")) / 2).cast("long")).first()[0]
+
+
+def update_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The update command called three times while requests and answers arrive.
+
+    The first two calls come in the middle of the first and of the last run.
+    """
+    i = Inputs(spark, root)
+    work, runs = fresh_dir(spark, "update"), update.ordered_runs(i.attempts)
+    calls = [F.timestamp_micros(F.lit(_moment(i.attempts, run))) for run in dict.fromkeys([*runs[:1], *runs[-1:]])]
+    for now in [*calls, None]:
+        seen = [t if now is None else t.where(F.col(c) < now) for t, c in zip(i.feeds(), ("requested_at", "landed_at", "received_at"))]
+        lake = update.update_lake(spark, f"{work}/lake", f"{work}/state", *seen, i.priority, base=i.lake)
+    return lake
+
+
+def undo_run(spark: SparkSession, root: str, run_id: int | None = None) -> DataFrame:
+    """The lake after every logged run, and with one run taken back out: the first unless given."""
+    i = Inputs(spark, root)
+    work, runs = fresh_dir(spark, "update"), update.ordered_runs(i.attempts)
+    lake = update.update_lake(spark, f"{work}/lake", f"{work}/state", *i.feeds(), i.priority, base=i.lake)
+    chosen = run_id if run_id is not None else next(iter(runs), None)
+    return lake if chosen is None else update.undo_run(spark, f"{work}/lake", f"{work}/state", chosen, base=i.lake)
+
+
+def backfill_period(spark: SparkSession, root: str, start: str = "2025-10-01", end: str = "2026-04-01") -> DataFrame:
+    """The lake with trading days from ``start`` to before ``end`` refilled from all answers so far."""
+    i = Inputs(spark, root)
+    return mending.backfill_period(spark, fresh_dir(spark, "backfill"), deliveries.latest_delivery(*i.feeds()), i.priority, start, end, base=i.lake)[0]
+
+
+def repair_lake(spark: SparkSession, root: str) -> DataFrame:
+    """The lake with every stored history mended that fails validation."""
+    i = Inputs(spark, root)
+    return mending.repair_lake(spark, fresh_dir(spark, "repair"), deliveries.latest_delivery(*i.feeds()), base=i.lake)[0]
+
+
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per run and requested symbol: provider, bars, span, first failure, stored."""
     i = Inputs(spark, root)
@@ -449,6 +541,12 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return update.run_summary(fetched, i.attempts)
 
 
+def update_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per run: its symbols by outcome, and the bars and lake months that it delivered."""
+    i = Inputs(spark, root)
+    return update.update_report(selection.fetch_bars(i.attempts, i.history, i.payloads, i.priority), i.attempts)
+
+
 def plan_requests(spark: SparkSession, root: str, run_date: str = "2027-01-04") -> DataFrame:
     """The request table of a new update run over the whole universe."""
     i = Inputs(spark, root)

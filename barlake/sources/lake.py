@@ -21,9 +21,11 @@ from pyspark.sql import types as T
 
 from barlake import schemas
 from barlake.functions import time
-from barlake.session import prepare_parquet_writes
+from barlake.session import path_exists, prepare_parquet_writes
 
 LAKE_KEYS = ["symbol", "year", "month"]
+#: The table, beside the partitions, of those that hold bars of other months.
+MISFILED = "_misfiled"
 
 
 def partition_keys(bars: DataFrame) -> DataFrame:
@@ -43,18 +45,29 @@ def _refuse_null_keys(bars: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def emptied(partitions: DataFrame) -> DataFrame:
+    """A row without timestamp for each of ``partitions``, which stands for a partition without bars.
+
+    Replacing a partition needs a row; readers of the lake leave these out.
+    """
+    return partitions.select(*[F.col(f.name) if f.name in LAKE_KEYS else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.LAKE.fields])
+
+
 def write_partitions(bars: DataFrame, root: str, keys: list[str] | None = None,
-                     write_tasks: int | None = None) -> None:
+                     write_tasks: int | None = None, emptied: DataFrame | None = None) -> None:
     """Write ``bars`` (already carrying its partition columns) replacing only the partitions present.
 
     Rows are hash-partitioned by the partition keys so that each partition is written by
-    one task as one file, then sorted by timestamp within the file.
+    one task as one file, then sorted by timestamp within the file.  ``emptied`` names partitions
+    that have no bars any more (see the function ``emptied``).
     """
     keys = keys or LAKE_KEYS
     spark = bars.sparkSession
     prepare_parquet_writes(spark)
     cols = schemas.BAR_COLUMNS + [k for k in keys if k not in schemas.BAR_COLUMNS]
     out = _refuse_null_keys(bars.select(*cols), keys)
+    if emptied is not None:
+        out = out.unionByName(emptied.select(*cols))
     # An explicit count keeps adaptive execution from folding the write into a few tasks:
     # every write task opens one file per partition it holds, so writers must stay parallel.
     tasks = write_tasks or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
@@ -67,6 +80,22 @@ def write_partitions(bars: DataFrame, root: str, keys: list[str] | None = None,
         .parquet(root))
 
 
+def _month_of(timestamp: str):
+    return F.year(time.utc_date(timestamp)) * 12 + F.month(time.utc_date(timestamp)) - 1
+
+
+def record_misfiled(rows: DataFrame, root: str) -> None:
+    """Note the partitions of ``rows`` that hold bars of other months, for ``read_lake``.
+
+    To be called before the rows are written, so that a stop between the two can't hide a bar.
+    Entries are only added: one that no longer holds costs a look at its partition, nothing else.
+    """
+    index = f"{root}/{MISFILED}"
+    filed = F.coalesce(_month_number("year", "month") == _month_of("timestamp"), F.lit(False))
+    spans = rows.where(~filed & F.col("timestamp").isNotNull()).groupBy(*LAKE_KEYS).agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+    spans.write.mode("append").parquet(index)
+
+
 def write_lake(bars: DataFrame, root: str) -> None:
     """Write bars to the lake with partition keys from their UTC instants.
 
@@ -83,7 +112,11 @@ def write_lake(bars: DataFrame, root: str) -> None:
 
 
 def store_as_is(lake_rows: DataFrame, root: str) -> None:
-    """Write lake rows under the partition strings they already carry (an existing lake's copy)."""
+    """Write lake rows under the partition strings they already carry (an existing lake's copy).
+
+    ``read_lake`` can then prune by month, whatever the strings say.
+    """
+    record_misfiled(lake_rows, root)
     write_partitions(lake_rows.select(*schemas.LAKE_COLUMNS), root)
 
 
@@ -99,11 +132,11 @@ def read_lake(spark: SparkSession, root: str, symbols: list[str] | None = None,
               nanosecond_files: bool = False) -> DataFrame:
     """Read the lake (or a flat copy of it) for ``symbols`` and instants in ``[start, end)``.
 
-    The symbol filter prunes partitions before any file is opened, and the timestamp filter
-    is pushed to the Parquet reader, so rows are found whatever month they are filed under.
-    For a lake whose inventory shows no row filed more than ``margin_months`` away from its
-    own month, passing that number also prunes by the month partitions; partition strings
-    that are not plain numbers are always scanned.
+    The symbol filter prunes partitions before any file is opened, and the timestamp filter is
+    pushed to the Parquet reader.  If the lake's writer has kept a table of misfiled bars (see
+    ``store_as_is``), only the months of the range are opened, and others that hold bars of it.
+    Without that table every month is, so rows are found whatever month they are filed under, unless
+    ``margin_months`` says how far from its own month a row may be filed.
 
     ``nanosecond_files`` reads a lake whose files store ``timestamp`` as nanoseconds since
     the epoch (as pandas writes it): the column is read as an integer and converted to a
@@ -115,23 +148,37 @@ def read_lake(spark: SparkSession, root: str, symbols: list[str] | None = None,
         df = raw.withColumn("timestamp", F.timestamp_micros(F.floor(F.col("timestamp") / 1000).cast("long")))
         df = df.select(*schemas.LAKE_COLUMNS)
     else:
-        df = spark.read.schema(schemas.LAKE).parquet(root).select(*schemas.LAKE_COLUMNS)
+        df = read_root(spark, root)
     if symbols is not None:
         df = df.where(F.col("symbol").isin(list(symbols)))
-    month_no = _month_number("year", "month")
-    if start is not None:
-        lo = _utc_instant(start)
-        first = lo.year * 12 + lo.month - 1
-        if margin_months is not None:
-            df = df.where(F.coalesce(month_no >= F.lit(first - margin_months), F.lit(True)))
-        df = df.where(F.col("timestamp") >= F.lit(lo))
-    if end is not None:
-        hi = _utc_instant(end)
-        last = hi.year * 12 + hi.month - 1
-        if margin_months is not None:
-            df = df.where(F.coalesce(month_no <= F.lit(last + margin_months), F.lit(True)))
-        df = df.where(F.col("timestamp") < F.lit(hi))
-    return df
+    low, high = (None if t is None else _utc_instant(t) for t in (start, end))
+    if low is not None:
+        df = df.where(F.col("timestamp") >= F.lit(low))
+    if high is not None:
+        df = df.where(F.col("timestamp") < F.lit(high))
+    index = f"{root}/{MISFILED}"
+    indexed = (low is not None or high is not None) and path_exists(spark, index)
+    if not indexed and margin_months is None:
+        return df
+    margin = 0 if indexed else margin_months
+    month, inside = _month_number("year", "month"), F.lit(True)
+    if low is not None:
+        inside &= month >= low.year * 12 + low.month - 1 - margin
+    if high is not None:
+        inside &= month <= high.year * 12 + high.month - 1 + margin
+    if not indexed:
+        return df.where(F.coalesce(inside, F.lit(True)))
+    inside = F.coalesce(inside, F.lit(False))
+    spans = spark.read.schema("symbol string, year string, month string, first timestamp, last timestamp").parquet(index)
+    if low is not None:
+        spans = spans.where(F.col("last") >= F.lit(low))
+    if high is not None:
+        spans = spans.where(F.col("first") < F.lit(high))
+    elsewhere = spans.where(~inside).select(*LAKE_KEYS).distinct()
+    if not elsewhere.head(1):
+        return df.where(inside)
+    # The join prunes partitions too, while it runs.
+    return df.where(inside).unionByName(df.where(~inside).join(elsewhere, LAKE_KEYS, "left_semi").select(*df.columns))
 
 
 def _utc_instant(text: str) -> datetime:
@@ -158,11 +205,16 @@ def compact_lake(lake_rows: DataFrame, root: str) -> None:
     write_partitions(rows, root, keys=["symbol", "year"])
 
 
-def read_root(spark: SparkSession, root: str) -> DataFrame:
-    """Every row of a lake root, lake columns in canonical order."""
+def stored_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of a lake root, also those that stand for emptied partitions."""
     return spark.read.schema(schemas.LAKE).parquet(root).select(*schemas.LAKE_COLUMNS)
 
 
+def read_root(spark: SparkSession, root: str) -> DataFrame:
+    """Every bar of a lake root, lake columns in canonical order."""
+    return stored_rows(spark, root).where("timestamp IS NOT NULL")
+
+
 def read_compacted(spark: SparkSession, root: str) -> DataFrame:
     """Every row of a symbol-and-year lake root."""
     fields = [f for f in schemas.LAKE.fields if f.name != "month"]

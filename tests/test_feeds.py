@@ -161,3 +161,11 @@ def test_a_body_is_one_complete_object(spark):
     a = h.attempts(spark, [(i, 1, "A", "alpha_vantage", None, None, REQ_AT, None) for i in bodies])
     status = {r["request_id"]: r["status"] for r in feeds.json_status(a, h.payloads(spark, [(i, "A", b) for i, b in bodies.items()])).collect()}
     assert status == {1: "ok", 2: "bad_envelope", 3: "bad_envelope", 4: "bad_envelope", 5: "bad_envelope", 6: "bad_value"}
+
+
+@pytest.mark.parametrize("after, whole", [
+    ("", True), (" \n", True), ("]", False), ("] junk", False), ("],[{}", False), ("}", False), (",{}", False), (',{"end":"1"}]', False), ("x", False),
+])
+def test_nothing_but_white_space_follows_a_body(spark, after, whole):
+    body = h.series_body({"2024-01-02": h.day_entry()}) + after
+    assert feeds.explode_series(h.payloads(spark, [(1, "A", body)])).count() == whole

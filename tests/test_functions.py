@@ -19,6 +19,9 @@ DATES = [
     ("31/12/2025", None, True),
     ("20240102", None, True),
     ("", None, True),
+    ("2024-01-02\n", None, True),
+    ("2024-01-02 00:00:00Z\n", None, True),
+    ("2024-01-02 00:00:00\n", None, True),
     (None, None, False),
 ]
 
@@ -68,6 +71,12 @@ def test_measure_texts(spark):
     assert by["12.5"]["i"] is None
 
 
+def test_a_line_end_is_no_part_of_a_number(spark):
+    df = spark.createDataFrame([("12\n",), ("12 ",), ("12",)], "t string")
+    got = df.select(measures.decimal_or_null("t"), measures.integer_or_null("t")).collect()
+    assert [tuple(r) for r in got] == [(None, None), (None, None), (12.0, 12)]
+
+
 def test_below_zero_edges(spark):
     df = spark.createDataFrame([(0.0,), (-0.0,), (None,), (float("nan"),), (-1.0,)], "x double")
     assert [r[0] for r in df.select(measures.below_zero("x")).collect()] == [False, False, False, False, True]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barlake import schemas
 from barlake.plans import update
 from barlake.sources import lake as lake_io
+from barlake.sources import takeover
 from tests import helpers as h
 
 SYMBOLS = ["0700", "^GSPC", "EURUSD=X", "BRK/B", "004217"]
@@ -80,6 +81,55 @@ def test_read_lake_prunes_partitions(spark, tmp_dir):
     assert "try_cast(year" in plan.split("PartitionFilters: [")[1].split("PushedFilters")[0]
 
 
+def test_months_outside_the_range_are_not_opened(spark, tmp_dir):
+    root = f"{tmp_dir}/lake"
+    rows = [("A", f"2024-{m:02d}-10T05:00:00Z", 1.0, 1.0, 1.0, float(m), 1) for m in range(1, 13)]
+    rows += [("A", "2024-06-11T05:00:00Z", 1.0, 1.0, 1.0, 20.0, 1, "2024", "09"),
+             ("A", "2024-06-12T05:00:00Z", 1.0, 1.0, 1.0, 21.0, 1, "unknown", "06"),
+             ("A", "2024-06-13T05:00:00Z", 1.0, 1.0, 1.0, 22.0, 1, "2024.0", "6.0")]
+    lake_io.store_as_is(h.lake_rows(spark, rows), root)
+    for month in ("01", "03", "08", "12"):
+        for path in _files(f"{root}/symbol=A/year=2024/month={month}"):
+            with open(path, "wb") as f:
+                f.write(b"not a Parquet file")
+    asked = lake_io.read_lake(spark, root, None, "2024-05-01T00:00:00Z", "2024-07-01T00:00:00Z")
+    assert sorted(r["close"] for r in asked.collect()) == [5.0, 6.0, 20.0, 21.0, 22.0]
+    with pytest.raises(Exception):
+        lake_io.read_lake(spark, root, None, "2024-08-01T00:00:00Z").collect()
+
+
+def test_an_emptied_month_has_no_bars(spark, tmp_dir):
+    root = f"{tmp_dir}/lake"
+    rows = h.lake_rows(spark, [("A", "2024-01-05T05:00:00Z", 1.0, 1.0, 1.0, 1.0, 1), ("B", "2024-01-05T05:00:00Z", 1.0, 1.0, 1.0, 1.0, 1)])
+    lake_io.store_as_is(rows, root)
+    lake_io.write_partitions(rows.limit(0), root, emptied=lake_io.emptied(rows.where("symbol = 'A'")))
+    assert {r["symbol"] for r in lake_io.read_root(spark, root).collect()} == {"B"}
+    assert {r["symbol"] for r in lake_io.read_lake(spark, root).collect()} == {"B"}
+
+
+def test_take_over_files_of_differing_types(spark, tmp_dir):
+    import pandas as pd
+
+    times = pd.to_datetime(["2024-01-05 05:00:00.000001", "2024-01-08 05:00"], format="ISO8601")
+    prices = {"open": [1.0, 2.0], "high": [1.0, None], "low": [1.0, 2.0], "close": [1.0, 2.0], "year": "2024.0", "month": "1.0"}
+    files = {
+        "A/B": pd.DataFrame({"timestamp": times.astype("datetime64[ns]").tz_localize("UTC"), "volume": [3.0, None], **prices}),
+        "004217": pd.DataFrame({"timestamp": times.astype("datetime64[us]"), "volume": [2**60 + 1, 5], **prices}),
+        "^X=Y %41": pd.DataFrame({"timestamp": times[:1].astype("datetime64[ns]"), "open": [1], "high": [1], "low": [1], "close": [1], "volume": [7]}),
+        "none": pd.DataFrame(columns=["timestamp", "open", "high", "low", "close", "volume"]),
+    }
+    for symbol, table in files.items():
+        folder = f"{tmp_dir}/old/symbol={symbol}/year=2024.0/month=1.0"
+        os.makedirs(folder)
+        table.to_parquet(f"{folder}/data.parquet", index=False)
+    new = takeover.migrate_lake(spark, f"{tmp_dir}/old", f"{tmp_dir}/new")
+    got = h.as_set(new, ["symbol", "timestamp", "high", "volume", "year", "month"])
+    first, second = h.ts("2024-01-05T05:00:00.000001Z"), h.ts("2024-01-08T05:00:00Z")
+    got = {(s, h.ts(t.isoformat()), *rest) for s, t, *rest in got}
+    assert got == {("A/B", first, 1.0, 3, "2024", "01"), ("A/B", second, None, None, "2024", "01"), ("004217", first, 1.0, 2**60 + 1, "2024", "01"),
+                   ("004217", second, None, 5, "2024", "01"), ("^X=Y %41", first, 1.0, 7, "2024", "01")}
+
+
 def test_compact_lake(spark, tmp_dir):
     rows = [("A", f"2024-{m:02d}-10T05:00:00Z", 1.0, 1.0, 1.0, float(m), 1) for m in range(1, 4)]
     rows += [("A", "2023-12-31T15:00:00Z", 1.0, 1.0, 1.0, 0.0, 1, "2024", "01")]
