@@ -1,39 +1,36 @@
-"""Score texts with a language model kept in a log-frequency Bloom filter.
-
-The filter holds how often each pair of words stands in the training texts: a pair is stored
-once for every power of a base that its count reaches, so asking for it again and again until
-the answer is no gives its count up to that base.  The filter is broadcast, so it has a largest
-size; the rarest pairs of a corpus that needs more are kept in a table and joined, so every
-pair counts whatever the corpus's size.  Word counts are exact: those of frequent words travel
-in a bounded table, and rare words are joined with their counts.  Rare words and the tokens
-after them are scored after the join, by the same formula.
+"""Score texts with a language model kept in log-frequency Bloom filters.
+
+A filter holds how often pairs of words stand in the training texts: a pair is stored once for
+every power of a base that its count reaches, so asking for it again and again until the answer
+is no gives its count up to that base.  One filter of a whole corpus would outgrow any worker.
+So documents are dealt into chunks, and each chunk's worker gets a filter of just the pairs that
+its texts have, with their counts in the whole corpus, and the exact counts of its words.  Pairs are
+counted by their hash, in parts: a part adds up what all chunks have sent it and answers each.
+Thus every pair counts, at every size of the corpus, and nothing that a worker holds grows with it.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, FloatType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from barlake.llm.text import SPACES, map_texts, mix, slices, word_hashes, word_table
-from barlake.session import cut_lineage
+from barlake.llm.text import SPACES, mix, slices, word_hashes, word_table
 
-#: Words whose counts are broadcast, at most.
-FREQUENT = 1 << 20
-#: The filter's size in bytes, at most; beyond it the rarest pairs are joined from a table.
-FILTER_BYTES = 64 << 20
+#: Text bytes of a chunk of documents, and of those whose pairs are counted in one part, in expectation.
+CHUNK_BYTES, PART_BYTES = 12 << 20, 24 << 20
 #: Bits per stored entry, and how many of them an entry sets.
 ENTRY_BITS, PROBES = 10, 4
 #: Counts are known up to this factor.
 BASE = 1.5
-#: Pairs counted at once in a task, and in one part of the filter, in expectation.
-PAIRS = 4_000_000
+#: Words counted at once in a task.
+WORDS_AT_ONCE = 4_000_000
 #: What a word's own share adds to its count after another, in occurrences.
 PRIOR = 200.0
 #: Added to every word's count.
@@ -58,27 +55,24 @@ def _paired(former: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(former * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-def _tallies(batches: Iterator[pa.RecordBatch], hashed: Callable[[np.ndarray], np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct hashes and their numbers, for every ``PAIRS`` tokens or so."""
-    held, size = [], 0
-    for batch in batches:
-        for a, b in slices(batch.column(0)):
-            tokens, _ = token_hashes(batch.column(0).slice(a, b - a))
-            held.append(hashed(tokens))
-            size += len(tokens)
-            if size >= PAIRS:
-                yield np.unique(np.concatenate(held), return_counts=True)
-                held, size = [], 0
-    if held:
-        yield np.unique(np.concatenate(held), return_counts=True)
-
-
 def word_counts(docs: DataFrame) -> DataFrame:
     """How often each word, by its hash, and the end of a text stand in ``docs``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, n in _tallies(batches, lambda tokens: tokens):
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+        held, size = [np.empty(0, np.uint64)], 0
+
+        def counted() -> pa.RecordBatch:
+            words, n = np.unique(np.concatenate(held), return_counts=True)
+            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+        for batch in batches:
+            for a, b in slices(batch.column(0)):
+                held.append(token_hashes(batch.column(0).slice(a, b - a))[0])
+                size += len(held[-1])
+                if size >= WORDS_AT_ONCE:
+                    yield counted()
+                    held, size = held[:1], 0
+        yield counted()
 
     return docs.select("text").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -99,32 +93,24 @@ def rounded(entries: np.ndarray) -> np.ndarray:
     return np.where(entries > 0, np.ceil(BASE ** (entries - 1.0) - 1e-9), 0.0)
 
 
-def build_part(pairs: np.ndarray, counts: np.ndarray, most_bytes: int) -> tuple[bytes, np.ndarray, np.ndarray]:
-    """One part of the filter, and the pairs too rare to fit in it with their rounded counts."""
-    order = np.argsort(-counts, kind="stable")
-    pairs, entries = pairs[order], levels(counts[order])
-    room = int(np.searchsorted(np.cumsum(entries) * ENTRY_BITS, most_bytes * 8, side="right"))
-    left_pairs, left_counts = pairs[room:], rounded(entries[room:])
-    pairs, entries = pairs[:room], entries[:room]
+def build(pairs: np.ndarray, counts: np.ndarray) -> bytes:
+    """The bits of a filter that holds ``pairs`` with their counts; those with 0 are left out."""
+    pairs, entries = pairs[counts > 0], levels(counts[counts > 0])
     size = np.uint64(8 * max(1, -(-int(entries.sum()) * ENTRY_BITS // 8)))
     bits = np.zeros(int(size), np.uint8)
     for level in range(int(entries.max(initial=0))):
         own = pairs[entries > level]
         for probe in range(PROBES):
             bits[_bits(own, level, size, probe)] = 1
-    return np.packbits(bits, bitorder="little").tobytes(), left_pairs, left_counts
+    return np.packbits(bits, bitorder="little").tobytes()
 
 
 @dataclass(frozen=True)
 class Filter:
-    """The parts of the filter one after another; a pair's hash says which part holds it.
-
-    ``whole`` says that every pair found room.
-    """
+    """The parts of the filter one after another; a pair's hash says which part holds it."""
 
     data: np.ndarray
     starts: np.ndarray
-    whole: bool
 
     def counts(self, pairs: np.ndarray) -> np.ndarray:
         """A lower bound of each pair's count, or 0 if it isn't stored."""
@@ -142,48 +128,6 @@ class Filter:
         return rounded(found)
 
 
-def pair_filter(docs: DataFrame, tokens: int, most_bytes: int = FILTER_BYTES) -> tuple[Filter, DataFrame]:
-    """The filter of all pairs of words in ``docs``, which hold about ``tokens`` words.
-
-    Tasks count their own pairs and send them packed, by part; each part is summed and turned
-    into bits on its own, and only the bits reach the driver.  Pairs that find no room in
-    ``most_bytes`` are returned as a table of ``pair`` and ``times``.
-    """
-    parts = max(1, -(-tokens // PAIRS))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pairs, n in _tallies(batches, pair_hashes):
-            part = (pairs % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            pairs, n, part = pairs[order], n[order].astype(np.uint32), part[order]
-            edges = np.flatnonzero(np.diff(part, prepend=-1, append=parts))
-            for a, b in zip(edges, edges[1:]):
-                yield pa.RecordBatch.from_pydict({
-                    "part": [int(part[a])], "pairs": [pairs[a:b].tobytes()], "counts": [n[a:b].tobytes()]
-                })
-
-    def build(table: pa.Table) -> pa.Table:
-        pairs = np.concatenate([np.frombuffer(x, np.uint64) for x in table["pairs"].to_pylist()])
-        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
-        order = np.argsort(pairs, kind="stable")
-        pairs, counts = pairs[order], counts[order].astype(np.int64)
-        first = np.flatnonzero(np.concatenate([[True], pairs[1:] != pairs[:-1]]))
-        made, left, times = build_part(pairs[first], np.add.reduceat(counts, first), most_bytes // parts)
-        return pa.table({
-            "part": pa.array([table["part"][0].as_py()] * (1 + len(left)), pa.int64()),
-            "bits": pa.array([made] + [None] * len(left), pa.binary()),
-            "pair": pa.concat_arrays([pa.nulls(1, pa.int64()), pa.array(left.view(np.int64))]),
-            "times": pa.concat_arrays([pa.nulls(1, pa.float64()), pa.array(times)]),
-        })
-
-    packed = docs.select("text").mapInArrow(run, "part bigint, pairs binary, counts binary")
-    made = cut_lineage(packed.groupBy("part").applyInArrow(build, "part bigint, bits binary, pair bigint, times double"))
-    by_part = {r["part"]: bytes(r["bits"]) for r in made.where("bits IS NOT NULL").select("part", "bits").collect()}
-    data = [by_part.get(i, b"\0") for i in range(parts)]
-    left = made.where("pair IS NOT NULL").select("pair", "times")
-    return Filter(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]), not left.head(1)), left
-
-
 def log_shares(own: np.ndarray, before: np.ndarray, together: np.ndarray, below: float) -> tuple[np.ndarray, np.ndarray]:
     """Log10 probabilities of tokens by their own counts, and by those of their pairs too.
 
@@ -202,122 +146,106 @@ def _looked_up(keys: np.ndarray, known: np.ndarray, times: np.ndarray) -> np.nda
     return np.where(known[place] == keys, times[place], 0.0)
 
 
-def scored(
-    docs: DataFrame, training: DataFrame, keep: list[str] | None = None, most_bytes: int = FILTER_BYTES, most_words: int = FREQUENT
-) -> tuple[DataFrame, int]:
-    """Rows of ``docs`` (``row``) with their scores under a model of ``training``, and its tokens.
-
-    Adds ``n_tokens``, ``n_known`` (tokens that training has), ``base_score`` (the text's log10
-    probability by word counts alone) and ``score`` (by pairs).  Words end at white space and
-    are lower-cased in A-Z; a text's end counts as a token, so empty and null texts have one.
-    Every row is scored on its own.  Without training texts all scores are 0.  ``most_bytes``
-    bounds the filter and ``most_words`` the word counts that are broadcast; pairs and words
-    beyond them are joined.
+def _tokens(texts: pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The tokens of a column of texts, some at a time: number of the first text, tokens, where texts begin."""
+    first = 0
+    for part in texts.chunks:
+        for a, b in slices(part):
+            yield first + a, *token_hashes(part.slice(a, b - a))
+        first += len(part)
+
+
+def _questions(table: pa.Table, parts: int) -> pa.Table:
+    """What a chunk asks each part: its distinct words and pairs, with their counts in its training texts."""
+    learnt = table["learn"].to_numpy()
+    found = {"words": ([], []), "pairs": ([], [])}
+    for first, tokens, at in _tokens(table["text"]):
+        own = np.repeat(learnt[first : first + len(at) - 1], np.diff(at))
+        for kind, keys in (("words", tokens), ("pairs", pair_hashes(tokens))):
+            found[kind][0].append(keys)
+            found[kind][1].append(keys[own])
+    rows = []
+    for kind, (asked, counted) in found.items():
+        keys = np.unique(np.concatenate(asked))
+        known, n = np.unique(np.concatenate(counted), return_counts=True)
+        counts = np.zeros(len(keys), np.uint32)
+        counts[np.searchsorted(keys, known)] = n
+        part = (keys % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        edges = np.searchsorted(part[order], np.arange(parts + 1))
+        keys, counts = keys[order], counts[order]
+        rows += [(i, kind, keys[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+    part, kind, keys, counts = zip(*rows)
+    return pa.table({
+        "chunk": pa.array([table["chunk"][0].as_py()] * len(rows), pa.int64()), "part": pa.array(part, pa.int64()), "kind": pa.array(kind),
+        "keys": pa.array(keys, pa.binary()), "counts": pa.array(counts, pa.binary()),
+    })
+
+
+def _answers(table: pa.Table) -> pa.Table:
+    """What a part tells each chunk: a filter of the pairs it asked for, or its words' counts, over all chunks."""
+    keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
+    counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
+    _, place = np.unique(np.concatenate(keys), return_inverse=True)
+    totals = np.bincount(place, counts)[place]
+    told = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
+    words = table["kind"][0].as_py() == "words"
+    return pa.table({
+        "chunk": table["chunk"], "part": table["part"], "words": pa.array([k.tobytes() if words else None for k in keys], pa.binary()),
+        "told": pa.array([n.tobytes() if words else build(k, n) for k, n in zip(keys, told)], pa.binary()),
+    })
+
+
+def _scores(table: pa.Table, answers: pa.Table, parts: int, below: float) -> pa.Table:
+    """A chunk's rows with their scores."""
+    words, totals, bits = [], [], [b"\0"] * parts
+    for part, keys, told in zip(*(answers[c].to_pylist() for c in ("part", "words", "told"))):
+        if keys is None:
+            bits[part] = told
+        else:
+            words.append(np.frombuffer(keys, np.uint64))
+            totals.append(np.frombuffer(told, np.float64))
+    known, totals = np.concatenate(words), np.concatenate(totals)
+    order = np.argsort(known)
+    known, totals = known[order], totals[order]
+    stored = Filter(np.frombuffer(b"".join(bits), np.uint8), np.cumsum([0, *map(len, bits)]))
+    found = {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
+    for _, tokens, at in _tokens(table["text"]):
+        own = totals[np.searchsorted(known, tokens)]
+        before = np.concatenate([totals[np.searchsorted(known, [END])], own[:-1]])
+        alone, paired = log_shares(own, before, stored.counts(pair_hashes(tokens)), below)
+        found["n_tokens"].append(np.diff(at))
+        for name, values in (("n_known", (own > 0).astype(np.int64)), ("base_score", alone), ("score", paired)):
+            found[name].append(np.add.reduceat(values, at[:-1]))
+    return pa.table({"row": table["row"]} | {name: np.concatenate(values) for name, values in found.items()})
+
+
+def scored(docs: DataFrame, learn: Column, keep: list[str] | None = None, chunk_bytes: int = CHUNK_BYTES, part_bytes: int = PART_BYTES) -> tuple[DataFrame, int]:
+    """Rows of ``docs`` (``row``) with their scores under a model of those for which ``learn`` holds.
+
+    Adds ``n_tokens``, ``n_known`` (tokens that the training texts have), ``base_score`` (the text's
+    log10 probability by word counts alone) and ``score`` (by pairs), and returns the number of
+    training tokens beside.  Words end at white space and are lower-cased in A-Z; a text's end
+    counts as a token, so empty and null texts have one.  Every row is scored on its own.  Without
+    training texts all scores are 0.
     """
-    training = training.select(F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    counts = cut_lineage(word_counts(training))
-    sizes = {r["power"]: r["count"] for r in counts.groupBy(F.floor(F.log2("n")).alias("power")).count().collect()}
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    least = max(sizes, default=0) + 1
-    while least and sum(n for power, n in sizes.items() if power >= least - 1) <= most_words:
-        least -= 1
-    table = counts.where(F.col("n") >= 2**least).toArrow()
-    words = table["word"].to_numpy().view(np.uint64)
-    order = np.argsort(words)
-    pairs, left = pair_filter(training, total, most_bytes)
-    frequent = docs.sparkSession.sparkContext.broadcast((words[order], table["n"].to_numpy()[order].astype(np.float64)))
-    held = docs.sparkSession.sparkContext.broadcast(pairs)
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    learn = F.coalesce(learn, F.lit(False))
+    total, distinct = word_counts(docs.where(learn).select(text.alias("text"))).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     below = math.log10(total + EXTRA * (distinct + 1))
-
-    def setup() -> Callable[[pa.Array], dict]:
-        stored = held.value
-
-        def find(texts: pa.Array) -> dict:
-            tokens, at = token_hashes(texts)
-            former, keys = np.concatenate([[END], tokens[:-1]]), pair_hashes(tokens)
-            own = _looked_up(tokens, *frequent.value)
-            before = np.concatenate([_looked_up(former[:1], *frequent.value), own[:-1]])
-            together = stored.counts(keys)
-            missed = (together == 0) & (not stored.whole)
-            later = (own == 0) | (before == 0)
-            alone, paired = log_shares(own, before, together, below)
-            rare = np.flatnonzero(own == 0)
-            absent, plain = np.flatnonzero(missed & later), np.flatnonzero(missed & ~later)
-            # A rare word before a token is a token of the same text itself, as is an end.
-            asked = np.concatenate([rare, absent])
-            by_text = np.argsort(asked, kind="stable")
-            wanted = np.concatenate([tokens[rare], keys[absent]])[by_text]
-            later_at = np.flatnonzero(later)
-            return {
-                "n_tokens": np.diff(at),
-                "n_known": np.add.reduceat((~later).astype(np.int64), at[:-1]),
-                "base_score": np.add.reduceat(np.where(later, 0.0, alone), at[:-1]),
-                "score": np.add.reduceat(np.where(later, 0.0, paired), at[:-1]),
-                "later": pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(later_at, at).astype(np.int32)),
-                    pa.StructArray.from_arrays(
-                        [pa.array(former[later].view(np.int64)), pa.array(tokens[later].view(np.int64)), pa.array(together[later])],
-                        ["former", "word", "together"],
-                    ),
-                ),
-                "wanted": pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(asked[by_text], at).astype(np.int32)), pa.array(wanted.view(np.int64))
-                ),
-                # What each occurrence of these pairs, if the table has them, adds to the word's share.
-                "missed": pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(plain, at).astype(np.int32)),
-                    pa.StructArray.from_arrays(
-                        [pa.array(keys[plain].view(np.int64)), pa.array((10.0 ** -alone[plain] / PRIOR).astype(np.float32))], ["pair", "weight"]
-                    ),
-                ),
-            }
-
-        return find
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, joined = batch.column(1), batch.column(2).flatten()
-            known, first = np.unique(joined.field("key").to_numpy().view(np.uint64), return_index=True)
-            times = joined.field("n").to_numpy()[first]
-            text = found.field("later").value_parent_indices().to_numpy()
-            later = found.field("later").flatten()
-            former, word = (later.field(c).to_numpy().view(np.uint64) for c in ("former", "word"))
-            # No key is both among the frequent words and the joined ones.
-            before, own = (_looked_up(w, *frequent.value) + _looked_up(w, known, times) for w in (former, word))
-            together = later.field("together").to_numpy()
-            together = np.where(together > 0, together, _looked_up(_paired(former, word), known, times))
-            alone, paired = log_shares(own, before, together, below)
-            more = {"n_known": own > 0, "base_score": alone, "score": paired}
-            sums = {c: np.bincount(text, v, len(batch)) + found.field(c).to_numpy() for c, v in more.items()}
-            sums["score"] += batch.column(3).to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), found.field("n_tokens"), pa.array(sums["n_known"].astype(np.int64)),
-                 pa.array(sums["base_score"]), pa.array(sums["score"])],
-                ["row", "n_tokens", "n_known", "base_score", "score"],
-            )
-
-    parts = StructType([StructField("former", LongType()), StructField("word", LongType()), StructField("together", DoubleType())])
-    schema = StructType([
-        StructField("n_tokens", LongType()), StructField("n_known", LongType()), StructField("base_score", DoubleType()),
-        StructField("score", DoubleType()), StructField("later", ArrayType(parts)), StructField("wanted", ArrayType(LongType())),
-        StructField("missed", ArrayType(StructType([StructField("pair", LongType()), StructField("weight", FloatType())]))),
-    ])
-    first = cut_lineage(map_texts(docs, setup, schema, keep).withColumn("place", F.monotonically_increasing_id()))
-    stored_counts = counts.where(F.col("n") < 2**least).select(F.col("word").alias("key"), F.col("n").cast("double").alias("n"))
-    if not pairs.whole:
-        stored_counts = stored_counts.unionByName(left.select(F.col("pair").alias("key"), F.col("times").alias("n")))
-    joined = (
-        first.select("place", F.explode("found.wanted").alias("key")).join(stored_counts, "key")
-        .groupBy("place").agg(F.collect_list(F.struct("key", "n")).alias("joined"))
+    volume = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    chunks, parts = 1 + volume // chunk_bytes, 1 + volume // part_bytes
+    columns = docs.columns if keep is None else keep
+    row = F.struct(*[F.col(f"`{c}`") for c in columns]).alias("row")
+    # Both uses below share one shuffle of the texts.
+    dealt = docs.select(row, text.alias("text"), learn.alias("learn")).withColumn("chunk", F.pmod(F.xxhash64("row", "text"), F.lit(chunks)))
+    told = (
+        dealt.groupBy("chunk").applyInArrow(lambda table: _questions(table, parts), "chunk bigint, part bigint, kind string, keys binary, counts binary")
+        .groupBy("part", "kind").applyInArrow(_answers, "chunk bigint, part bigint, words binary, told binary")
     )
-    gained = (
-        first.select("place", F.inline("found.missed")).join(left, "pair")
-        .groupBy("place").agg(F.sum(F.log10(1 + F.col("times") * F.col("weight"))).alias("gained"))
-    )
-    sums = first.select("place", "row", F.struct(*[f"found.{f.name}" for f in schema.fields[:5]]).alias("found")).join(joined, "place", "left")
-    if pairs.whole:
-        sums = sums.withColumn("gained", F.lit(0.0))
-    else:
-        sums = sums.join(gained, "place", "left").withColumn("gained", F.coalesce("gained", F.lit(0.0)))
-    result = StructType([first.schema["row"], *schema.fields[:4]])
-    return sums.select("row", "found", "joined", "gained").mapInArrow(finish, result), int(total)
+    result = StructType([
+        dealt.schema["row"], StructField("n_tokens", LongType()), StructField("n_known", LongType()),
+        StructField("base_score", DoubleType()), StructField("score", DoubleType()),
+    ])
+    found = dealt.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(lambda table, answers: _scores(table, answers, parts, below), result)
+    return found, int(total)

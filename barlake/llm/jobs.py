@@ -111,7 +111,7 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def fluency_scores(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its text's log10 probability by word counts and by the model of word pairs."""
     docs = read(spark, root, "documents")
-    found, tokens_seen = fluency.scored(docs, docs.where(~in_fold("doc_id", 10, 0)), keep=["doc_id"])
+    found, tokens_seen = fluency.scored(docs, ~in_fold("doc_id", 10, 0), keep=["doc_id"])
     return found.select(
         "row.doc_id", in_fold("row.doc_id", 10, 0).alias("held_out"), "n_tokens", "n_known",
         F.lit(tokens_seen).cast("bigint").alias("train_tokens"), "base_score", "score",

@@ -1,6 +1,7 @@
 """Every operator on an empty table, and on null, repeated, long and clashing input."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from barlake.llm import benchmark, fluency, jobs, language, lines, mixing, passages, quality, repeats, secrets, simhash, tokens, toxicity, variants
@@ -40,7 +41,7 @@ def test_row_by_row_operators_return_every_row(spark, docs, labels, items, tmp_p
         toxicity.scored(docs, toxicity.fit(docs, labels)),
         quality.judged(docs, labels),
         benchmark.contamination(docs, items),
-        fluency.scored(docs, docs)[0],
+        fluency.scored(docs, F.col("doc_id") > 1)[0],
         simhash.near_duplicates(docs),
         mixing.mixed_sizes(docs),
         tokens.token_counts(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")),
