@@ -24,9 +24,11 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from barlake.llm.text import SPACES, mix, slices, word_hashes, word_table
 
 #: Text bytes of a chunk of documents, and of those whose pairs are counted in one part, in expectation.
-CHUNK_BYTES, PART_BYTES = 12 << 20, 24 << 20
+CHUNK_BYTES, PART_BYTES = 24 << 20, 24 << 20
 #: Bits per stored entry, and how many of them an entry sets.
 ENTRY_BITS, PROBES = 10, 4
+#: Bytes of a pair's hash: fewer pairs share one than a filter mistakes for others.
+PAIR_SIZE = 6
 #: Counts are known up to this factor.
 BASE = 1.5
 #: Words counted at once in a task.
@@ -47,12 +49,20 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pair_hashes(tokens: np.ndarray) -> np.ndarray:
-    """A hash of each token with the one before it; the first of a text follows an end."""
-    return _paired(np.concatenate([[END], tokens[:-1]]), tokens)
+    """A hash of ``PAIR_SIZE`` bytes of each token with the one before it; the first of a text follows an end."""
+    former = np.concatenate([[END], tokens[:-1]])
+    return mix(former * np.uint64(0x9E3779B97F4A7C15) + tokens) >> np.uint64(64 - 8 * PAIR_SIZE)
 
 
-def _paired(former: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(former * np.uint64(0x9E3779B97F4A7C15) + words)
+def _packed(keys: np.ndarray, size: int) -> bytes:
+    """The low ``size`` bytes of each key."""
+    return keys.view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
+
+
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    keys = np.zeros((len(data) // size, 8), np.uint8)
+    keys[:, :size] = np.frombuffer(data, np.uint8).reshape(-1, size)
+    return keys.reshape(-1).view(np.uint64)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -162,19 +172,22 @@ def _questions(table: pa.Table, parts: int) -> pa.Table:
     for first, tokens, at in _tokens(table["text"]):
         own = np.repeat(learnt[first : first + len(at) - 1], np.diff(at))
         for kind, keys in (("words", tokens), ("pairs", pair_hashes(tokens))):
-            found[kind][0].append(keys)
-            found[kind][1].append(keys[own])
+            found[kind][0].append(np.unique(keys))
+            found[kind][1].append(np.unique(keys[own], return_counts=True))
     rows = []
     for kind, (asked, counted) in found.items():
         keys = np.unique(np.concatenate(asked))
-        known, n = np.unique(np.concatenate(counted), return_counts=True)
-        counts = np.zeros(len(keys), np.uint32)
-        counts[np.searchsorted(keys, known)] = n
+        known, n = (np.concatenate(x) for x in zip(*counted))
+        counts = np.bincount(np.searchsorted(keys, known), n, len(keys)).astype(np.uint32)
         part = (keys % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         edges = np.searchsorted(part[order], np.arange(parts + 1))
         keys, counts = keys[order], counts[order]
-        rows += [(i, kind, keys[a:b].tobytes(), counts[a:b].tobytes()) for i, (a, b) in enumerate(zip(edges, edges[1:])) if b > a]
+        size = PAIR_SIZE if kind == "pairs" else 8
+        rows += [
+            (i, kind, _packed(keys[a:b], size), _packed(counts[a:b].astype(np.uint64), 1 if counts[a:b].max() < 256 else 4))
+            for i, (a, b) in enumerate(zip(edges, edges[1:])) if b > a
+        ]
     part, kind, keys, counts = zip(*rows)
     return pa.table({
         "chunk": pa.array([table["chunk"][0].as_py()] * len(rows), pa.int64()), "part": pa.array(part, pa.int64()), "kind": pa.array(kind),
@@ -184,12 +197,12 @@ def _questions(table: pa.Table, parts: int) -> pa.Table:
 
 def _answers(table: pa.Table) -> pa.Table:
     """What a part tells each chunk: a filter of the pairs it asked for, or its words' counts, over all chunks."""
-    keys = [np.frombuffer(x, np.uint64) for x in table["keys"].to_pylist()]
-    counts = np.concatenate([np.frombuffer(x, np.uint32) for x in table["counts"].to_pylist()])
+    words = table["kind"][0].as_py() == "words"
+    keys = [_unpacked(x, 8 if words else PAIR_SIZE) for x in table["keys"].to_pylist()]
+    counts = np.concatenate([_unpacked(x, len(x) // len(k)) for x, k in zip(table["counts"].to_pylist(), keys)])
     _, place = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(place, counts)[place]
     told = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
-    words = table["kind"][0].as_py() == "words"
     return pa.table({
         "chunk": table["chunk"], "part": table["part"], "words": pa.array([k.tobytes() if words else None for k in keys], pa.binary()),
         "told": pa.array([n.tobytes() if words else build(k, n) for k, n in zip(keys, told)], pa.binary()),
