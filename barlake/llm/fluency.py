@@ -166,19 +166,24 @@ def _tokens(texts: pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarra
 
 
 def _questions(table: pa.Table, parts: int) -> pa.Table:
-    """What a chunk asks each part: its distinct words and pairs, with their counts in its training texts."""
+    """What a chunk asks each part: its distinct words and pairs, with their counts in its training texts.
+
+    Counts are sent twice as large, plus one if another text than those for training has the key.
+    """
     learnt = table["learn"].to_numpy()
-    found = {"words": ([], []), "pairs": ([], [])}
+    found = {"words": ([], [], []), "pairs": ([], [], [])}
     for first, tokens, at in _tokens(table["text"]):
         own = np.repeat(learnt[first : first + len(at) - 1], np.diff(at))
         for kind, keys in (("words", tokens), ("pairs", pair_hashes(tokens))):
             found[kind][0].append(np.unique(keys))
             found[kind][1].append(np.unique(keys[own], return_counts=True))
+            found[kind][2].append(np.unique(keys[~own]))
     rows = []
-    for kind, (asked, counted) in found.items():
+    for kind, (asked, counted, others) in found.items():
         keys = np.unique(np.concatenate(asked))
         known, n = (np.concatenate(x) for x in zip(*counted))
-        counts = np.bincount(np.searchsorted(keys, known), n, len(keys)).astype(np.uint32)
+        counts = 2 * np.bincount(np.searchsorted(keys, known), n, len(keys)).astype(np.uint32)
+        counts[np.searchsorted(keys, np.unique(np.concatenate(others)))] += 1
         part = (keys % np.uint64(parts)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         edges = np.searchsorted(part[order], np.arange(parts + 1))
@@ -196,12 +201,17 @@ def _questions(table: pa.Table, parts: int) -> pa.Table:
 
 
 def _answers(table: pa.Table) -> pa.Table:
-    """What a part tells each chunk: a filter of the pairs it asked for, or its words' counts, over all chunks."""
+    """What a part tells each chunk: a filter of the pairs it asked for, or its words' counts, over all chunks.
+
+    A pair that training has once is left out for chunks where only the text that has it asks.
+    """
     words = table["kind"][0].as_py() == "words"
     keys = [_unpacked(x, 8 if words else PAIR_SIZE) for x in table["keys"].to_pylist()]
     counts = np.concatenate([_unpacked(x, len(x) // len(k)) for x, k in zip(table["counts"].to_pylist(), keys)])
     _, place = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(place, counts)[place]
+    totals = np.bincount(place, counts // 2)[place]
+    if not words:
+        totals[(totals == 1) & (counts % 2 == 0)] = 0
     told = np.split(totals, np.cumsum([len(k) for k in keys])[:-1])
     return pa.table({
         "chunk": table["chunk"], "part": table["part"], "words": pa.array([k.tobytes() if words else None for k in keys], pa.binary()),
@@ -223,10 +233,13 @@ def _scores(table: pa.Table, answers: pa.Table, parts: int, below: float) -> pa.
     known, totals = known[order], totals[order]
     stored = Filter(np.frombuffer(b"".join(bits), np.uint8), np.cumsum([0, *map(len, bits)]))
     found = {"n_tokens": [], "n_known": [], "base_score": [], "score": []}
-    for _, tokens, at in _tokens(table["text"]):
+    learnt = table["learn"].to_numpy()
+    for first, tokens, at in _tokens(table["text"]):
         own = totals[np.searchsorted(known, tokens)]
         before = np.concatenate([totals[np.searchsorted(known, [END])], own[:-1]])
-        alone, paired = log_shares(own, before, stored.counts(pair_hashes(tokens)), below)
+        # A training text has each of its pairs once at least.
+        least = np.repeat(learnt[first : first + len(at) - 1], np.diff(at))
+        alone, paired = log_shares(own, before, np.maximum(stored.counts(pair_hashes(tokens)), least), below)
         found["n_tokens"].append(np.diff(at))
         for name, values in (("n_known", (own > 0).astype(np.int64)), ("base_score", alone), ("score", paired)):
             found[name].append(np.add.reduceat(values, at[:-1]))
