@@ -1,31 +1,26 @@
 """Count the tokens that a tokenizer makes of each text, without encoding most of it.
 
 Byte-level BPE first cuts a text into pre-tokens and encodes each on its own, so a text's
-count is a sum over its pieces.  A broadcast table holds the lengths of the most frequent
-pieces.  What it misses is encoded once per worker and kept in the worker's own cache.  No
-piece ever moves between machines.
+count is a sum over its pieces.  A broadcast table holds the lengths of frequent pieces: the
+words that the tokenizer's own vocabulary spells out, which its makers chose by frequency.
+Its size depends on the tokenizer alone.  What it misses is encoded once per worker and kept
+in the worker's own cache.  Texts are read once, and no piece ever moves between machines.
 """
 
 from __future__ import annotations
 
-import collections
 import functools
 import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
-from barlake.llm.text import map_texts, slices
+from barlake.llm.text import map_texts
 
-#: Pieces whose lengths are broadcast, at most.
-FREQUENT = 50_000
-#: Times that a piece stands in some 4 MB of text if it may be frequent.
-LEAST_TIMES = 5
 #: Pieces that a worker keeps before it begins its cache anew.
 CACHED = 500_000
 
@@ -88,24 +83,12 @@ class Counter:
         return sum(map(self.known.__getitem__, words))
 
 
-def frequent_pieces(docs: DataFrame, most: int = FREQUENT) -> list[str]:
-    """The most frequent pieces of all texts, counted in each task before they are added up.
-
-    Pieces that are rare wherever they stand are left out early; they would not be frequent.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b in slices(batch.column(0)):
-                counts = collections.Counter()
-                for text in batch.column(0).slice(a, b - a).to_pylist():
-                    counts.update(pieces(text or ""))
-                often = {w: n for w, n in counts.items() if n >= LEAST_TIMES}
-                yield pa.RecordBatch.from_pydict({"piece": list(often), "times": list(often.values())})
-
-    counted = docs.select(F.col("text").cast("string")).mapInArrow(run, "piece string, times bigint").groupBy("piece")
-    top = counted.agg(F.sum("times").alias("times")).where(F.length("piece") <= 100).orderBy(F.desc("times"), "piece")
-    return [r["piece"] for r in top.limit(most).collect()]
+def frequent_pieces(counter: Counter) -> dict[str, int]:
+    """Token counts of the words that the tokenizer's vocabulary spells out."""
+    ids = counter.tokenizer.get_vocab(with_added_tokens=False).values()
+    words = counter.tokenizer.decode_batch([[i] for i in ids], skip_special_tokens=False)
+    whole = sorted({w for w in words if w and not irregular(w[1:]) and not any(s in w for s in counter.specials)})
+    return dict(zip(whole, counter.encoded(whole)))
 
 
 def token_counts(docs: DataFrame, tokenizer: str, keep: list[str] | None = None) -> DataFrame:
@@ -117,9 +100,7 @@ def token_counts(docs: DataFrame, tokenizer: str, keep: list[str] | None = None)
     """
     with open(tokenizer, encoding="utf-8") as file:
         definition = file.read()
-    counter = Counter(definition, {})
-    frequent = [p for p in frequent_pieces(docs) if not any(s in p for s in counter.specials) and not irregular(p[1:])]
-    shared = docs.sparkSession.sparkContext.broadcast((definition, dict(zip(frequent, counter.encoded(frequent)))))
+    shared = docs.sparkSession.sparkContext.broadcast((definition, frequent_pieces(Counter(definition, {}))))
 
     def setup() -> Callable[[pa.Array], dict]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
