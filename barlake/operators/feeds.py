@@ -142,8 +142,13 @@ def parsed_bodies(payloads: DataFrame) -> DataFrame:
     lambda reads only its own elements, so the body is parsed a fixed number of times
     per row however the optimizer places the expressions.
     """
+    return parsed_each(distinct_bodies(payloads))
+
+
+def parsed_each(payloads: DataFrame) -> DataFrame:
+    """``parsed_bodies`` row by row, copies included; it needs no state on a stream."""
     keys = ["request_id", "symbol", "received_at"]
-    bodies = distinct_bodies(payloads).select(*keys, "body", _parsed(F.col("body")).alias("_parsed"))
+    bodies = payloads.select(*keys, "body", _parsed(F.col("body")).alias("_parsed"))
     raw = bodies.select(*keys, F.map_entries(_series(F.col("body"), F.col("_parsed"))).alias("_raw"))
     tagged = raw.select(*keys, F.array_sort(
         F.transform("_raw", lambda e, i: F.struct(e["key"].alias("key"), i.alias("idx"), e["value"].alias("value"))),

@@ -8,16 +8,13 @@ job's result, and a restart from the checkpoint neither loses nor duplicates row
 * ``stream_json_bars``: bodies are de-duplicated by request in the stream's state store,
   assessed row by row against the static request log and appended to a Parquet file sink
   (exactly-once through the sink's commit log).
-* ``stream_history_upsert``: lines are folded into a keyed line table; for the symbols a
-  micro-batch touches, request statuses and the newest bar per symbol and trading day
-  are recomputed and upserted into a keyed daily table.  A request's lines count only
-  while its whole response is assessed as usable, so a late bad line retracts its bars.
-* ``stream_validation_alerts``: the same line table; one alert row per failing request,
-  replaced (never repeated) as more of its lines arrive.
-* ``stream_latest_bar``: both feeds folded into keyed daily tables; per symbol and
-  provider, the bar of the greatest trading day.
-* ``stream_status_counts``: request rows, lines and bodies as one unioned stream; the
-  status of every touched request is recomputed and counts are read off the status table.
+* The other four gather what has landed of each request in Spark's stream state, as a
+  streaming aggregate by request.  Nothing marks a response's last line and a late one can
+  make the whole response unusable, so each micro-batch judges the requests that it changed
+  anew, from all their lines, and appends the results under its own number.  Of each
+  request the newest result counts, which replaces or takes back the earlier ones.
+
+A response is bounded by the provider's history, and so is each request's state.
 
 All streams run with ``availableNow`` triggers: each call processes what has landed and
 stops, so a scheduler can run them as often as needed.
@@ -31,13 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barlake import JSON_PROVIDER, TABULAR_PROVIDER, schemas
+from barlake import JSON_PROVIDER, schemas
 from barlake.functions import time
 from barlake.operators import deliveries, feeds, quality
-from barlake.session import cut_lineage, is_file, prepare_parquet_writes, short_lived_tables
-from barlake.streaming.keyed import KeyedTable
-
-DEFAULT_BUCKETS = 64
+from barlake.session import cut_lineage, is_file, path_exists, prepare_parquet_writes, short_lived_tables
 
 
 def table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType,
@@ -52,15 +46,6 @@ def table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType
     return reader.parquet(path)
 
 
-def _fold(stream: DataFrame, handler: Callable[[DataFrame], None], checkpoint: str) -> None:
-    """Hand each micro-batch to ``handler``, and drop the intermediate tables it writes."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with short_lived_tables(batch.sparkSession):
-            handler(batch)
-
-    _run(stream.writeStream.foreachBatch(handle), checkpoint)
-
-
 def _run(writer, checkpoint: str) -> None:
     q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -101,162 +86,129 @@ def stream_json_bars(spark: SparkSession, payloads: DataFrame, attempts: DataFra
 
 
 # --------------------------------------------------------------------------------------
-# Tabular lines: keyed line table, recomputed per touched symbol bucket
+# Results by request, revised as more of its response lands
 # --------------------------------------------------------------------------------------
 
-DAILY = T.StructType([
-    T.StructField("symbol", T.StringType()), T.StructField("provider", T.StringType()),
-    T.StructField("day", T.DateType()), T.StructField("landed_at", T.TimestampType()),
-    T.StructField("requested_at", T.TimestampType()), T.StructField("request_id", T.LongType()),
-    T.StructField("pos", T.IntegerType()), T.StructField("timestamp", T.TimestampType()),
-    T.StructField("open", T.DoubleType()), T.StructField("high", T.DoubleType()),
-    T.StructField("low", T.DoubleType()), T.StructField("close", T.DoubleType()),
-    T.StructField("volume", T.LongType()),
-])
+LINE_FIELDS = [name for name in schemas.HISTORY_ROWS.fieldNames() if name != "request_id"]
 
-ALERTS = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("symbol", T.StringType()),
-    T.StructField("first_failure", T.StringType()),
-])
+BARS = "request_id bigint, symbol string, provider string, day date, landed_at timestamp, requested_at timestamp, " \
+       "pos int, timestamp timestamp, open double, high double, low double, close double, volume bigint"
+ALERTS = "request_id bigint, symbol string, first_failure string"
+STATUS = "request_id bigint, run_id bigint, symbol string, provider string, status string, requested_at timestamp"
 
 
-class LineState:
-    """Durable state of a tabular-line stream: every landed line, by symbol bucket."""
+def gathered_lines(lines: DataFrame) -> DataFrame:
+    """Per request, its different lines landed so far; lines without a request belong to no response."""
+    return lines.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(
+        F.collect_set(F.struct(*LINE_FIELDS)).alias("lines"))
 
-    def __init__(self, spark: SparkSession, state_dir: str, buckets: int = DEFAULT_BUCKETS):
-        self.lines = KeyedTable(spark, f"{state_dir}/lines", schemas.HISTORY_ROWS, "symbol", buckets)
 
-    def fold(self, batch: DataFrame) -> tuple[DataFrame, list[int]]:
-        """Store a micro-batch of lines; return all lines of the touched buckets and the buckets."""
-        touched = self.lines.append(batch)
-        return self.lines.read(touched).dropDuplicates(["request_id", "pos"]), touched
+def _lines(requests: DataFrame) -> DataFrame:
+    """Gathered lines in the shape in which they landed."""
+    return requests.select("request_id", F.inline("lines")).select(*schemas.HISTORY_ROWS.fieldNames())
 
 
-def _tabular_daily(attempts: DataFrame, lines: DataFrame) -> DataFrame:
-    status = feeds.tabular_status(attempts, lines)
-    bars = feeds.history_bars(attempts, lines, status=status, keep=("landed_at",), numbered=False)
-    bars = bars.where(F.col("timestamp").isNotNull()).join(status.select("request_id", "requested_at"), "request_id")
-    return deliveries.latest_by_day(bars.withColumn("day", time.trading_day("timestamp")))
+def revised(requests: DataFrame, judge: Callable[[DataFrame], DataFrame], schema: str, folder: str,
+            mode: str = "update") -> DataFrame:
+    """What ``judge`` makes of each request of a stream, as of the last micro-batch that changed it.
 
+    ``judge`` takes the changed requests and returns rows of ``schema`` for those that have a
+    result.  A request without one gets a row of nulls, which takes its earlier result back.
+    A micro-batch repeated after a failure appends equal rows under the same number, and
+    copies count once.
+    """
+    spark, results = requests.sparkSession, f"{folder}/results"
+    kind = T.StructType.fromDDL(schema)
 
-def stream_history_upsert(spark: SparkSession, lines: DataFrame, attempts: DataFrame, state_dir: str,
-                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Fold a stream of tabular lines into a per-symbol-and-day table of the newest landed bar."""
-    state = LineState(spark, state_dir, buckets)
-    daily = KeyedTable(spark, f"{state_dir}/daily", DAILY, "symbol", buckets)
+    def write(batch: DataFrame, number: int) -> None:
+        with short_lived_tables(spark):
+            changed = cut_lineage(batch)  # reading a micro-batch twice would update the state twice
+            found = changed.select("request_id").join(judge(changed), "request_id", "left").select(*kind.fieldNames())
+            found.withColumn("revision", F.lit(number).cast("long")).write.mode("append").parquet(results)
 
-    def upsert(batch: DataFrame) -> None:
-        merged, touched = state.fold(batch)
-        daily.replace(_tabular_daily(attempts, merged), touched)
+    _run(requests.writeStream.outputMode(mode).foreachBatch(write), f"{folder}/checkpoint")
+    if not path_exists(spark, results):  # nothing has landed yet
+        return spark.createDataFrame([], kind)
+    rows = spark.read.schema(T.StructType([*kind.fields, T.StructField("revision", T.LongType())])).parquet(results)
+    newest = rows.groupBy("request_id").agg(F.max("revision").alias("revision"))
+    return rows.join(newest, ["request_id", "revision"]).select(*kind.fieldNames()).distinct()
 
-    _fold(lines, upsert, f"{state_dir}/checkpoint")
-    return daily.read().select(*deliveries.DELIVERY_COLUMNS)
 
+def usable_bars(attempts: DataFrame, lines: DataFrame) -> DataFrame:
+    """Dated bars of the requests whose lines so far make a usable response."""
+    status = feeds.tabular_status(attempts, lines)
+    bars = feeds.history_bars(attempts, lines, status=status, keep=("landed_at",), numbered=False)
+    bars = bars.where(F.col("timestamp").isNotNull()).join(status.select("request_id", "requested_at"), "request_id")
+    return bars.withColumn("day", time.trading_day("timestamp"))
 
-def stream_validation_alerts(spark: SparkSession, lines: DataFrame, attempts: DataFrame, state_dir: str,
-                             buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """One alert per usable tabular request that fails validation, kept current as lines land."""
-    state = LineState(spark, state_dir, buckets)
-    alerts = KeyedTable(spark, f"{state_dir}/alerts", ALERTS, "symbol", buckets)
 
-    def check(batch: DataFrame) -> None:
-        merged, touched = state.fold(batch)
-        report = quality.validation_report(feeds.history_bars(attempts, merged, numbered=False))
-        alerts.replace(report.where(~F.col("passed")).select(*ALERTS.fieldNames()), touched)
+def _last_bar(bars: DataFrame, *keys: str) -> DataFrame:
+    """The bar of the greatest day for each value of ``keys``; of one day's bars, the one landed last."""
+    others = [name for name in deliveries.ORDERED_DELIVERY[2:] if name not in keys]
+    best = bars.groupBy(*keys).agg(F.max(F.struct(*others)).alias("b"))
+    return best.select(*keys, "b.*")
 
-    _fold(lines, check, f"{state_dir}/checkpoint")
-    return alerts.read()
 
+def stream_history_upsert(spark: SparkSession, lines: DataFrame, attempts: DataFrame, state_dir: str) -> DataFrame:
+    """Per symbol and day, the newest landed bar of a stream of tabular lines."""
+    prepare_parquet_writes(spark)
+    bars = revised(gathered_lines(lines), lambda changed: usable_bars(attempts, _lines(changed)), BARS, state_dir)
+    return deliveries.latest_by_day(bars.where(F.col("day").isNotNull())).select(*deliveries.DELIVERY_COLUMNS)
 
-def stream_latest_bar(spark: SparkSession, lines: DataFrame, payloads: DataFrame, attempts: DataFrame,
-                      state_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Per symbol and provider, the bar of the most recent trading day delivered so far."""
-    state = LineState(spark, state_dir, buckets)
-    daily = KeyedTable(spark, f"{state_dir}/daily", DAILY, "symbol", buckets)
-    latest = KeyedTable(spark, f"{state_dir}/latest", DAILY, "symbol", buckets)
-
-    def refresh(touched: list[int]) -> None:
-        rows = daily.read(touched).groupBy("symbol", "provider").agg(
-            F.max(F.struct(*[c for c in DAILY.fieldNames() if c not in ("symbol", "provider")])).alias("b"))
-        latest.replace(rows.select("symbol", "provider", "b.*"), touched)
-
-    def on_lines(batch: DataFrame) -> None:
-        merged, touched = state.fold(batch)
-        tab = _tabular_daily(attempts, merged)
-        keep_json = daily.read(touched).where(F.col("provider") != TABULAR_PROVIDER)
-        daily.replace(keep_json.unionByName(tab), touched)
-        refresh(touched)
-
-    def on_bodies(batch: DataFrame) -> None:
-        good = usable_json(feeds.parsed_bodies(batch), attempts)
-        bars = feeds.json_bars(good, keep=("received_at", "requested_at")).where(F.col("timestamp").isNotNull())
-        new = bars.withColumnRenamed("received_at", "landed_at").withColumn("day", time.trading_day("timestamp"))
-        new = cut_lineage(new)
-        touched = daily.touched(new)
-        merged = deliveries.latest_by_day(daily.read(touched).unionByName(new.select(*DAILY.fieldNames())))
-        daily.replace(merged, touched)
-        refresh(touched)
-
-    _fold(lines, on_lines, f"{state_dir}/checkpoint_lines")
-    _fold(payloads, on_bodies, f"{state_dir}/checkpoint_bodies")
-    return latest.read().select(*deliveries.DELIVERY_COLUMNS)
 
+def stream_validation_alerts(spark: SparkSession, lines: DataFrame, attempts: DataFrame, state_dir: str) -> DataFrame:
+    """One alert per usable tabular request that fails validation, kept current as lines land."""
+    def failing(changed: DataFrame) -> DataFrame:
+        report = quality.validation_report(feeds.history_bars(attempts, _lines(changed), numbered=False))
+        return report.where(~F.col("passed"))
 
-# --------------------------------------------------------------------------------------
-# Status counts: three landing streams as one
-# --------------------------------------------------------------------------------------
+    prepare_parquet_writes(spark)
+    return revised(gathered_lines(lines), failing, ALERTS, state_dir).where(F.col("first_failure").isNotNull())
 
-EVENT_FIELDS = (
-    list(schemas.FETCH_ATTEMPTS.fields)
-    + [f for f in schemas.HISTORY_ROWS.fields if f.name not in ("symbol", "request_id")]
-    + [f for f in schemas.JSON_PAYLOADS.fields if f.name not in ("symbol", "request_id")]
-)
-EVENTS = T.StructType([T.StructField("kind", T.StringType())] + EVENT_FIELDS)
 
-JSON_STATS = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("has_body", T.BooleanType()),
-    T.StructField("envelope_ok", T.BooleanType()), T.StructField("keys", T.IntegerType()),
-    *[T.StructField(f"js_has_{c}", T.BooleanType()) for c in schemas.JSON_FIELDS],
-    T.StructField("js_bad_dates", T.BooleanType()), T.StructField("bad_prices", T.BooleanType()),
-    T.StructField("bad_volumes", T.BooleanType()),
-])
+def stream_latest_bar(spark: SparkSession, lines: DataFrame, payloads: DataFrame, attempts: DataFrame,
+                      state_dir: str) -> DataFrame:
+    """Per symbol and provider, the bar of the most recent trading day delivered so far.
 
-STATUS = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("run_id", T.LongType()),
-    T.StructField("symbol", T.StringType()), T.StructField("provider", T.StringType()),
-    T.StructField("status", T.StringType()), T.StructField("requested_at", T.TimestampType()),
-])
+    Only each request's own last bar is kept.  A JSON body is a whole response, so its
+    stream needs no state.
+    """
+    def of_lines(changed: DataFrame) -> DataFrame:
+        return _last_bar(usable_bars(attempts, _lines(changed)), "request_id", "symbol", "provider")
 
+    def of_bodies(bodies: DataFrame) -> DataFrame:
+        bars = feeds.json_bars(usable_json(feeds.parsed_bodies(bodies), attempts), keep=("received_at", "requested_at"))
+        dated = bars.where(F.col("timestamp").isNotNull()).withColumnRenamed("received_at", "landed_at")
+        return _last_bar(dated.withColumn("day", time.trading_day("timestamp")), "request_id", "symbol", "provider")
 
-def as_events(kind: str, df: DataFrame) -> DataFrame:
-    """A landing stream in the common event shape (absent columns are null)."""
-    return df.select(F.lit(kind).alias("kind"), *[
-        (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in EVENT_FIELDS])
+    prepare_parquet_writes(spark)
+    tabular = revised(gathered_lines(lines), of_lines, BARS, f"{state_dir}/lines")
+    daily = revised(payloads, of_bodies, BARS, f"{state_dir}/bodies", mode="append")
+    bars = tabular.unionByName(daily).where(F.col("day").isNotNull())
+    return _last_bar(bars, "symbol", "provider").select(*deliveries.DELIVERY_COLUMNS)
 
 
 def stream_status_counts(spark: SparkSession, attempts: DataFrame, lines: DataFrame, payloads: DataFrame,
-                         state_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                         state_dir: str) -> DataFrame:
     """Running request counts per provider, month and status as requests and responses land."""
-    requests = KeyedTable(spark, f"{state_dir}/requests", schemas.FETCH_ATTEMPTS, "request_id", buckets)
-    line_tab = KeyedTable(spark, f"{state_dir}/lines", schemas.HISTORY_ROWS, "request_id", buckets)
-    body_tab = KeyedTable(spark, f"{state_dir}/bodies", JSON_STATS, "request_id", buckets)
-    status_tab = KeyedTable(spark, f"{state_dir}/status", STATUS, "request_id", buckets)
-    events = as_events("request", attempts).unionByName(as_events("line", lines)).unionByName(
-        as_events("body", payloads))
-
-    def fold(batch: DataFrame) -> None:
-        b = cut_lineage(batch)
-        touched = requests.touched(b)
-        requests.append(b.where(F.col("kind") == "request"))
-        line_tab.append(b.where(F.col("kind") == "line"))
-        bodies = b.where(F.col("kind") == "body").select(*schemas.JSON_PAYLOADS.fieldNames())
-        body_tab.append(feeds.json_stats_of(feeds.parsed_bodies(bodies)))
-        all_req = requests.read(touched).dropDuplicates(["request_id"])
-        all_lines = line_tab.read(touched).dropDuplicates(["request_id", "pos"])
-        all_bodies = body_tab.read(touched).dropDuplicates(["request_id"])
-        status = feeds.status_from_stats(all_req, feeds.tabular_stats(all_lines), all_bodies)
-        status_tab.replace(status, touched)
-
-    _fold(events, fold, f"{state_dir}/checkpoint")
-    return deliveries.status_breakdown(status_tab.read())
+    bodies = feeds.json_stats_of(feeds.parsed_each(payloads))
+    parts = {
+        "request": (attempts, [name for name in schemas.FETCH_ATTEMPTS.fieldNames() if name != "request_id"]),
+        "line": (lines, LINE_FIELDS),
+        "body": (bodies, feeds.JSON_STAT_COLUMNS),
+    }
+    landed = None
+    for part, (stream, fields) in parts.items():
+        events = stream.select("request_id", F.struct(*fields).alias(part))
+        landed = events if landed is None else landed.unionByName(events, allowMissingColumns=True)
+    requests = landed.where(F.col("request_id").isNotNull()).groupBy("request_id").agg(
+        F.max("request").alias("request"), F.collect_set("line").alias("lines"), F.max("body").alias("body"))
+
+    def statuses(changed: DataFrame) -> DataFrame:
+        return feeds.status_from_stats(
+            changed.where(F.col("request").isNotNull()).select("request_id", "request.*"),
+            feeds.tabular_stats(_lines(changed)),
+            changed.where(F.col("body").isNotNull()).select("request_id", "body.*"))
+
+    prepare_parquet_writes(spark)
+    return deliveries.status_breakdown(revised(requests, statuses, STATUS, state_dir).where(F.col("status").isNotNull()))

@@ -1,3 +1,4 @@
+import datetime
 import glob
 import os
 import random
@@ -59,7 +60,7 @@ def test_history_upsert_restarts_without_loss_or_duplicates(spark, data_dir, tmp
 
     def run():
         lines = spark.readStream.schema(schemas.HISTORY_ROWS).option("maxFilesPerTrigger", 1).parquet(landing)
-        return jobs.stream_history_upsert(spark, lines, i.attempts, state, buckets=8)
+        return jobs.stream_history_upsert(spark, lines, i.attempts, state)
 
     for p in parts[:2]:
         os.link(p, f"{landing}/{os.path.basename(p)}")
@@ -98,20 +99,20 @@ def test_history_upsert_survives_a_crash_inside_a_micro_batch(spark, data_dir, t
     landing = f"{tmp_dir}/landing"
     _split(f"{root}/history_rows.parquet", landing, 3, seed=11)
     state = f"{tmp_dir}/state"
-    real = jobs._tabular_daily
+    real = jobs.usable_bars
     calls = {"n": 0}
 
     def crashing(attempts, lines):
         calls["n"] += 1
         if calls["n"] == 2:
-            raise RuntimeError("made-up crash for the test, after the line state was written")
+            raise RuntimeError("made-up crash for the test, inside a micro-batch")
         return real(attempts, lines)
 
-    monkeypatch.setattr(jobs, "_tabular_daily", crashing)
+    monkeypatch.setattr(jobs, "usable_bars", crashing)
 
     def run():
         lines = spark.readStream.schema(schemas.HISTORY_ROWS).option("maxFilesPerTrigger", 1).parquet(landing)
-        return jobs.stream_history_upsert(spark, lines, i.attempts, state, buckets=4)
+        return jobs.stream_history_upsert(spark, lines, i.attempts, state)
 
     with pytest.raises(Exception):
         run()
@@ -121,32 +122,43 @@ def test_history_upsert_survives_a_crash_inside_a_micro_batch(spark, data_dir, t
     assert _same(final, want)
 
 
-def test_a_batch_for_one_symbol_leaves_other_files_and_the_checkpoint_folder_alone(spark, data_dir, tmp_dir):
+def test_a_late_response_adds_only_its_own_results(spark, data_dir, tmp_dir):
     root = f"{data_dir}/sf0.001"
     i = q.Inputs(spark, root)
     landing, state = f"{tmp_dir}/landing", f"{tmp_dir}/state"
-    one = i.history.where(F.col("request_id") == i.history.agg(F.max("request_id")).first()[0])
-    i.history.join(one.select("request_id").distinct(), "request_id", "left_anti").coalesce(1).write.parquet(landing)
+    last = i.history.agg(F.max("request_id")).first()[0]
+    i.history.where(F.col("request_id") != last).coalesce(1).write.parquet(landing)
 
     def run():
         lines = spark.readStream.schema(schemas.HISTORY_ROWS).parquet(landing)
-        return jobs.stream_history_upsert(spark, lines, i.attempts, state, buckets=16)
-
-    def buckets():
-        files = glob.glob(f"{state}/daily/*/*.parquet")
-        return {b: {f for f in files if f"/{b}/" in f} for b in {f.split("/")[-2] for f in files}}
+        return jobs.stream_history_upsert(spark, lines, i.attempts, state)
 
     def tables():
         return set(os.listdir(checkpoint_root(spark))) if os.path.isdir(checkpoint_root(spark)) else set()
 
     left = tables()
     run()
-    before = buckets()
-    landed = set(glob.glob(f"{state}/lines/*/*.parquet"))
-    one.coalesce(1).write.mode("append").parquet(landing)
+    before = set(glob.glob(f"{state}/results/*.parquet"))
+    i.history.where(F.col("request_id") == last).coalesce(1).write.mode("append").parquet(landing)
     final = run()
-    after = buckets()
-    assert len([b for b in after if after[b] != before.get(b)]) == 1
-    assert landed < set(glob.glob(f"{state}/lines/*/*.parquet"))
+    after = set(glob.glob(f"{state}/results/*.parquet"))
+    assert before < after
+    assert {r[0] for r in spark.read.parquet(*(after - before)).select("request_id").collect()} == {last}
     assert tables() == left
     assert _same(final, deliveries.latest_delivery(*i.feeds()).where(F.col("provider") == "yahoo"))
+
+
+def test_late_lines_revise_and_withdraw_results(spark, tmp_dir):
+    """Made-up lines of one response that land one by one: fine, then a negative price, then a bad date."""
+    day = datetime.datetime(2024, 3, 1)
+    attempts = spark.createDataFrame([(1, 1, "AAA", "yahoo", None, None, day, None)], schemas.FETCH_ATTEMPTS)
+    landing = f"{tmp_dir}/landing"
+    seen = []
+    for pos, (date, low) in enumerate([("2024-01-02", 1.0), ("2024-01-03", -1.0), ("no date", 1.0)]):
+        line = ("AAA", 1, pos, date, 2.0, 3.0, low, 2.0, 10, 0.0, 0.0, day)
+        spark.createDataFrame([line, line], schemas.HISTORY_ROWS).write.mode("append").parquet(landing)
+        lines = spark.readStream.schema(schemas.HISTORY_ROWS).parquet(landing)
+        bars = jobs.stream_history_upsert(spark, lines, attempts, f"{tmp_dir}/bars")
+        alerts = jobs.stream_validation_alerts(spark, lines, attempts, f"{tmp_dir}/alerts")
+        seen.append((bars.count(), [tuple(r) for r in alerts.collect()]))
+    assert seen == [(1, []), (2, [(1, "AAA", "negative_low")]), (0, [])]
