@@ -1,4 +1,4 @@
-"""Jobs that rewrite chosen parts of the lake: refill a period, mend histories that fail validation."""
+"""Jobs that rewrite chosen parts of the lake: refill a period, mend histories, move them to another symbol."""
 
 from __future__ import annotations
 
@@ -93,3 +93,30 @@ def repair_lake(spark: SparkSession, lake_root: str, latest: DataFrame, base: Da
     filed = lake_io.partition_keys(before)
     removed = changes.lake_changes(filed, after).where("change = 'removed'").select(*schemas.LAKE_COLUMNS, reason)
     return current_lake(spark, lake_root, base), removed, rows.where("timestamp IS NULL").select("symbol", "day")
+
+
+def rename_symbols(spark: SparkSession, lake_root: str, names: DataFrame, base: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Move stored histories from the symbols ``old`` of ``names`` to ``new``, merging them with what is stored there.
+
+    On a trading day for which the new symbol has rows, they stay and the old symbol's are dropped;
+    of several old symbols with one new one, the first in code point order counts.  Returns the lake
+    and the dropped rows under their old symbols.  Partitions of other symbols aren't written.  Histories
+    are emptied only after all their rows stand under the new symbol, so a job that stopped can be
+    called again.  ``base`` is as in ``update_lake``.
+    """
+    names = cut_lineage(names.select("old", "new"))
+    twice = names.groupBy("old").count().where("count > 1").select("old")
+    if twice.unionByName(names.join(names.select(F.col("new").alias("old")), "old", "left_semi").select("old")).head(1):
+        raise ValueError("an old symbol may occur only once, and never as a new one")
+    lake, day = current_lake(spark, lake_root, base), time.trading_day("timestamp").alias("day")
+    old = cut_lineage(lake.join(names.withColumnRenamed("old", "symbol"), "symbol").select(*schemas.LAKE_COLUMNS, "new", day))
+    own = lake.join(old.select(F.col("new").alias("symbol")).distinct(), "symbol", "left_semi").select(*schemas.LAKE_COLUMNS)
+    free = old.join(own.select(F.col("symbol").alias("new"), day).distinct(), ["new", "day"], "left_anti")
+    chosen = cut_lineage(free.groupBy("new", "day").agg(F.min("symbol").alias("symbol")))
+    moved = old.join(chosen, ["new", "day", "symbol"], "left_semi").withColumn("symbol", F.col("new"))
+    moved = cut_lineage(lake_io.partition_keys(moved).select(*schemas.LAKE_COLUMNS))
+    beside = own.join(moved.select(*lake_io.LAKE_KEYS).distinct(), lake_io.LAKE_KEYS, "left_semi").select(*schemas.LAKE_COLUMNS)
+    lake_io.write_partitions(cut_lineage(beside.unionByName(moved)), lake_root)
+    lake_io.write_partitions(old.where("false"), lake_root, emptied=lake_io.emptied(old.select(*lake_io.LAKE_KEYS).distinct()))
+    dropped = old.join(chosen, ["new", "day", "symbol"], "left_anti").select(*schemas.LAKE_COLUMNS)
+    return current_lake(spark, lake_root, base), dropped

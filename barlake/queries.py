@@ -534,6 +534,18 @@ def repair_lake(spark: SparkSession, root: str) -> DataFrame:
     return mending.repair_lake(spark, fresh_dir(spark, "repair"), deliveries.latest_delivery(*i.feeds()), base=i.lake)[0]
 
 
+def rename_symbols(spark: SparkSession, root: str, names: DataFrame | None = None) -> DataFrame:
+    """The lake after every logged run, with histories moved from the symbols ``old`` of ``names`` to ``new``.
+
+    By default, mistyped requests move to the universe symbol that they most likely meant.
+    """
+    i, work = Inputs(spark, root), fresh_dir(spark, "rename")
+    update.update_lake(spark, f"{work}/lake", f"{work}/state", *i.feeds(), i.priority, base=i.lake)
+    if names is None:
+        names = unknown_symbols(spark, root).where("candidate IS NOT NULL").select(F.col("symbol").alias("old"), F.col("candidate").alias("new"))
+    return mending.rename_symbols(spark, f"{work}/lake", names, base=i.lake)[0]
+
+
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per run and requested symbol: provider, bars, span, first failure, stored."""
     i = Inputs(spark, root)

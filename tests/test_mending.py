@@ -13,6 +13,7 @@ from barlake import queries as q
 from barlake import schemas
 from barlake.operators import deliveries
 from barlake.plans import mending, update
+from barlake.sources import lake as lake_io
 from tests import helpers as h
 
 MEASURES = ["open", "high", "low", "close", "volume"]
@@ -182,3 +183,61 @@ def test_failing_histories_are_mended(spark, tables, tmp_dir):
 
 def rows_of(r):
     return Counter([tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)])
+
+
+def renamed(stored, names):
+    """The rows of a lake after a move, and those dropped, one symbol and day at a time."""
+    days = defaultdict(list)
+    for r in stored.elements():
+        days[r[0], day(r[1])].append(r)
+    lake, dropped = Counter(), Counter()
+    for (symbol, d), bars in days.items():
+        new = names.get(symbol)
+        others = [o for o in names if names[o] == new and (o, d) in days]
+        if new is None:
+            lake.update(bars)
+        elif (new, d) in days or symbol != min(others):
+            dropped.update(bars)
+        else:
+            lake.update((new, *b[1:7], f"{b[1].year:04d}", f"{b[1].month:02d}") for b in bars)
+    return lake, dropped
+
+
+def test_histories_move_to_another_symbol(spark, tmp_dir):
+    bar = (1.0, 2.0, 0.5)
+    stored = h.lake_rows(spark, [
+        ("NEW", "2026-01-05T00:00:00Z", *bar, 1.0, 1), ("NEW", "2026-02-02T00:00:00Z", *bar, 1.0, 1),
+        ("b", "2026-01-05T00:00:00Z", *bar, 2.0, 2), ("b", "2026-01-06T00:00:00Z", *bar, 2.0, 2), ("b", "2026-01-06T00:00:00Z", *bar, 2.0, 2),
+        ("a", "2026-01-06T00:00:00Z", *bar, 3.0, None), ("a", "2026-01-31T22:00:00Z", *bar, float("nan"), 3, "2025", "12"),
+        ("c", "2026-03-02T00:00:00Z", *bar, 4.0, 4, "2026.0", "3"), ("OTHER", "2026-01-06T00:00:00Z", *bar, 5.0, 5),
+    ])
+    names = {"a": "NEW", "b": "NEW", "c": "FRESH", "absent": "OTHER"}
+    want, dropped = renamed(rows(stored), names)
+    assert sum(dropped.values()) == 3 and len(want) == 6
+    pairs = spark.createDataFrame(list(names.items()), "old string, new string")
+    root = f"{tmp_dir}/lake"
+    lake_io.store_as_is(stored, root)
+    before = files(root)
+    got, out = mending.rename_symbols(spark, root, pairs)
+    assert rows(got) == want and rows(out) == dropped
+    after = files(root)
+    changed = {f.split("symbol=")[1].split("/")[0] for f in before.keys() ^ after.keys()}
+    assert changed == {"NEW", "FRESH", "a", "b", "c"} and sum("symbol=NEW/year=2026/month=02" in f for f in before.keys() & after.keys()) == 1
+    again, out = mending.rename_symbols(spark, root, pairs)
+    assert rows(again) == want and out.count() == 0 and files(root) == after
+    with pytest.raises(ValueError):
+        mending.rename_symbols(spark, root, spark.createDataFrame([("a", "b"), ("b", "c")], "old string, new string"))
+
+
+def test_stored_histories_join_others(spark, tables):
+    before = rows(q.update_run(spark, tables.root))
+    symbols = sorted({r[0] for r in before})
+    names = {old: symbols[n % 5] for n, old in enumerate(symbols[5:25])}
+    want, dropped = renamed(before, names)
+    assert rows(q.rename_symbols(spark, tables.root, spark.createDataFrame(list(names.items()), "old string, new string"))) == want and dropped
+
+
+def test_mistyped_histories_join_the_meant_ones(spark, tables):
+    names = {r["symbol"]: r["candidate"] for r in q.unknown_symbols(spark, tables.root).collect() if r["candidate"]}
+    before = rows(q.update_run(spark, tables.root))
+    assert rows(q.rename_symbols(spark, tables.root)) == renamed(before, names)[0]
