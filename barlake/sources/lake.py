@@ -4,7 +4,7 @@ Layout: ``<root>/symbol=S/year=YYYY/month=MM/part-*.parquet``, one time-ordered
 partition, timestamps stored as microsecond UTC instants.  ``year`` and ``month`` are the
 UTC year and zero-padded month of the bar's instant.
 
-Writes always use dynamic partition overwrite, so a write replaces exactly the partitions
+Writes to an existing lake use dynamic partition overwrite, so a write replaces exactly the partitions
 it has rows for: other symbols and months are untouched on disk and an empty batch
 changes nothing.  Reads always use the explicit lake schema, so partition values keep
 their stored text (``004217`` stays text, ``01`` keeps its zero) and a partition filter
@@ -26,6 +26,9 @@ from barlake.session import path_exists, prepare_parquet_writes
 LAKE_KEYS = ["symbol", "year", "month"]
 #: The table, beside the partitions, of those that hold bars of other months.
 MISFILED = "_misfiled"
+#: On file systems mounted as local ones, Hadoop writes a checksum file beside each file, which for small
+#: files takes longer than the file itself.  Parquet's pages have checksums of their own.
+PLAIN_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 def partition_keys(bars: DataFrame) -> DataFrame:
@@ -57,27 +60,35 @@ def write_partitions(bars: DataFrame, root: str, keys: list[str] | None = None,
                      write_tasks: int | None = None, emptied: DataFrame | None = None) -> None:
     """Write ``bars`` (already carrying its partition columns) replacing only the partitions present.
 
-    Rows are hash-partitioned by the partition keys so that each partition is written by
-    one task as one file, then sorted by timestamp within the file.  ``emptied`` names partitions
-    that have no bars any more (see the function ``emptied``).
+    Rows are dealt to tasks by ranges of the partition keys, so that each partition is written by
+    one task as one file, sorted by timestamp, and a symbol's folders are mostly made and moved
+    together.  ``emptied`` names partitions that have no bars any more (see the function ``emptied``).
     """
     keys = keys or LAKE_KEYS
-    spark = bars.sparkSession
-    prepare_parquet_writes(spark)
+    prepare_parquet_writes(bars.sparkSession)
     cols = schemas.BAR_COLUMNS + [k for k in keys if k not in schemas.BAR_COLUMNS]
     out = _refuse_null_keys(bars.select(*cols), keys)
     if emptied is not None:
         out = out.unionByName(emptied.select(*cols))
+    _write_ranges(out, root, keys, keys, write_tasks)
+
+
+def _write_ranges(rows: DataFrame, root: str, keys: list[str], order: list[str], write_tasks: int | None = None) -> None:
+    """Write ``rows`` as partitions by ``keys``, dealt to tasks by ranges of ``order`` and sorted by it and timestamp."""
+    spark = rows.sparkSession
     # An explicit count keeps adaptive execution from folding the write into a few tasks:
     # every write task opens one file per partition it holds, so writers must stay parallel.
     tasks = write_tasks or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                                spark.sparkContext.defaultParallelism)
-    (out.repartition(tasks, *[F.col(k) for k in keys])
-        .sortWithinPartitions(*keys, "timestamp")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .parquet(root))
+    writer = (
+        rows.repartitionByRange(tasks, *[F.col(k) for k in order])
+        .sortWithinPartitions(*order, "timestamp")
+        .write.options(**PLAIN_FILES).partitionBy(*keys)
+    )
+    if path_exists(spark, root):
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
+    else:  # nothing to replace, so whole folders can be moved into place instead of one partition after another
+        writer.mode("append").parquet(root)
 
 
 def _month_of(timestamp: str):

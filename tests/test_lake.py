@@ -98,6 +98,17 @@ def test_months_outside_the_range_are_not_opened(spark, tmp_dir):
         lake_io.read_lake(spark, root, None, "2024-08-01T00:00:00Z").collect()
 
 
+def test_new_and_stored_lakes_have_one_plain_file_a_month(spark, tmp_dir):
+    root = f"{tmp_dir}/lake"
+    bars = [(s, f"2024-{m:02d}-{d}T05:00:00Z", 1.0, 1.0, 1.0, 1.0, 1) for s in "ABC" for m in range(1, 13) for d in (20, 10)]
+    for _ in range(2):
+        lake_io.write_lake(_bars(spark, bars), root)
+        files = _files(root)
+        assert len(files) == len({os.path.dirname(f) for f in files}) == 36
+        assert not glob.glob(f"{root}/symbol=*/**/.*.crc", recursive=True, include_hidden=True)
+        assert lake_io.read_root(spark, root).count() == 72
+
+
 def test_an_emptied_month_has_no_bars(spark, tmp_dir):
     root = f"{tmp_dir}/lake"
     rows = h.lake_rows(spark, [("A", "2024-01-05T05:00:00Z", 1.0, 1.0, 1.0, 1.0, 1), ("B", "2024-01-05T05:00:00Z", 1.0, 1.0, 1.0, 1.0, 1)])
