@@ -122,13 +122,20 @@ def write_lake(bars: DataFrame, root: str) -> None:
     write_partitions(partition_keys(bars.select(*columns)), root)
 
 
-def store_as_is(lake_rows: DataFrame, root: str) -> None:
+def store_as_is(lake_rows: DataFrame, root: str, by_month: bool = False) -> None:
     """Write lake rows under the partition strings they already carry (an existing lake's copy).
 
-    ``read_lake`` can then prune by month, whatever the strings say.
+    ``read_lake`` can then prune by month, whatever the strings say.  With ``by_month`` the copy has
+    folders for years and months only, and symbols are sorted within: the number of files then doesn't
+    grow with the symbols.  Such a copy is for reading, as a single symbol's month can't be replaced.
     """
     record_misfiled(lake_rows, root)
-    write_partitions(lake_rows.select(*schemas.LAKE_COLUMNS), root)
+    rows = lake_rows.select(*schemas.LAKE_COLUMNS)
+    if by_month:
+        prepare_parquet_writes(rows.sparkSession)
+        _write_ranges(_refuse_null_keys(rows, LAKE_KEYS), root, ["year", "month"], ["year", "month", "symbol"])
+    else:
+        write_partitions(rows, root)
 
 
 def _month_number(year, month):

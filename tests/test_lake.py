@@ -98,6 +98,20 @@ def test_months_outside_the_range_are_not_opened(spark, tmp_dir):
         lake_io.read_lake(spark, root, None, "2024-08-01T00:00:00Z").collect()
 
 
+def test_a_copy_by_month_has_files_for_months_only(spark, tmp_dir):
+    root = f"{tmp_dir}/lake"
+    rows = [(s, f"2024-{m}-10T05:00:00Z", 1.0, 1.0, 1.0, 1.0, 1) for s in ("004217", "ABCD/B", "^A", "B", "C", "D") for m in ("01", "02")]
+    rows += [("B", "2024-02-11T05:00:00Z", 1.0, 1.0, 1.0, 2.0, 1, "2024.0", "2.0"), ("B", "2024-02-12T05:00:00Z", 1.0, 1.0, 1.0, 3.0, 1, "2024", "01")]
+    lake_io.store_as_is(h.lake_rows(spark, rows), root, by_month=True)
+    folders = {os.path.relpath(os.path.dirname(f), root) for f in _files(root) if "_misfiled" not in f}
+    assert folders == {"year=2024/month=01", "year=2024/month=02", "year=2024.0/month=2.0"}
+    keys = ["symbol", "year", "month", "close"]
+    asked = lake_io.read_lake(spark, root, None, "2024-02-01T00:00:00Z", "2024-03-01T00:00:00Z")
+    want = {(r[0], "2024", "02", 1.0) for r in rows[:12]} | {("B", "2024.0", "2.0", 2.0), ("B", "2024", "01", 3.0)}
+    assert h.as_set(asked, keys) == want and asked.count() == 8
+    assert lake_io.read_lake(spark, root, ["004217"]).count() == 2
+
+
 def test_new_and_stored_lakes_have_one_plain_file_a_month(spark, tmp_dir):
     root = f"{tmp_dir}/lake"
     bars = [(s, f"2024-{m:02d}-{d}T05:00:00Z", 1.0, 1.0, 1.0, 1.0, 1) for s in "ABC" for m in range(1, 13) for d in (20, 10)]
