@@ -285,6 +285,20 @@ def current_lake(spark: SparkSession, lake_root: str, base: DataFrame | None = N
     return bars.unionByName(base.select(*schemas.LAKE_COLUMNS).join(replaced, ["symbol", "year", "month"], "left_anti"))
 
 
+def _together(sizes: list[tuple[int, int]], limit: int) -> list[list[int]]:
+    """Portions to commit at once: successive ones, with at most ``limit`` symbols unless one alone has more.
+
+    A job may go on with portions that were staged for smaller commits than its own.
+    """
+    groups, held = [], limit
+    for portion, symbols in sizes:
+        if held + symbols > limit:
+            groups, held = [*groups, []], 0
+        groups[-1].append(portion)
+        held += symbols
+    return groups
+
+
 def _apply(spark: SparkSession, lake_root: str, state_dir: str, base: DataFrame | None, symbols_per_commit: int,
            stop_after_commits: int | None) -> None:
     """Bring the latest landing into the lake, or what a stopped job left of it."""
@@ -299,9 +313,10 @@ def _apply(spark: SparkSession, lake_root: str, state_dir: str, base: DataFrame
     if not path_exists(spark, f"{stage}/_SUCCESS"):
         _stage(spark, state_dir, lake_root, landing, stage, base, symbols_per_commit)
     staged = spark.read.schema(STAGED).parquet(stage).join(committed, "symbol", "left_anti")
+    sizes = staged.groupBy("portion").agg(F.count_distinct("symbol")).orderBy("portion").collect()
     commits = 0
-    for portion in sorted(r["portion"] for r in staged.select("portion").distinct().collect()):
-        rows = staged.where(F.col("portion") == portion)
+    for portions in _together(sizes, symbols_per_commit):
+        rows = staged.where(F.col("portion").isin(portions))
         lake_io.write_partitions(rows.where("timestamp IS NOT NULL"), lake_root, emptied=rows.where("timestamp IS NULL"))
         done = rows.select(F.lit(landing).alias("landing"), "symbol").distinct()
         done.coalesce(1).write.mode("append").parquet(log)

@@ -93,6 +93,19 @@ def test_stop_inside_a_run_and_restart(spark, data_dir, tmp_dir):
     assert h.as_set(update.read_report(spark, state, "attempt_log"), key) == h.as_set(q.attempt_log(spark, root), key)
 
 
+def test_a_restart_commits_in_portions_of_its_own_size(spark, data_dir, tmp_dir):
+    i = q.Inputs(spark, f"{data_dir}/sf0.001")
+    args = (spark, f"{tmp_dir}/lake", f"{tmp_dir}/state", i.attempts, i.history, i.payloads, i.priority)
+    with pytest.raises(update.JobStopped):
+        update.update_lake(*args, base=i.lake, stop_after_commits=1, symbols_per_commit=1)
+    staged = glob.glob(f"{tmp_dir}/state/stage/1/portion=*")
+    assert len(staged) > 3
+    update.update_lake(*args, base=i.lake)
+    # The first portion, then all others together.
+    commits = spark.read.parquet(f"{tmp_dir}/state/commits").where("symbol IS NOT NULL")
+    assert commits.select(F.input_file_name()).distinct().count() == 2
+
+
 def test_update_one_symbol_leaves_others(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     lake = L.read_lake_table(spark, root)
