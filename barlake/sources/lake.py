@@ -1,6 +1,6 @@
 """The bar lake: Parquet partitioned by ``symbol``, ``year`` and ``month``.
 
-Layout: ``<root>/symbol=S/year=YYYY/month=MM/part-*.parquet``, one time-ordered file per
+Layout: ``<root>/symbol=S/year=YYYY/month=MM/*.parquet``, one time-ordered file per
 partition, timestamps stored as microsecond UTC instants.  ``year`` and ``month`` are the
 UTC year and zero-padded month of the bar's instant.
 
@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 
 from barlake import schemas
 from barlake.functions import time
-from barlake.session import path_exists, prepare_parquet_writes
+from barlake.session import cut_lineage, few_listing_tasks, is_local, path_exists, prepare_parquet_writes
+from barlake.sources import local_files
 
 LAKE_KEYS = ["symbol", "year", "month"]
 #: The table, beside the partitions, of those that hold bars of other months.
@@ -80,15 +81,26 @@ def _write_ranges(rows: DataFrame, root: str, keys: list[str], order: list[str],
     # every write task opens one file per partition it holds, so writers must stay parallel.
     tasks = write_tasks or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
                                spark.sparkContext.defaultParallelism)
-    writer = (
-        rows.repartitionByRange(tasks, *[F.col(k) for k in order])
-        .sortWithinPartitions(*order, "timestamp")
-        .write.options(**PLAIN_FILES).partitionBy(*keys)
-    )
-    if path_exists(spark, root):
+
+    def dealt(some: DataFrame) -> DataFrame:
+        return some.repartitionByRange(tasks, *[F.col(k) for k in order]).sortWithinPartitions(*order, "timestamp")
+
+    def replace(some: DataFrame) -> None:
+        writer = dealt(some).write.options(**PLAIN_FILES).partitionBy(*keys)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(root)
+
+    exists = path_exists(spark, root)
+    if order == keys and is_local(spark, root):
+        held = cut_lineage(local_files.held_partitions(rows.select(*keys).distinct(), root)) if exists else None
+        if held is None or not held.head(1):
+            local_files.add_partitions(dealt(rows), root, keys)
+        else:
+            local_files.add_partitions(dealt(rows.join(held, keys, "left_anti").select(*rows.columns)), root, keys,
+                                       before=lambda: replace(rows.join(held, keys, "left_semi").select(*rows.columns)))
+    elif exists:
+        replace(rows)
     else:  # nothing to replace, so whole folders can be moved into place instead of one partition after another
-        writer.mode("append").parquet(root)
+        dealt(rows).write.options(**PLAIN_FILES).partitionBy(*keys).mode("append").parquet(root)
 
 
 def _month_of(timestamp: str):
@@ -225,7 +237,8 @@ def compact_lake(lake_rows: DataFrame, root: str) -> None:
 
 def stored_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every row of a lake root, also those that stand for emptied partitions."""
-    return spark.read.schema(schemas.LAKE).parquet(root).select(*schemas.LAKE_COLUMNS)
+    with few_listing_tasks(spark):
+        return spark.read.schema(schemas.LAKE).parquet(root).select(*schemas.LAKE_COLUMNS)
 
 
 def read_root(spark: SparkSession, root: str) -> DataFrame:
@@ -236,7 +249,8 @@ def read_root(spark: SparkSession, root: str) -> DataFrame:
 def read_compacted(spark: SparkSession, root: str) -> DataFrame:
     """Every row of a symbol-and-year lake root."""
     fields = [f for f in schemas.LAKE.fields if f.name != "month"]
-    return spark.read.schema(schemas.T.StructType(fields)).parquet(root).select(*[f.name for f in fields])
+    with few_listing_tasks(spark):
+        return spark.read.schema(schemas.T.StructType(fields)).parquet(root).select(*[f.name for f in fields])
 
 
 def lake_inventory(lake: DataFrame) -> DataFrame:

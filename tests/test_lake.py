@@ -220,3 +220,28 @@ def test_write_lake_casts_to_the_lake_schema(spark, tmp_dir):
     lake_io.write_lake(bars, f"{tmp_dir}/lake")
     row = lake_io.read_lake(spark, f"{tmp_dir}/lake").first()
     assert (row["open"], row["high"], row["close"], row["volume"], row["year"], row["month"]) == (1.0, 2.0, 1.5, 10, "2024", "01")
+
+
+def test_new_partitions_need_no_process_for_each_file(spark, tmp_dir):
+    """Their folders are named as Spark names them, and partitions that exist are replaced whole."""
+    symbols = [f"a{chr(c)}b" for c in range(1, 128)]
+    bars = _bars(spark, [(s, "2024-01-02T05:00:00Z", 1.0, None, float("nan"), 1.5, None) for s in symbols])
+    lake_io.write_lake(bars, f"{tmp_dir}/lake")
+    lake_io.partition_keys(bars).write.partitionBy("symbol", "year", "month").parquet(f"{tmp_dir}/spark")
+    folders = [{os.path.relpath(os.path.dirname(f), root) for f in _files(root)} for root in (f"{tmp_dir}/lake", f"{tmp_dir}/spark")]
+    assert folders[0] == folders[1]
+    assert {os.path.basename(f) for f in _files(f"{tmp_dir}/lake")} == {"bars.parquet"}
+    more = _bars(spark, [(s, "2024-01-03T05:00:00Z", 1.0, 1.0, 1.0, 2.5, 1) for s in ("a/b", "new")])
+    lake_io.write_lake(more, f"{tmp_dir}/lake")
+    got = h.as_set(lake_io.read_root(spark, f"{tmp_dir}/lake"), ["symbol", "close", "volume"])
+    assert got == {(s, 1.5, None) for s in symbols if s != "a/b"} | {("a/b", 2.5, 1), ("new", 2.5, 1)}
+    assert not glob.glob(f"{tmp_dir}/lake/_staged*")
+
+
+def test_a_refused_row_leaves_the_lake_as_it_was(spark, tmp_dir):
+    lake_io.write_lake(_bars(spark, [("A", "2024-01-02T05:00:00Z", 1.0, 1.0, 1.0, 1.5, 1)]), f"{tmp_dir}/lake")
+    bars = _bars(spark, [(s, "2024-01-03T05:00:00Z", 1.0, 1.0, 1.0, 2.5, 1) for s in "ABCD"])
+    bad = bars.withColumn("timestamp", F.when(F.col("symbol") != "D", F.col("timestamp")))
+    with pytest.raises(Exception):
+        lake_io.write_lake(bad, f"{tmp_dir}/lake")
+    assert h.as_set(lake_io.read_root(spark, f"{tmp_dir}/lake"), ["symbol", "close"]) == {("A", 1.5)}
