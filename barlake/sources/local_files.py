@@ -110,6 +110,30 @@ def partition_files(spark: SparkSession, root: str, keys: list[str]) -> DataFram
     return cut_lineage(spark.range(0, tasks, 1, tasks).mapInArrow(run, ", ".join(f"{name} string" for name in kinds.names)))
 
 
+def files_below(spark: SparkSession, root: str, ending: str) -> DataFrame:
+    """The paths of all files below ``root`` whose names end so, however deep they are; hidden ones don't count."""
+    top, tasks = local_path(spark, root), 4 * spark.sparkContext.defaultParallelism
+
+    def below(folder: str) -> Iterator[str]:
+        for entry in os.scandir(folder):
+            if entry.name[0] not in "_.":
+                if entry.is_dir():
+                    yield from below(entry.path)
+                elif entry.name.endswith(ending):
+                    yield entry.path
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for task in batch.column(0).to_pylist():
+                for entry in os.scandir(top):
+                    if zlib.crc32(os.fsencode(entry.name)) % tasks != task or entry.name[0] in "_.":
+                        continue
+                    found = list(below(entry.path)) if entry.is_dir() else [entry.path] * entry.name.endswith(ending)
+                    yield pa.RecordBatch.from_pydict({"path": pa.array(found, pa.string())})
+
+    return spark.range(0, tasks, 1, tasks).mapInArrow(run, "path string")
+
+
 def read_partitions(files: DataFrame, schema: T.StructType) -> DataFrame:
     """The rows of ``files``, the output of ``partition_files``, with the columns of ``schema``."""
     kinds, keys = pa.schema([(field.name, KINDS[field.dataType.simpleString()]) for field in schema.fields]), files.columns[:-1]
@@ -162,7 +186,7 @@ def put_partitions(rows: DataFrame, root: str, keys: list[str], before: Callable
                             writer.close()
                             done.append({"staged": path, "folder": folder})
                         folder, path = here, f"{stage}/{uuid.uuid4().hex}"
-                        writer = pq.ParquetWriter(path, bars.schema, store_schema=False)
+                        writer = pq.ParquetWriter(path, bars.schema, store_schema=False, use_dictionary=False)
                     writer.write_batch(bars.slice(a, b - a))
                 yield pa.RecordBatch.from_pylist(done, FILES)
             if writer:

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barlake import schemas
-from barlake.session import cut_lineage
+from barlake.session import cut_lineage, is_local
 from barlake.sources import lake as lake_io
+from barlake.sources import local_files
 
 KINDS = {"timestamp": pa.timestamp("us", "UTC"), "open": pa.float64(), "high": pa.float64(), "low": pa.float64(), "close": pa.float64(), "volume": pa.int64()}
 
@@ -38,19 +39,31 @@ def read_single_files(spark: SparkSession, root: str) -> DataFrame:
     Each file is read by itself, as files of different types can't be read as one table.  ``symbol``
     comes from the folders' names, as text.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(root)
+    local = is_local(spark, root)
+    if local:  # the tasks open the files themselves (see ``local_files``)
+        files = local_files.files_below(spark, root, ".parquet").repartition(4 * spark.sparkContext.defaultParallelism)
+    else:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet").load(root)
     symbol = F.regexp_extract("path", r"/symbol=(.*)/year=[^/]*/month=[^/]*/[^/]*\z", 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
-            for name, content in zip(batch.column(0), batch.column(1)):
-                table = pq.read_table(io.BytesIO(content.as_buffer()))
+            for name, file in zip(batch.column(0), batch.column(1)):
+                with pq.ParquetFile(file.as_py() if local else io.BytesIO(file.as_buffer())) as opened:
+                    table = opened.read(use_threads=False)
                 if len(table):
                     bars = {"symbol": pa.array([name.as_py()] * len(table))} | {c: _cast(table[c], kind) for c, kind in KINDS.items()}
-                    yield from pa.table(bars).to_batches()
+                    held.append(pa.table(bars))
+                    size += len(table)
+                if size >= local_files.ROWS_TOGETHER:
+                    yield from pa.concat_tables(held).combine_chunks().to_batches()
+                    held, size = [], 0
+        if held:
+            yield from pa.concat_tables(held).combine_chunks().to_batches()
 
     fields = [f for f in schemas.LAKE.fields if f.name in schemas.BAR_COLUMNS]
-    return files.select(symbol.alias("symbol"), "content").mapInArrow(run, StructType(fields))
+    return files.select(symbol.alias("symbol"), "path" if local else "content").mapInArrow(run, StructType(fields))
 
 
 def migrate_lake(spark: SparkSession, old_root: str, new_root: str) -> DataFrame:

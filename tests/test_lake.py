@@ -155,6 +155,16 @@ def test_take_over_files_of_differing_types(spark, tmp_dir):
                    ("004217", second, None, 5, "2024", "01"), ("^X=Y %41", first, 1.0, 7, "2024", "01")}
 
 
+def test_single_files_are_opened_by_the_tasks(spark, tmp_dir):
+    for folder in ("symbol=A/B/year=2024/month=01", "symbol=A/year=2024/month=01", "symbol=A/_old/year=2024/month=01"):
+        os.makedirs(f"{tmp_dir}/old/{folder}")
+        bars = _bars(spark, [("A", "2024-01-05T05:00:00Z", 1.0, 1.0, 1.0, 1.0, 1)]).drop("symbol").toPandas()
+        bars.to_parquet(f"{tmp_dir}/old/{folder}/data.parquet", index=False)
+    found = takeover.read_single_files(spark, f"{tmp_dir}/old")
+    assert sorted(r["symbol"] for r in found.collect()) == ["A", "A/B"]
+    assert "binaryFile" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_compact_lake(spark, tmp_dir):
     rows = [("A", f"2024-{m:02d}-10T05:00:00Z", 1.0, 1.0, 1.0, float(m), 1) for m in range(1, 4)]
     rows += [("A", "2023-12-31T15:00:00Z", 1.0, 1.0, 1.0, 0.0, 1, "2024", "01")]
