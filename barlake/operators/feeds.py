@@ -95,12 +95,19 @@ def conform(df: DataFrame, keys=("symbol", "provider", "request_id", "pos"),
 
 
 def tabular_stats(history: DataFrame) -> DataFrame:
-    """Per request: number of distinct lines, non-null counts and unparseable dates."""
-    lines = distinct_lines(history)
+    """Per request: number of distinct lines, non-null counts and unparseable dates.
+
+    Copies are dropped from one small number for each line, so that no texts are sorted or moved.
+    """
+    facts = {f"has_{c}": F.col(c).isNotNull() for c in ["date", "open", "high", "low", "close", "volume"]}
+    facts["bad_dates"] = time.parse_failed("date")
+    marks = F.lit(0)
+    for bit, fact in enumerate(facts.values()):
+        marks = marks.bitwiseOR(F.when(fact, 1 << bit).otherwise(0))
+    lines = distinct_lines(history.select("request_id", "pos", marks.alias("marks")))
     return lines.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        *[F.count(c).alias(f"has_{c}") for c in ["date", "open", "high", "low", "close", "volume"]],
-        F.count_if(time.parse_failed("date")).alias("bad_dates"),
+        *[F.count_if(F.col("marks").bitwiseAND(1 << bit) != 0).alias(name) for bit, name in enumerate(facts)],
     )
 
 
@@ -142,7 +149,10 @@ def parsed_bodies(payloads: DataFrame) -> DataFrame:
     lambda reads only its own elements, so the body is parsed a fixed number of times
     per row however the optimizer places the expressions.
     """
-    return parsed_each(distinct_bodies(payloads))
+    spark = payloads.sparkSession
+    # Bodies are few bytes but much work, so an explicit count keeps them from being parsed in few tasks.
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return parsed_each(distinct_bodies(payloads.repartition(tasks, "request_id")))
 
 
 def parsed_each(payloads: DataFrame) -> DataFrame:
@@ -345,8 +355,10 @@ def history_bars(attempts: DataFrame, history: DataFrame, payloads: DataFrame |
     if status is None:
         lines = _usable_lines_single_pass(attempts, history)
     else:
-        ok = ok_requests(status, TABULAR_PROVIDER).select("request_id", F.col("symbol").alias("req_symbol"))
-        lines = distinct_lines(history).join(ok, "request_id").withColumn("symbol", F.col("req_symbol"))
+        # Typed values are much cheaper to rid of copies than texts, and later joins reuse the clustering.
+        ok = ok_requests(status, TABULAR_PROVIDER).select("request_id", "symbol", "provider")
+        typed = conform(rename_columns(history), keys=("request_id", "pos", *keep))
+        lines = distinct_lines(typed.repartition("request_id")).join(ok, "request_id")
     bars = conform(rename_columns(lines), keys=("symbol", "provider", "request_id", "pos", *keep))
     if not numbered:
         return bars.withColumn("seq", F.lit(None).cast("long")).select(*BAR_OUTPUT, *keep)

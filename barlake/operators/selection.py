@@ -111,8 +111,13 @@ def fetch_bars(attempts: DataFrame, history: DataFrame, payloads: DataFrame,
     latest = latest_outcomes(status).withColumn("rank", rank_column(providers))
     candidates = latest.where((F.col("status") == "ok") & F.col("rank").isNotNull()).select(
         "run_id", "request_id", "rank")
-    bars = feeds.delivered_bars(attempts, history, payloads, status=status, numbered=False)
-    kept = feeds.date_range(bars.join(candidates, "request_id"), attempts)
+    # Each feed is joined by itself, as tabular lines are clustered by request already.
+    delivered = [
+        feeds.history_bars(attempts, history, status=status, numbered=False),
+        feeds.daily_json_bars(attempts, payloads, status=status),
+    ]
+    tabular, daily = (feeds.date_range(bars.join(candidates, "request_id"), attempts) for bars in delivered)
+    kept = tabular.unionByName(daily)
     series = Window.partitionBy("run_id", "symbol")
     best = F.min(F.struct("rank", "request_id")).over(series)["request_id"]
     chosen = kept.withColumn("_best", best).where(F.col("request_id") == F.col("_best"))
